@@ -16,8 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_SIMPLE_TYPES = {
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable schema from ``"name TYPE, name TYPE, ..."`` with the simple types above."""
+    fields = []
+    for part in columns.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[kind.upper()], True))
+    return T.StructType(fields)
 
 
 #: Declared schemas of the raw tables. Timestamps are instants (UTC); money is double.
