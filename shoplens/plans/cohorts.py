@@ -102,3 +102,8 @@ def export_cohort_retention_csv(
     rows = cohort_retention(spark, location).orderBy("cohort_month", "months_since_signup")
     export_csv(rows, path, single_file=True)
     return rows
+
+
+def cohort_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Retention as a table: one row per cohort month, one column per month offset."""
+    return cohorts.cohort_matrix(cohort_retention(spark, location))

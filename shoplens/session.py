@@ -36,15 +36,15 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder used to cut lineage: ``spark.checkpoint.dir`` of the session.
 
-    Jobs that cut lineage need it; it must be set when the session is created.
+    When the session names none, a ``_checkpoints`` folder below :func:`output_root` (the
+    warehouse storage, shared by all executors) is set once and used.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: start the session with a shared checkpoint folder"
-        )
+        spark.sparkContext.setCheckpointDir(output_path(spark, "_checkpoints"))
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
