@@ -1,0 +1,99 @@
+"""Each job against the reference SQL beside its code, run by DuckDB on the same tables.
+
+Runs on the sf0.01 sample and on the small copy with nulls, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from shoplens.plans import baskets, clv, cohorts, distributions, features, funnel, rfm, staging
+from shoplens import streaming
+from tests.conftest import assert_same_rows, data_dir, duck_over
+
+CASES = [
+    (staging.load_source_tables, staging.SOURCE_TABLE_REPORT_SQL),
+    (staging.enrich_order_lines, staging.ENRICHED_LINES_SQL),
+    (staging.valid_order_lines, staging.VALID_ORDER_LINES_SQL),
+    (staging.quarantine_order_items, staging.QUARANTINED_LINES_SQL),
+    (staging.order_rollup, staging.ORDER_ROLLUP_SQL),
+    (staging.observation_bounds, staging.OBSERVATION_BOUNDS_SQL),
+    (staging.dedupe_web_events, staging.DEDUPED_EVENTS_SQL),
+    (rfm.rfm_metrics, rfm.RFM_METRICS_SQL),
+    (rfm.rfm_scores, rfm.RFM_SCORES_SQL),
+    (rfm.build_rfm_mart, rfm.RFM_MART_SQL),
+    (rfm.segment_summary, rfm.SEGMENT_SUMMARY_SQL),
+    (rfm.overview_kpis, rfm.OVERVIEW_KPIS_SQL),
+    (rfm.rfm_quadrants, rfm.RFM_QUADRANTS_SQL),
+    (rfm.export_rfm_user_detail, rfm.RFM_USER_DETAIL_SQL),
+    (rfm.segment_revenue_by_country, rfm.SEGMENT_REVENUE_BY_COUNTRY_SQL),
+    (cohorts.first_order_cohorts, cohorts.FIRST_ORDER_COHORTS_SQL),
+    (cohorts.monthly_activity, cohorts.MONTHLY_ACTIVITY_SQL),
+    (cohorts.cohort_sizes, cohorts.COHORT_SIZES_SQL),
+    (cohorts.build_cohort_retention_mart, cohorts.COHORT_RETENTION_SQL),
+    (cohorts.cohort_retention_by_traffic_source, cohorts.COHORT_RETENTION_BY_SOURCE_SQL),
+    (cohorts.export_cohort_retention_csv, cohorts.COHORT_RETENTION_SQL),
+    (funnel.session_flags, funnel.SESSION_FLAGS_SQL),
+    (funnel.build_purchase_funnel_mart, funnel.PURCHASE_FUNNEL_SQL),
+    (funnel.funnel_by_source, funnel.FUNNEL_BY_SOURCE_SQL),
+    (funnel.funnel_stages, funnel.FUNNEL_STAGES_SQL),
+    (funnel.top_funnel_channels, funnel.TOP_FUNNEL_CHANNELS_SQL),
+    (baskets.build_order_category_baskets_mart, baskets.ORDER_CATEGORY_BASKETS_SQL),
+    (baskets.build_category_pairs_mart, baskets.CATEGORY_PAIRS_SQL),
+    (baskets.basket_matrix, baskets.BASKET_MATRIX_SQL),
+    (baskets.category_order_counts, baskets.CATEGORY_ORDER_COUNTS_SQL),
+    (baskets.category_lift, baskets.CATEGORY_LIFT_SQL),
+    (baskets.export_category_affinity_matrix, baskets.CATEGORY_AFFINITY_MATRIX_SQL),
+    (baskets.single_category_order_share, baskets.SINGLE_CATEGORY_ORDER_SHARE_SQL),
+    (features.split_at_cutoff, features.SPLIT_AT_CUTOFF_SQL),
+    (features.customer_features, features.CUSTOMER_FEATURES_SQL),
+    (features.future_spend, features.FUTURE_SPEND_SQL),
+    (features.build_churn_clv_features_mart, features.CHURN_CLV_FEATURES_SQL),
+    (features.churn_clv_features_line_weighted, features.CHURN_CLV_FEATURES_LINE_WEIGHTED_SQL),
+    (features.complete_features, features.COMPLETE_FEATURES_SQL),
+    (features.stratified_split, features.STRATIFIED_SPLIT_SQL),
+    (features.holdout_split, features.HOLDOUT_SPLIT_SQL),
+    (features.class_balance, features.CLASS_BALANCE_SQL),
+    (features.balanced_class_weights, features.BALANCED_CLASS_WEIGHTS_SQL),
+    (features.sample_customers, features.SAMPLE_CUSTOMERS_SQL),
+    (features.classification_report, features.CLASSIFICATION_REPORT_SQL),
+    (features.roc_auc, features.ROC_AUC_SQL),
+    (features.balanced_accuracy, features.BALANCED_ACCURACY_SQL),
+    (features.average_precision, features.AVERAGE_PRECISION_SQL),
+    (features.regression_metrics, features.REGRESSION_METRICS_SQL),
+    (features.churn_group_profile, features.CHURN_GROUP_PROFILE_SQL),
+    (features.segment_churn_crosstab, features.SEGMENT_CHURN_CROSSTAB_SQL),
+    (features.headline_insights, features.HEADLINE_INSIGHTS_SQL),
+    (clv.clv_inputs, clv.CLV_INPUTS_SQL),
+    (clv.expected_order_value, clv.EXPECTED_ORDER_VALUE_SQL),
+    (distributions.build_country_distribution_mart, distributions.COUNTRY_DISTRIBUTION_SQL),
+    (distributions.build_category_distribution_mart, distributions.CATEGORY_DISTRIBUTION_SQL),
+    (distributions.build_monthly_active_users_mart, distributions.MONTHLY_ACTIVE_USERS_SQL),
+    (distributions.canonical_countries, distributions.CANONICAL_COUNTRIES_SQL),
+    (distributions.export_country_gmv_map, distributions.COUNTRY_GMV_MAP_SQL),
+    (distributions.top_countrys_plus_other, distributions.TOP_COUNTRIES_PLUS_OTHER_SQL),
+    (distributions.top_categorys_plus_other, distributions.TOP_CATEGORIES_PLUS_OTHER_SQL),
+    (streaming.stream_monthly_active_users, distributions.MONTHLY_ACTIVE_USERS_SQL),
+    (streaming.stream_country_gmv, distributions.COUNTRY_DISTRIBUTION_SQL),
+    (streaming.stream_purchase_funnel, funnel.PURCHASE_FUNNEL_SQL),
+]
+
+SCALES = ["sf0.01", "odd"]
+
+
+def _location(scale: str) -> str:
+    path = os.path.join(data_dir(), scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables")
+    return path
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_reference_sql(spark, scale, job, sql):
+    location = _location(scale)
+    got = job(spark, location).toPandas()
+    expected = duck_over(location).execute(sql).df()
+    assert_same_rows(got, expected)
