@@ -1,9 +1,12 @@
 """Approximate counterparts of the exact reports, for histories too large to count exactly.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) at a 1% relative standard
-deviation, which keeps estimates within a few percent with overwhelming probability while
-shuffling fixed-size sketches instead of keys. Quantiles use the Greenwald-Khanna sketch
-behind ``percentile_approx``, which always returns an observed value.
+deviation, which keeps large counts within a few percent with overwhelming probability while
+shuffling fixed-size sketches instead of keys. Spark's sketch has no exact sparse mode, so a
+register collision can cost a small group one member (6% of 16); groups whose estimate is
+below :data:`EXACT_BELOW` are therefore recounted exactly in a second pass restricted to
+those groups, whose shuffle is bounded by their few distinct keys. Quantiles use the
+Greenwald-Khanna sketch behind ``percentile_approx``, which always returns an observed value.
 """
 
 from __future__ import annotations
@@ -15,24 +18,73 @@ from shoplens.functions.dates import utc_month
 
 #: Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+#: Groups whose estimate is below this are counted exactly (5% is then 5 sketch deviations).
+EXACT_BELOW = 10_000
 #: Accuracy parameter of the quantile sketch: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 #: Quintile boundaries reported for each RFM measure.
 QUINTILE_PROBS = (0.2, 0.4, 0.6, 0.8)
 
 
+def _same_group(keys: list[str]):
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+        cond = part if cond is None else cond & part
+    return cond
+
+
+def approx_distinct_by(
+    df: DataFrame,
+    keys: list[str],
+    counted: dict[str, str],
+    extra: dict | None = None,
+    rsd: float = DISTINCT_RSD,
+    exact_below: int = EXACT_BELOW,
+) -> DataFrame:
+    """Per group of ``keys``: for each ``{output: column}`` in ``counted`` the number of
+    distinct non-null values, estimated by sketch and made exact for small groups, plus the
+    ``extra`` aggregate expressions. Null keys form their own groups."""
+    extra = extra or {}
+    estimates = df.groupBy(*keys).agg(
+        *[F.approx_count_distinct(col, rsd).alias(out) for out, col in counted.items()],
+        *[expr.alias(out) for out, expr in extra.items()],
+    )
+    result = estimates
+    for out, col in counted.items():
+        small = estimates.where(F.col(out) < exact_below).select(
+            *[F.col(k).alias(f"_g_{k}") for k in keys]
+        )
+        exact = (
+            df.where(F.col(col).isNotNull())
+            .join(small, _same_group(keys), "left_semi")
+            .select(*keys, col)
+            .distinct()
+            .groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys])
+            .agg(F.count(F.lit(1)).alias("_exact"))
+        )
+        result = result.join(exact, _same_group(keys), "left").select(
+            *[
+                F.coalesce(F.col("_exact"), F.col(c)).alias(c) if c == out else F.col(c)
+                for c in estimates.columns
+            ]
+        )
+    return result.select(
+        *keys, *[F.col(o).cast("bigint").alias(o) for o in counted], *list(extra)
+    )
+
+
 def approx_monthly_active_users(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct buyers per month with at least one valid line."""
-    return lines.groupBy(utc_month("order_created_at").alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("active_users")
-    )
+    monthly = lines.select(utc_month("order_created_at").alias("month"), "user_id")
+    return approx_distinct_by(monthly, ["month"], {"active_users": "user_id"}, rsd=rsd)
 
 
 def approx_country_distribution(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct buyers and exact GMV per raw country (null included)."""
-    return lines.groupBy("country").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"),
-        F.sum("sale_price").cast("double").alias("gmv"),
+    return approx_distinct_by(
+        lines, ["country"], {"users": "user_id"},
+        {"gmv": F.sum("sale_price").cast("double")}, rsd=rsd,
     )
 
 
@@ -40,10 +92,10 @@ def approx_distinct_sessions_by_channel(events: DataFrame, rsd: float = DISTINCT
     """Per traffic source and browser: estimated distinct sessions and signed-in visitors, and
     the exact number of distinct events (collector retries counted once)."""
     distinct_events = events.dropDuplicates(["id"])
-    return distinct_events.groupBy("traffic_source", "browser").agg(
-        F.approx_count_distinct("session_id", rsd).cast("bigint").alias("sessions"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"),
-        F.count(F.lit(1)).cast("bigint").alias("events"),
+    return approx_distinct_by(
+        distinct_events, ["traffic_source", "browser"],
+        {"sessions": "session_id", "users": "user_id"},
+        {"events": F.count(F.lit(1)).cast("bigint")}, rsd=rsd,
     )
 
 

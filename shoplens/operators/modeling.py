@@ -52,7 +52,9 @@ def encoder_stages(output_col: str = "features") -> list:
             handleInvalid="keep",
             stringOrderType="alphabetAsc",
         ),
-        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True, handleInvalid="keep"),
+        # The indexer maps unseen values to one extra index; dropping the last category
+        # turns that index into an all-zero block.
+        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True),
         VectorAssembler(inputCols=onehot + list(NUMERIC_FEATURES), outputCol=output_col),
     ]
 

@@ -39,6 +39,7 @@ def spark(scratch):
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.shoplens.outputRoot", f"{scratch}/out")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
