@@ -4,9 +4,10 @@ An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves the w
 into one task. Here the table is range-sorted across all partitions instead, each row gets
 ``monotonically_increasing_id`` (partition index in the upper bits, row index within the
 partition in the lower 33 bits), and the sorted result is checkpointed so that the
-partitioning cannot change if a task is recomputed. Per-partition row counts (one row per
-partition, a bounded table) are prefix-summed and broadcast back to turn local indexes into
-global positions.
+partitioning cannot change if a task is recomputed. The row count of every partition (one
+row per partition, a table bounded by the partition count) is collected and prefix-summed on
+the driver, and the offsets go back as a literal array, turning local indexes into global
+positions without another join.
 """
 
 from __future__ import annotations
@@ -37,24 +38,94 @@ def _local() -> Column:
     return F.col(_MID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
 
 
+def _partition_offsets(fixed: DataFrame, sums: dict[str, Column]) -> tuple[list[int], dict]:
+    """Per-partition totals of ``sums`` (and row counts), collected; returns the sorted
+    partition indexes and, per total, the exclusive prefix sums and the grand total."""
+    rows = (
+        fixed.groupBy(_part().alias(_PART))
+        .agg(F.count(F.lit(1)).alias("_sl_rows"), *[F.sum(e).alias(n) for n, e in sums.items()])
+        .orderBy(_PART)
+        .collect()
+    )
+    parts = [r[_PART] for r in rows]
+    out = {}
+    for name in ["_sl_rows", *sums]:
+        running, prefix = 0, []
+        for r in rows:
+            prefix.append(running)
+            running += r[name] or 0
+        out[name] = (prefix, running)
+    return parts, out
+
+
+def _lookup(parts: list[int], values: list) -> Column:
+    """The value of the current row's partition, from literal per-partition values."""
+    if not parts:
+        return F.lit(0)
+    by_index = {p: v for p, v in zip(parts, values)}
+    dense = [F.lit(by_index.get(i, 0)) for i in range(max(parts) + 1)]
+    return F.element_at(F.array(*dense), (_part() + 1).cast("int"))
+
+
+def positions_and_count(
+    df: DataFrame, order_cols: Sequence[Column | str], position_col: str = "position"
+) -> tuple[DataFrame, int]:
+    """``df`` with the 0-based position of every row in the order ``order_cols``, and the
+    number of rows. The order must be total (end it with a unique key) for positions to be
+    reproducible."""
+    fixed = _sorted_and_fixed(df, order_cols)
+    parts, totals = _partition_offsets(fixed, {})
+    prefix, n = totals["_sl_rows"]
+    positioned = fixed.select(
+        *[F.col(c) for c in df.columns],
+        (_lookup(parts, prefix) + _local()).cast("bigint").alias(position_col),
+    )
+    return positioned, n
+
+
 def with_positions(
     df: DataFrame, order_cols: Sequence[Column | str], position_col: str = "position"
 ) -> DataFrame:
-    """Add the 0-based position of every row in the order ``order_cols``.
+    """Add the 0-based position of every row in the order ``order_cols``."""
+    return positions_and_count(df, order_cols, position_col)[0]
+
+
+def stacked_positions(
+    df: DataFrame, key: str, orderings: dict[str, Column]
+) -> tuple[DataFrame, int]:
+    """``df`` with its positions under several orderings, computed with one sort.
 
-    The order must be total (end it with a unique key) for positions to be reproducible.
+    ``orderings`` maps an output column to a double sort value (ascending); ties break by
+    ``key``, which must be unique. Each row is stacked once per ordering (its other columns
+    only on the first copy), the copies are sorted together by (ordering, value, key), and
+    folded back to one row per ``key``. Returns that frame and the number of rows of ``df``.
     """
-    fixed = _sorted_and_fixed(df, order_cols)
-    sizes = fixed.groupBy(_part().alias(_PART)).agg(F.count(F.lit(1)).alias("_sl_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART, F.coalesce(F.sum("_sl_n").over(before), F.lit(0)).alias("_sl_offset")
+    names = list(orderings)
+    others = [c for c in df.columns if c != key]
+    copies = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_o"),
+                expr.cast("double").alias("_v"),
+                *[
+                    (F.col(c) if i == 0 else F.lit(None).cast(df.schema[c].dataType)).alias(c)
+                    for c in others
+                ],
+            )
+            for i, expr in enumerate(orderings.values())
+        ]
     )
-    joined = fixed.join(F.broadcast(offsets), _part() == F.col(_PART))
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_sl_offset") + _local()).cast("bigint").alias(position_col),
+    stacked = df.select(F.col(key), F.inline(copies))
+    positioned, total = positions_and_count(
+        stacked, [F.col("_o"), F.col("_v"), F.col(key)], "_pos"
+    )
+    n = total // max(len(names), 1)
+    within = F.col("_pos") - F.col("_o") * F.lit(n)
+    folded = positioned.groupBy(key).agg(
+        *[F.max(F.when(F.col("_o") == 0, F.col(c))).alias(c) for c in others],
+        *[F.max(F.when(F.col("_o") == i, within)).alias(name) for i, name in enumerate(names)],
     )
+    return folded.select(*df.columns, *names), n
 
 
 def with_running_totals(
@@ -67,16 +138,8 @@ def with_running_totals(
     """
     inputs = df.select("*", *[expr.alias(f"_sl_in_{name}") for name, expr in totals.items()])
     fixed = _sorted_and_fixed(inputs, order_cols)
-    part_sums = fixed.groupBy(_part().alias(_PART)).agg(
-        *[F.sum(f"_sl_in_{name}").alias(f"_sl_ps_{name}") for name in totals]
-    )
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_sums.select(
-        _PART,
-        *[
-            F.coalesce(F.sum(f"_sl_ps_{name}").over(before), F.lit(0)).alias(f"_sl_off_{name}")
-            for name in totals
-        ],
+    parts, sums = _partition_offsets(
+        fixed, {f"_sl_in_{name}": F.col(f"_sl_in_{name}") for name in totals}
     )
     within = Window.partitionBy(_PART).orderBy(_MID).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -85,10 +148,12 @@ def with_running_totals(
         "*",
         *[F.sum(f"_sl_in_{name}").over(within).alias(f"_sl_run_{name}") for name in totals],
     )
-    joined = local.join(F.broadcast(offsets), _PART)
-    return joined.select(
+    return local.select(
         *[F.col(c) for c in df.columns],
-        *[(F.col(f"_sl_off_{name}") + F.col(f"_sl_run_{name}")).alias(name) for name in totals],
+        *[
+            (_lookup(parts, sums[f"_sl_in_{name}"][0]) + F.col(f"_sl_run_{name}")).alias(name)
+            for name in totals
+        ],
     )
 
 
@@ -114,8 +179,10 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> di
 
     Only the at most ``2 * len(probs)`` order statistics needed reach the driver.
     """
-    values = df.select(F.col(value_col).alias("_sl_v")).where(F.col("_sl_v").isNotNull())
-    n = values.count()
+    values = df.select(F.col(value_col).cast("double").alias("_sl_v")).where(
+        F.col("_sl_v").isNotNull()
+    )
+    ranked, n = positions_and_count(values, [F.col("_sl_v")], "_sl_pos")
     if n == 0:
         return {p: None for p in probs}
     wanted = {}
@@ -125,7 +192,6 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> di
         hi = min(lo + 1, n - 1)
         wanted[p] = (lo, hi, exact - lo)
     positions = sorted({i for lo, hi, _ in wanted.values() for i in (lo, hi)})
-    ranked = with_positions(values, [F.col("_sl_v")], "_sl_pos")
     picked = {
         row["_sl_pos"]: row["_sl_v"]
         for row in ranked.where(F.col("_sl_pos").isin(positions)).collect()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import days_between, utc_date
-from shoplens.functions.ranking import ntile_of_position, with_positions
+from shoplens.functions.ranking import ntile_of_position, stacked_positions
 from shoplens.operators.staging import observation_bounds, order_rollup
 
 #: Segment labels with their display rank on the dashboard (1 = shown first):
@@ -69,13 +69,14 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     recency descending, frequency ascending and monetary (rounded to 6 decimals) ascending;
     ties break by ``user_id`` so scores are reproducible.
     """
-    ranked = with_positions(
-        metrics, [F.col("recency_days").desc(), F.col("user_id")], "_r_pos"
-    )
-    n_rows = ranked.count()
-    ranked = with_positions(ranked, [F.col("frequency"), F.col("user_id")], "_f_pos")
-    ranked = with_positions(
-        ranked, [F.round(F.col("monetary"), 6), F.col("user_id")], "_m_pos"
+    ranked, n_rows = stacked_positions(
+        metrics,
+        "user_id",
+        {
+            "_r_pos": -F.col("recency_days"),
+            "_f_pos": F.col("frequency"),
+            "_m_pos": F.round(F.col("monetary"), 6),
+        },
     )
     n = F.lit(n_rows)
     scored = ranked.select(

@@ -73,19 +73,21 @@ class SourceSchemaError(ValueError):
     """A source table lacks a declared column or stores it with an unreadable type."""
 
 
-def table_path(spark: SparkSession, location: str, name: str) -> str:
-    """Resolve where table ``name`` is stored below ``location``."""
+def _stored_schema(spark: SparkSession, location: str, name: str) -> tuple[str, T.StructType]:
     base = location.rstrip("/")
-    candidates = [f"{base}/{name}.parquet", f"{base}/{name}"]
-    for path in candidates:
+    for path in (f"{base}/{name}.parquet", f"{base}/{name}"):
         try:
-            spark.read.parquet(path).schema
-            return path
+            return path, spark.read.parquet(path).schema
         except AnalysisException:
             continue
     raise FileNotFoundError(f"table {name!r} not found under {location!r}")
 
 
+def table_path(spark: SparkSession, location: str, name: str) -> str:
+    """Resolve where table ``name`` is stored below ``location``."""
+    return _stored_schema(spark, location, name)[0]
+
+
 def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> list[str]:
     """Return the declared columns that need a cast; raise on missing or unreadable ones."""
     stored_types = {f.name: f.dataType for f in stored.fields}
@@ -106,12 +108,19 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> lis
     return casts
 
 
+# Checked tables per session: (application id, location, name) -> (path, columns to cast).
+# Reading a stored schema costs a footer read, so each table is checked once per session.
+_CHECKED: dict[tuple[str, str, str], tuple[str, tuple[str, ...]]] = {}
+
+
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (after checking the stored one)."""
     declared = SOURCE_SCHEMAS[name]
-    path = table_path(spark, location, name)
-    stored = spark.read.parquet(path).schema
-    casts = check_schema(name, stored, declared)
+    key = (spark.sparkContext.applicationId, location, name)
+    if key not in _CHECKED:
+        path, stored = _stored_schema(spark, location, name)
+        _CHECKED[key] = (path, tuple(check_schema(name, stored, declared)))
+    path, casts = _CHECKED[key]
     if not casts:
         return spark.read.schema(declared).parquet(path)
     raw = spark.read.parquet(path)
@@ -141,11 +150,13 @@ def load_sources(spark: SparkSession, location: str) -> ShopSources:
 def source_table_report(spark: SparkSession, location: str) -> DataFrame:
     """One row per raw table: stored rows and rows after counting exact repeats once.
 
+    Every table's stored schema is checked again here, whatever was checked before.
     ``distinct_rows`` compares whole rows (nulls equal), so it needs no promise about keys.
     Each table is one aggregation; the four one-row results are unioned.
     """
     parts = []
     for name in SOURCE_TABLES:
+        _CHECKED.pop((spark.sparkContext.applicationId, location, name), None)
         df = read_source(spark, location, name)
         whole_row = F.struct(*[F.col(c) for c in df.columns])
         parts.append(
