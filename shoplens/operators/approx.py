@@ -4,7 +4,7 @@ Distinct counts use HyperLogLog++ (``approx_count_distinct``) at a 1% relative s
 deviation, which keeps large counts within a few percent with overwhelming probability while
 shuffling fixed-size sketches instead of keys. Spark's sketch has no exact sparse mode, so a
 register collision can cost a small group one member (6% of 16); groups whose estimate is
-below :data:`EXACT_BELOW` are therefore recounted exactly in a second pass restricted to
+below :data:`EXACT_BELOW` are therefore recounted exactly in one second pass restricted to
 those groups, whose shuffle is bounded by their few distinct keys. Quantiles use the
 Greenwald-Khanna sketch behind ``percentile_approx``, which always returns an observed value.
 """
@@ -50,25 +50,19 @@ def approx_distinct_by(
         *[F.approx_count_distinct(col, rsd).alias(out) for out, col in counted.items()],
         *[expr.alias(out) for out, expr in extra.items()],
     )
-    result = estimates
-    for out, col in counted.items():
-        small = estimates.where(F.col(out) < exact_below).select(
-            *[F.col(k).alias(f"_g_{k}") for k in keys]
-        )
-        exact = (
-            df.where(F.col(col).isNotNull())
-            .join(small, _same_group(keys), "left_semi")
-            .select(*keys, col)
-            .distinct()
-            .groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys])
-            .agg(F.count(F.lit(1)).alias("_exact"))
-        )
-        result = result.join(exact, _same_group(keys), "left").select(
-            *[
-                F.coalesce(F.col("_exact"), F.col(c)).alias(c) if c == out else F.col(c)
-                for c in estimates.columns
-            ]
-        )
+    small = estimates.where(
+        F.greatest(*[F.col(out) for out in counted], F.lit(0)) < exact_below
+    ).select(*[F.col(k).alias(f"_g_{k}") for k in keys])
+    exact = (
+        df.join(small, _same_group(keys), "left_semi")
+        .groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys])
+        .agg(*[F.count_distinct(col).alias(f"_exact_{out}") for out, col in counted.items()])
+    )
+    result = estimates.join(exact, _same_group(keys), "left").select(
+        *keys,
+        *[F.coalesce(F.col(f"_exact_{out}"), F.col(out)).alias(out) for out in counted],
+        *list(extra),
+    )
     return result.select(
         *keys, *[F.col(o).cast("bigint").alias(o) for o in counted], *list(extra)
     )

@@ -1,7 +1,8 @@
 """Classification and regression quality measures as distributed aggregations.
 
 Rank-based measures (ROC AUC, average precision) first collapse rows to one per distinct
-score, then take exact running totals over the sorted scores, so no task ever holds all rows.
+score. A histogram of bounded size is finished on the driver; a larger one takes exact running
+totals over the sorted scores on the cluster, so no task ever holds all rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from shoplens.functions.ranking import with_running_totals
 
 #: Days added to recency in the stand-in churn score ``recency / (recency + 90)``.
 STAND_IN_HORIZON_DAYS = 90
+#: Score histograms with at most this many distinct scores are finished on the driver;
+#: larger ones take running totals over the sorted scores on the cluster.
+DRIVER_HISTOGRAM_LIMIT = 50_000
 
 
 def stand_in_churn_scores(rows: DataFrame, label: str = "churned_next_90d") -> DataFrame:
@@ -102,12 +106,47 @@ def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def _small_histogram(counts: DataFrame) -> list | None:
+    """The per-score counts when there are at most DRIVER_HISTOGRAM_LIMIT of them."""
+    rows = counts.limit(DRIVER_HISTOGRAM_LIMIT + 1).collect()
+    return None if len(rows) > DRIVER_HISTOGRAM_LIMIT else rows
+
+
+def _auc_from(rows) -> float | None:
+    pos_total = sum(r["pos"] for r in rows)
+    neg_total = sum(r["neg"] for r in rows)
+    if pos_total == 0 or neg_total == 0:
+        return None
+    below, area = 0, 0.0
+    for r in sorted(rows, key=lambda r: r["s"]):
+        area += r["pos"] * (below + 0.5 * r["neg"])
+        below += r["neg"]
+    return area / (pos_total * neg_total)
+
+
+def _ap_from(rows) -> float | None:
+    pos_total = sum(r["pos"] for r in rows)
+    if pos_total == 0:
+        return None
+    tp = fp = 0
+    total = 0.0
+    for r in sorted(rows, key=lambda r: r["s"], reverse=True):
+        tp += r["pos"]
+        fp += r["neg"]
+        total += r["pos"] * tp / (tp + fp)
+    return total / pos_total
+
+
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """One row: the share of (positive, negative) pairs ranked correctly, ties counting half.
 
     Null when either class is absent.
     """
+    spark = scored.sparkSession
     counts = _score_counts(scored, label, score)
+    rows = _small_histogram(counts)
+    if rows is not None:
+        return spark.createDataFrame([(_auc_from(rows),)], "roc_auc double")
     running = with_running_totals(counts, [F.col("s")], {"neg_upto": F.col("neg")})
     below = F.col("neg_upto") - F.col("neg")
     return running.agg(
@@ -126,7 +165,11 @@ def average_precision(scored: DataFrame, label: str = "label", score: str = "sco
 
     No interpolation; null when there is no positive.
     """
+    spark = scored.sparkSession
     counts = _score_counts(scored, label, score)
+    rows = _small_histogram(counts)
+    if rows is not None:
+        return spark.createDataFrame([(_ap_from(rows),)], "average_precision double")
     running = with_running_totals(
         counts, [F.col("s").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}
     )

@@ -143,3 +143,20 @@ def test_basket_pairs_from_distinct_sets(spark):
     assert matrix == {1: ["A", "B", "C"], 2: ["A", "B"], 3: ["A"], 4: ["B "]}
     total = baskets.category_order_counts(b).select(F.max("total_orders")).first()[0]
     assert total == 4
+
+
+def test_rank_metrics_same_on_both_paths(spark, monkeypatch):
+    import random
+
+    rng = random.Random(3)
+    rows = [(rng.randint(0, 1), round(rng.random(), 2), 0) for _ in range(400)]
+    scored = _scored(spark, rows)
+    small_auc = metrics.roc_auc(scored).first()[0]
+    small_ap = metrics.average_precision(scored).first()[0]
+    monkeypatch.setattr(metrics, "DRIVER_HISTOGRAM_LIMIT", 5)
+    assert metrics.roc_auc(scored).first()[0] == pytest.approx(small_auc)
+    assert metrics.average_precision(scored).first()[0] == pytest.approx(small_ap)
+    pos = [s for y, s, _ in rows if y == 1]
+    neg = [s for y, s, _ in rows if y == 0]
+    pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    assert small_auc == pytest.approx(pairs / (len(pos) * len(neg)))
