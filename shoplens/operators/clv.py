@@ -220,14 +220,14 @@ def _newton_minimise(evaluate, theta0: np.ndarray, tol: float = 1e-10, max_steps
         if np.max(np.abs(g)) < tol:
             break
         improved = False
+        step = np.zeros_like(theta)
         while damping < 1e12:
             shifted = h + damping * np.diag(np.maximum(np.abs(np.diag(h)), 1e-8))
             try:
-                step = -np.linalg.solve(shifted, g)
+                step = np.clip(-np.linalg.solve(shifted, g), -2.0, 2.0)
             except np.linalg.LinAlgError:
                 damping *= 10
                 continue
-            step = np.clip(step, -2.0, 2.0)
             f_new, g_new, h_new = evaluate(theta + step)
             if np.isfinite(f_new) and f_new <= f:
                 theta, f, g, h = theta + step, f_new, g_new, h_new
@@ -235,7 +235,7 @@ def _newton_minimise(evaluate, theta0: np.ndarray, tol: float = 1e-10, max_steps
                 improved = True
                 break
             damping *= 10
-        if not improved or np.max(np.abs(step)) < 1e-12:
+        if not improved or np.max(np.abs(step)) < 1e-13:
             break
     return theta, f
 
@@ -249,123 +249,125 @@ def _log_space(f, grad_p, hess_p, params, penalizer):
     return f + penalizer * float(np.sum(params**2)), g, h
 
 
-def _x_histogram(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = df.groupBy("x").agg(F.count(F.lit(1)).alias("n")).collect()
+def _x_histogram(df: DataFrame, weight: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct repeat counts and their number of users (at most one row per distinct x)."""
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    rows = df.groupBy("x").agg(n.alias("n")).collect()
     xs = np.array([float(r["x"]) for r in rows])
     ns = np.array([float(r["n"]) for r in rows])
     return xs, ns
 
 
+def _bgnbd_sums(grouped: DataFrame, scale: float, params) -> dict:
+    """Likelihood part, gradient and Hessian sums over users at ``(r, α_s, a, b)``, from one
+    aggregation. Per-row terms are staged in successive projections so each appears once."""
+    r, al, a, b = params
+    x, w = F.col("x"), F.col("w")
+    staged = grouped.select(
+        x.cast("double").alias("x"),
+        w.cast("double").alias("w"),
+        (F.lit(al) + F.col("t_obs").cast("double") * F.lit(scale)).alias("at"),
+        (F.lit(al) + F.col("t_x").cast("double") * F.lit(scale)).alias("ax"),
+    ).select(
+        "*",
+        (F.lit(r) + x).alias("rx"),
+        (F.lit(b - 1) + x).alias("bx"),
+        F.log("at").alias("lt"),
+        F.log("ax").alias("ls"),
+    ).select(
+        "*",
+        (-F.col("rx") * F.col("lt")).alias("ta"),
+        F.when(x > 0, F.lit(math.log(a)) - F.log("bx") - F.col("rx") * F.col("ls"))
+        .otherwise(F.lit(-math.inf))
+        .alias("tb"),
+    ).select(
+        "*", F.greatest("ta", "tb").alias("top")
+    ).select(
+        "*",
+        (F.col("top") + F.log(F.exp(F.col("ta") - F.col("top"))
+                              + F.exp(F.col("tb") - F.col("top")))).alias("lse"),
+    ).select(
+        "*",
+        F.exp(F.col("ta") - F.col("lse")).alias("wa"),
+        F.exp(F.col("tb") - F.col("lse")).alias("wb"),
+    )
+    at, ax, rx, bx = F.col("at"), F.col("ax"), F.col("rx"), F.col("bx")
+    wa, wb, lse = F.col("wa"), F.col("wb"), F.col("lse")
+    ga = [-F.col("lt"), -rx / at, F.lit(0.0), F.lit(0.0)]
+    gb = [-F.col("ls"), -rx / ax, F.lit(1.0 / a), F.when(x > 0, -1 / bx).otherwise(F.lit(0.0))]
+    ha = {(0, 1): -1 / at, (1, 1): rx / (at * at)}
+    hb = {(0, 1): -1 / ax, (1, 1): rx / (ax * ax), (2, 2): F.lit(-1.0 / a**2),
+          (3, 3): F.when(x > 0, 1 / (bx * bx)).otherwise(F.lit(0.0))}
+    aggs = [F.sum(w * lse).alias("s")]
+    for i in range(4):
+        aggs.append(F.sum(w * (wa * ga[i] + wb * gb[i])).alias(f"g{i}"))
+    for i in range(4):
+        for j in range(i, 4):
+            dij = (ga[i] - gb[i]) * (ga[j] - gb[j])
+            hij = wa * ha.get((i, j), F.lit(0.0)) + wb * hb.get((i, j), F.lit(0.0))
+            aggs.append(F.sum(w * (hij + wa * wb * dij)).alias(f"h{i}{j}"))
+    row = staged.agg(*aggs).first()
+    hess = np.zeros((4, 4))
+    for i in range(4):
+        for j in range(i, 4):
+            hess[i, j] = hess[j, i] = row[f"h{i}{j}"]
+    return {"s": row["s"], "g": np.array([row[f"g{i}"] for i in range(4)]), "h": hess}
+
+
 def fit_bgnbd(inputs: DataFrame, penalizer: float = 0.01) -> dict:
     """Fit BG/NBD by penalised maximum likelihood over all users of ``inputs``.
 
     Times are scaled so the longest ``t_obs`` is 10; the penalty ``penalizer·Σθ²`` applies to
     ``(r, α_s, a, b)`` on that scale. Returns ``r, alpha`` (days), ``a, b`` and ``objective``.
+    Users are first grouped by ``(x, t_x, t_obs)``; that table is kept in memory during the
+    fit, and each Newton iteration is one aggregation over it.
     """
-    spark = inputs.sparkSession
-    stats = inputs.agg(F.count(F.lit(1)).alias("n"), F.max("t_obs").alias("t_max")).first()
-    n, t_max = stats["n"], stats["t_max"]
-    if not n:
-        return {"r": None, "alpha": None, "a": None, "b": None, "objective": None}
-    scale = FIT_TIME_SCALE / t_max if t_max else 1.0
     grouped = (
-        inputs.groupBy("x", "t_x", "t_obs")
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-        .select(
-            F.col("x").cast("double").alias("x"),
-            (F.col("t_x") * F.lit(scale)).alias("tx"),
-            (F.col("t_obs") * F.lit(scale)).alias("tt"),
-            "w",
-        )
-        .persist()
+        inputs.groupBy("x", "t_x", "t_obs").agg(F.count(F.lit(1)).alias("w")).persist()
     )
-    xs, counts = _x_histogram(inputs)
-
-    def evaluate(theta):
-        r, al, a, b = np.exp(theta)
-        x, w = F.col("x"), F.col("w")
-        # Per-row terms are staged in successive projections so each appears once.
-        staged = grouped.select(
-            "x",
-            "w",
-            (F.lit(al) + F.col("tt")).alias("at"),
-            (F.lit(al) + F.col("tx")).alias("ax"),
-            (F.lit(r) + x).alias("rx"),
-            (F.lit(b - 1) + x).alias("bx"),
-        ).select(
-            "*",
-            F.log("at").alias("lt"),
-            F.log("ax").alias("ls"),
-        ).select(
-            "*",
-            (-F.col("rx") * F.col("lt")).alias("ta"),
-            F.when(x > 0, F.lit(math.log(a)) - F.log("bx") - F.col("rx") * F.col("ls"))
-            .otherwise(F.lit(-math.inf))
-            .alias("tb"),
-        ).select(
-            "*", F.greatest("ta", "tb").alias("top")
-        ).select(
-            "*",
-            (F.col("top") + F.log(F.exp(F.col("ta") - F.col("top"))
-                                  + F.exp(F.col("tb") - F.col("top")))).alias("lse"),
-        ).select(
-            "*",
-            F.exp(F.col("ta") - F.col("lse")).alias("wa"),
-            F.exp(F.col("tb") - F.col("lse")).alias("wb"),
-        )
-        at, ax, rx, bx = F.col("at"), F.col("ax"), F.col("rx"), F.col("bx")
-        wa, wb, lse = F.col("wa"), F.col("wb"), F.col("lse")
-        ga = [-F.col("lt"), -rx / at, F.lit(0.0), F.lit(0.0)]
-        gb = [-F.col("ls"), -rx / ax, F.lit(1.0 / a),
-              F.when(x > 0, -1 / bx).otherwise(F.lit(0.0))]
-        ha = {(0, 1): -1 / at, (1, 1): rx / (at * at)}
-        hb = {(0, 1): -1 / ax, (1, 1): rx / (ax * ax), (2, 2): F.lit(-1.0 / a**2),
-              (3, 3): F.when(x > 0, 1 / (bx * bx)).otherwise(F.lit(0.0))}
-        aggs = [F.sum(w * lse).alias("s")]
-        for i in range(4):
-            aggs.append(F.sum(w * (wa * ga[i] + wb * gb[i])).alias(f"g{i}"))
-        for i in range(4):
-            for j in range(i, 4):
-                dij = (ga[i] - gb[i]) * (ga[j] - gb[j])
-                hij = wa * ha.get((i, j), F.lit(0.0)) + wb * hb.get((i, j), F.lit(0.0))
-                aggs.append(F.sum(w * (hij + wa * wb * dij)).alias(f"h{i}{j}"))
-        row = staged.agg(*aggs).first()
-        s = row["s"]
-        grad = np.array([row[f"g{i}"] for i in range(4)])
-        hess = np.zeros((4, 4))
-        for i in range(4):
-            for j in range(i, 4):
-                hess[i, j] = hess[j, i] = row[f"h{i}{j}"]
-        # Terms depending on x only, from the histogram of x.
-        lg = special.lgamma
-        g_x = np.sum(counts * (lg(r + xs) - lg(r) + lg(a + b) + lg(b + xs) - lg(b) - lg(a + b + xs)))
-        ll = s + g_x + n * r * math.log(al)
-        dg, tg = special.digamma, special.trigamma
-        grad += np.array([
-            np.sum(counts * (dg(r + xs) - dg(r))) + n * math.log(al),
-            n * r / al,
-            np.sum(counts * (dg(a + b) - dg(a + b + xs))),
-            np.sum(counts * (dg(a + b) + dg(b + xs) - dg(b) - dg(a + b + xs))),
-        ])
-        t_ab = np.sum(counts * (tg(a + b) - tg(a + b + xs)))
-        hess[0, 0] += np.sum(counts * (tg(r + xs) - tg(r)))
-        hess[0, 1] += n / al
-        hess[1, 0] += n / al
-        hess[1, 1] += -n * r / al**2
-        hess[2, 2] += t_ab
-        hess[2, 3] += t_ab
-        hess[3, 2] += t_ab
-        hess[3, 3] += np.sum(counts * (tg(a + b) + tg(b + xs) - tg(b) - tg(a + b + xs)))
-        params = np.array([r, al, a, b])
-        return _log_space(-ll / n, -grad / n, -hess / n, params, penalizer)
-
     try:
+        stats = grouped.agg(F.sum("w").alias("n"), F.max("t_obs").alias("t_max")).first()
+        n, t_max = stats["n"], stats["t_max"]
+        if not n:
+            return {"r": None, "alpha": None, "a": None, "b": None, "objective": None}
+        scale = FIT_TIME_SCALE / t_max if t_max else 1.0
+        xs, counts = _x_histogram(grouped, "w")
+        lg, dg, tg = special.lgamma, special.digamma, special.trigamma
+
+        def evaluate(theta):
+            params_list = [np.exp(theta)]
+            sums = [_bgnbd_sums(grouped, scale, params_list[0])]
+            results = []
+            for (r, al, a, b), part in zip(params_list, sums):
+                grad, hess = part["g"].copy(), part["h"].copy()
+                # Terms depending on x only, from the histogram of x.
+                g_x = np.sum(counts * (lg(r + xs) - lg(r) + lg(a + b) + lg(b + xs) - lg(b)
+                                       - lg(a + b + xs)))
+                ll = part["s"] + g_x + n * r * math.log(al)
+                grad += np.array([
+                    np.sum(counts * (dg(r + xs) - dg(r))) + n * math.log(al),
+                    n * r / al,
+                    np.sum(counts * (dg(a + b) - dg(a + b + xs))),
+                    np.sum(counts * (dg(a + b) + dg(b + xs) - dg(b) - dg(a + b + xs))),
+                ])
+                t_ab = np.sum(counts * (tg(a + b) - tg(a + b + xs)))
+                hess[0, 0] += np.sum(counts * (tg(r + xs) - tg(r)))
+                hess[0, 1] += n / al
+                hess[1, 0] += n / al
+                hess[1, 1] += -n * r / al**2
+                hess[2, 2] += t_ab
+                hess[2, 3] += t_ab
+                hess[3, 2] += t_ab
+                hess[3, 3] += np.sum(counts * (tg(a + b) + tg(b + xs) - tg(b) - tg(a + b + xs)))
+                params = np.array([r, al, a, b])
+                results.append(_log_space(-ll / n, -grad / n, -hess / n, params, penalizer))
+            return results[0]
+
         theta, objective = _newton_minimise(evaluate, np.zeros(4))
     finally:
         grouped.unpersist()
     r, al, a, b = np.exp(theta)
     log.info("BG/NBD fit: r=%s alpha=%s a=%s b=%s objective=%s", r, al / scale, a, b, objective)
-    del spark
     return {"r": float(r), "alpha": float(al / scale), "a": float(a), "b": float(b),
             "objective": float(objective)}
 
@@ -373,7 +375,9 @@ def fit_bgnbd(inputs: DataFrame, penalizer: float = 0.01) -> dict:
 def fit_gamma_gamma(inputs: DataFrame, penalizer: float = 0.01) -> dict:
     """Fit Gamma-Gamma by penalised maximum likelihood over users with ``x > 0``.
 
-    Returns ``p, q, gamma`` and ``objective``; all null when no user repeats.
+    Returns ``p, q, gamma`` and ``objective``; all null when no user repeats. The repeat
+    buyers' ``(x, m)`` are kept in memory during the fit; each Newton iteration is one
+    aggregation over them.
     """
     repeat = inputs.where(F.col("x") > 0).select(
         F.col("x").cast("double").alias("x"), F.col("m").cast("double").alias("m")
@@ -392,38 +396,45 @@ def fit_gamma_gamma(inputs: DataFrame, penalizer: float = 0.01) -> dict:
         lg, dg, tg = special.lgamma, special.digamma, special.trigamma
 
         def evaluate(theta):
-            p, q, g = np.exp(theta)
+            params_list = [np.exp(theta)]
             x, m = F.col("x"), F.col("m")
-            base = F.lit(g) + m * x
-            lb = F.log(base)
-            pxq = F.lit(p) * x + F.lit(q)
-            row = repeat.agg(
-                F.sum(pxq * lb).alias("s"),
-                F.sum(x * lb).alias("dp"),
-                F.sum(lb).alias("dq"),
-                F.sum(pxq / base).alias("dg"),
-                F.sum(x / base).alias("hpg"),
-                F.sum(1 / base).alias("hqg"),
-                F.sum(-pxq / base**2).alias("hgg"),
-            ).first()
-            ll = (
-                np.sum(counts * (lg(p * xs + q) - lg(p * xs) - lg(q) + p * xs * np.log(xs)))
-                + n * q * math.log(g) + p * sxlm - slm - row["s"]
-            )
-            grad = np.array([
-                np.sum(counts * xs * (dg(p * xs + q) - dg(p * xs) + np.log(xs))) + sxlm - row["dp"],
-                np.sum(counts * (dg(p * xs + q) - dg(q))) + n * math.log(g) - row["dq"],
-                n * q / g - row["dg"],
-            ])
-            hess = np.array([
-                [np.sum(counts * xs**2 * (tg(p * xs + q) - tg(p * xs))),
-                 np.sum(counts * xs * tg(p * xs + q)), -row["hpg"]],
-                [0.0, np.sum(counts * (tg(p * xs + q) - tg(q))), n / g - row["hqg"]],
-                [0.0, 0.0, -n * q / g**2 - row["hgg"]],
-            ])
-            hess = np.triu(hess) + np.triu(hess, 1).T
-            params = np.array([p, q, g])
-            return _log_space(-ll / n, -grad / n, -hess / n, params, penalizer)
+            aggs = []
+            for k, (p, q, g) in enumerate(params_list):
+                base = F.lit(g) + m * x
+                lb = F.log(base)
+                pxq = F.lit(p) * x + F.lit(q)
+                aggs += [
+                    F.sum(pxq * lb).alias(f"s_{k}"),
+                    F.sum(x * lb).alias(f"dp_{k}"),
+                    F.sum(lb).alias(f"dq_{k}"),
+                    F.sum(pxq / base).alias(f"dg_{k}"),
+                    F.sum(x / base).alias(f"hpg_{k}"),
+                    F.sum(1 / base).alias(f"hqg_{k}"),
+                    F.sum(-pxq / (base * base)).alias(f"hgg_{k}"),
+                ]
+            row = repeat.agg(*aggs).first()
+            results = []
+            for k, (p, q, g) in enumerate(params_list):
+                ll = (
+                    np.sum(counts * (lg(p * xs + q) - lg(p * xs) - lg(q) + p * xs * np.log(xs)))
+                    + n * q * math.log(g) + p * sxlm - slm - row[f"s_{k}"]
+                )
+                grad = np.array([
+                    np.sum(counts * xs * (dg(p * xs + q) - dg(p * xs) + np.log(xs)))
+                    + sxlm - row[f"dp_{k}"],
+                    np.sum(counts * (dg(p * xs + q) - dg(q))) + n * math.log(g) - row[f"dq_{k}"],
+                    n * q / g - row[f"dg_{k}"],
+                ])
+                hess = np.array([
+                    [np.sum(counts * xs**2 * (tg(p * xs + q) - tg(p * xs))),
+                     np.sum(counts * xs * tg(p * xs + q)), -row[f"hpg_{k}"]],
+                    [0.0, np.sum(counts * (tg(p * xs + q) - tg(q))), n / g - row[f"hqg_{k}"]],
+                    [0.0, 0.0, -n * q / g**2 - row[f"hgg_{k}"]],
+                ])
+                hess = np.triu(hess) + np.triu(hess, 1).T
+                params = np.array([p, q, g])
+                results.append(_log_space(-ll / n, -grad / n, -hess / n, params, penalizer))
+            return results[0]
 
         theta, objective = _newton_minimise(evaluate, np.zeros(3))
     finally:
