@@ -126,6 +126,31 @@ WITH {_CTES}
 SELECT user_id FROM fmart ORDER BY md5('1:' || user_id), user_id LIMIT 50
 """
 
+def _profile_value(column: str, kind: str) -> str:
+    if kind == "double":
+        return (f"rtrim(rtrim(CAST(CAST(ROUND({column}, 6) AS DECIMAL(38,6)) AS VARCHAR), '0'), "
+                f"'.')")
+    return f"CAST({column} AS VARCHAR)"
+
+
+_PROFILE_INPUTS = (
+    ("frequency", "int"), ("monetary", "double"), ("avg_order_value", "double"),
+    ("recency_days", "int"), ("tenure_days", "int"), ("avg_categories_per_order", "double"),
+    ("return_rate", "double"), ("age", "int"), ("country", "text"), ("gender", "text"),
+    ("traffic_source", "text"),
+)
+
+#: Reference SQL: model inputs of the seeded sample as text pairs.
+CUSTOMER_PROFILE_SQL = f"""
+WITH {_CTES},
+chosen AS (SELECT user_id FROM fmart ORDER BY md5('1:' || user_id), user_id LIMIT 50),
+c AS (SELECT f.* FROM fmart f JOIN chosen USING (user_id))
+""" + "\nUNION ALL\n".join(
+    f"SELECT user_id, {i}::BIGINT AS feature_order, '{name}' AS feature, "
+    f"{_profile_value(name, kind)} AS value FROM c"
+    for i, (name, kind) in enumerate(_PROFILE_INPUTS, start=1)
+)
+
 #: Reference SQL: stand-in classification report.
 CLASSIFICATION_REPORT_SQL = f"""
 WITH {_CTES},

@@ -58,6 +58,7 @@ CASES = [
     (features.class_balance, features.CLASS_BALANCE_SQL),
     (features.balanced_class_weights, features.BALANCED_CLASS_WEIGHTS_SQL),
     (features.sample_customers, features.SAMPLE_CUSTOMERS_SQL),
+    (features.customer_profile, features.CUSTOMER_PROFILE_SQL),
     (features.classification_report, features.CLASSIFICATION_REPORT_SQL),
     (features.roc_auc, features.ROC_AUC_SQL),
     (features.balanced_accuracy, features.BALANCED_ACCURACY_SQL),
