@@ -35,7 +35,11 @@ GENERAL = "一般用户"
 def rfm_metrics(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Per buyer over all valid history: frequency (orders), monetary (spend), recency_days
     (latest order date to the date of ``max_date``), tenure_days (first to latest order date)
-    and return_rate (orders with a return / orders)."""
+    and return_rate (orders with a return / orders).
+
+    ``bounds`` is the one-row frame of :func:`shoplens.operators.staging.observation_bounds`
+    (computed from ``lines`` when not given).
+    """
     if bounds is None:
         bounds = observation_bounds(lines)
     orders = order_rollup(lines).select(

@@ -181,6 +181,23 @@ def observation_bounds(lines: DataFrame, horizon_days: int = 90) -> DataFrame:
     return latest.select("max_date", F.date_sub(utc_date("max_date"), horizon_days).alias("cutoff"))
 
 
+def latest_sale_bounds(
+    order_items: DataFrame, products: DataFrame, users: DataFrame, horizon_days: int = 90
+) -> DataFrame:
+    """:func:`observation_bounds` straight from the raw tables.
+
+    A maximum does not change when a line is repeated, so repeats are not removed, and the
+    product and buyer checks are semi-joins: one pass over the lines with no shuffle of them.
+    """
+    known = (
+        order_items.where(is_valid_status(F.col("status")))
+        .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+        .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    )
+    return observation_bounds(known.select(F.col("created_at").alias("order_created_at")),
+                              horizon_days)
+
+
 def dedupe_web_events(web_events: DataFrame) -> DataFrame:
     """Clickstream with collector retries removed: one row per event id, all columns unchanged.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import features, metrics, reports, splits
-from shoplens.plans.inputs import valid_lines
+from shoplens.plans.inputs import cutoff_bounds, valid_lines
 from shoplens.plans.rfm import RFM_MART_SQL_CTES, rfm_mart
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
@@ -257,7 +257,9 @@ def _lines(spark: SparkSession, location: str) -> DataFrame:
 
 def feature_mart(spark: SparkSession, location: str, line_weighted: bool = False) -> DataFrame:
     """The churn and spend feature rows (not written)."""
-    return features.churn_clv_features(_lines(spark, location), line_weighted=line_weighted)
+    return features.churn_clv_features(
+        _lines(spark, location), cutoff_bounds(spark, location), line_weighted=line_weighted
+    )
 
 
 def complete_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -267,17 +269,17 @@ def complete_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def split_at_cutoff(spark: SparkSession, location: str) -> DataFrame:
     """Each valid line labelled history or future relative to the churn cutoff."""
-    return features.split_at_cutoff(_lines(spark, location))
+    return features.split_at_cutoff(_lines(spark, location), cutoff_bounds(spark, location))
 
 
 def customer_features(spark: SparkSession, location: str) -> DataFrame:
     """History features and profile attributes per user."""
-    return features.customer_features(_lines(spark, location))
+    return features.customer_features(_lines(spark, location), cutoff_bounds(spark, location))
 
 
 def future_spend(spark: SparkSession, location: str) -> DataFrame:
     """Spend per user from the cutoff on (the regression target)."""
-    return features.future_spend(_lines(spark, location))
+    return features.future_spend(_lines(spark, location), cutoff_bounds(spark, location))
 
 
 def build_churn_clv_features_mart(
@@ -389,6 +391,6 @@ def headline_insights(spark: SparkSession, location: str) -> DataFrame:
     lines = _lines(spark, location)
     return reports.headline_insights(
         rfm_mart(spark, location),
-        features.churn_clv_features(lines),
+        features.churn_clv_features(lines, cutoff_bounds(spark, location)),
         reports.country_distribution(lines),
     )

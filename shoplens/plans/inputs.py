@@ -24,3 +24,12 @@ def enriched_lines(spark: SparkSession, location: str) -> DataFrame:
         read_source(spark, location, "products"),
         read_source(spark, location, "shop_users"),
     )
+
+
+def cutoff_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """Latest valid sale and churn cutoff, in one pass over the raw lines."""
+    return staging.latest_sale_bounds(
+        read_source(spark, location, "order_items"),
+        read_source(spark, location, "products"),
+        read_source(spark, location, "shop_users"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import reports, rfm
-from shoplens.plans.inputs import valid_lines
+from shoplens.plans.inputs import cutoff_bounds, valid_lines
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
 from shoplens.sources.files import export_csv
@@ -123,14 +123,18 @@ FROM g
 """
 
 
+def _metrics(spark: SparkSession, location: str) -> DataFrame:
+    return rfm.rfm_metrics(valid_lines(spark, location), cutoff_bounds(spark, location))
+
+
 def rfm_metrics(spark: SparkSession, location: str) -> DataFrame:
     """Per-buyer recency, frequency, monetary value, tenure and return rate."""
-    return rfm.rfm_metrics(valid_lines(spark, location))
+    return _metrics(spark, location)
 
 
 def rfm_scores(spark: SparkSession, location: str) -> DataFrame:
     """Quintile scores of recency, frequency and monetary value, 5 being best."""
-    scored = rfm.rfm_scores(rfm.rfm_metrics(valid_lines(spark, location)))
+    scored = rfm.rfm_scores(_metrics(spark, location))
     return scored.select(
         "user_id",
         "recency_days",
@@ -145,7 +149,7 @@ def rfm_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def rfm_mart(spark: SparkSession, location: str) -> DataFrame:
     """The RFM mart rows (not written)."""
-    return rfm.rfm_user_features(valid_lines(spark, location))
+    return rfm.rfm_user_features(valid_lines(spark, location), cutoff_bounds(spark, location))
 
 
 def build_rfm_mart(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import staging
-from shoplens.plans.inputs import enriched_lines, valid_lines
+from shoplens.plans.inputs import cutoff_bounds, enriched_lines, valid_lines
 from shoplens.session import output_path
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source, source_table_report
@@ -146,7 +146,7 @@ def order_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 def observation_bounds(spark: SparkSession, location: str) -> DataFrame:
     """Latest valid sale and the churn cutoff 90 days before its date."""
-    return staging.observation_bounds(valid_lines(spark, location))
+    return cutoff_bounds(spark, location)
 
 
 def dedupe_web_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
