@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +39,15 @@ def refresh_all_marts(
     location: str,
     target: str | None = None,
     marts: Iterable[str] | None = None,
+    parallelism: int = 3,
 ) -> DataFrame:
     """Rebuild the marts (all nine, or only those named in ``marts``), each replaced whole.
 
     ``target`` is a root folder or a catalog namespace (created when missing). The valid
-    lines are computed once and kept in memory while the marts are built. Every mart is a
-    deterministic function of the raw tables, so a run stopped part way and started again
-    ends with the same marts. Returns one ``(mart, row_count)`` row per mart rebuilt.
+    lines are computed once and kept in memory while the marts are built; up to
+    ``parallelism`` marts are built at the same time (Spark runs their jobs side by side).
+    Every mart is a deterministic function of the raw tables, so a run stopped part way and
+    started again ends with the same marts. Returns one ``(mart, row_count)`` row per mart.
     """
     target = target or output_path(spark, "marts")
     wanted = list(MART_NAMES) if marts is None else list(marts)
@@ -55,15 +58,17 @@ def refresh_all_marts(
     bounds = staging.observation_bounds(lines).persist()
     try:
         builders = _builders(spark, location, lines, bounds)
-        counts = []
-        for name in MART_NAMES:
-            if name not in wanted:
-                continue
+
+        def rebuild(name: str) -> tuple[str, int]:
             destination = mart_target(target, name)
             write_mart(builders[name](), destination)
             rows = read_mart(spark, destination).count()
             log.info("rebuilt %s: %d rows", name, rows)
-            counts.append((name, rows))
+            return name, rows
+
+        chosen = [name for name in MART_NAMES if name in wanted]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            counts = list(pool.map(rebuild, chosen))
     finally:
         bounds.unpersist()
         lines.unpersist()
