@@ -130,6 +130,14 @@ def canonical_country(country: Column, aliases: dict[str, str] | None = None) ->
     return country if out is None else out.otherwise(country)
 
 
+def canonicalize_values(
+    df: DataFrame, column: str, aliases: dict[str, str] | None = None
+) -> DataFrame:
+    """``df`` with exact alias spellings in ``column`` replaced by their canonical value
+    (country aliases by default); other values, null included, are unchanged."""
+    return df.withColumn(column, canonical_country(F.col(column), aliases))
+
+
 def canonical_countries(users: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """One row per user: ``user_id``, ``raw_country`` and canonical ``country``."""
     return users.select(

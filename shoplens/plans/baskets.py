@@ -181,7 +181,7 @@ def mine_basket_rules(
         single_file=True,
     )
     matrix.unpersist()
-    saved = read_csv(spark, rules_path, _rules_struct())
+    saved = read_rules_csv(spark, rules_path)
     log.info("saved %d rules to %s", saved.count(), rules_path)
     return saved
 
@@ -190,3 +190,8 @@ def _rules_struct():
     from pyspark.sql import types as T
 
     return T.StructType.fromDDL(RULES_SCHEMA)
+
+
+def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a rules file written by :func:`mine_basket_rules` back into sorted item arrays."""
+    return read_csv(spark, path, _rules_struct())

@@ -142,3 +142,11 @@ def test_funnel_steps_are_independent(spark):
     search = rows[("Search", "Safari")]
     assert (search["sessions"], search["sessions_viewed_product"]) == (2, 1)
     assert search["cart_to_purchase_rate"] is None and search["overall_conversion_rate"] == 0.0
+
+
+def test_canonicalize_values_only_exact_aliases(spark):
+    df = spark.createDataFrame(
+        [("Brasil",), ("BRASIL",), ("Brasil ",), (None,), ("Deutschland",), ("Japan",)], "c string"
+    )
+    got = [r["c"] for r in reports.canonicalize_values(df, "c").collect()]
+    assert got == ["Brazil", "BRASIL", "Brasil ", None, "Germany", "Japan"]
