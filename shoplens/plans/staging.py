@@ -115,8 +115,8 @@ def quarantine_order_items(
 ) -> DataFrame:
     """Split distinct raw lines into passing and quarantined outputs; return the quarantine.
 
-    Writes ``<output>/order_items_passing`` and ``<output>/order_items_quarantine`` and logs
-    the quarantined count per reason.
+    Writes ``<output>/order_items_passing``, ``<output>/order_items_quarantine`` and the
+    quarantined line count per reason as ``<output>/quarantine_reasons``.
     """
     output = output or output_path(spark, "quarantine")
     checked = staging.line_checks(
@@ -134,8 +134,12 @@ def quarantine_order_items(
         f"{output}/order_items_quarantine",
     )
     quarantined = read_mart(spark, f"{output}/order_items_quarantine")
-    for row in quarantined.groupBy("reason").count().collect():
-        log.info("quarantined %s lines: %s", row["count"], row["reason"])
+    write_mart(
+        quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")),
+        f"{output}/quarantine_reasons",
+    )
+    for row in read_mart(spark, f"{output}/quarantine_reasons").collect():
+        log.info("quarantined %s lines: %s", row["lines"], row["reason"])
     return quarantined
 
 

@@ -157,3 +157,16 @@ def test_plans_stay_in_the_jvm_and_distributed(spark):
     text = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(status), Not(EqualTo(status,Cancelled))" in text
     assert "ReadSchema: struct<id:bigint,user_id:bigint,product_id:bigint,status:string,sale_price:double>" in text
+
+
+def test_quarantine_writes_both_sides_and_reasons(spark, scratch):
+    from shoplens.plans import staging as staging_jobs
+
+    out = os.path.join(scratch, "quarantine")
+    location = _sample("odd") if os.path.isdir(_sample("odd")) else _sample()
+    bad = staging_jobs.quarantine_order_items(spark, location, output=out)
+    passing = read_mart(spark, f"{out}/order_items_passing")
+    reasons = {r["reason"]: r["lines"] for r in read_mart(spark, f"{out}/quarantine_reasons").collect()}
+    assert sum(reasons.values()) == bad.count()
+    distinct = read_source(spark, location, "order_items").dropDuplicates(["id"]).count()
+    assert passing.count() + bad.count() == distinct
