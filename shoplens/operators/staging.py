@@ -55,12 +55,17 @@ def is_valid_status(status: Column, excluded: tuple[str, ...] = (CANCELLED_STATU
     return status.isNotNull() & ~status.isin(*excluded)
 
 
-def enrich_order_lines(order_items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+def enrich_order_lines(
+    order_items: DataFrame, products: DataFrame, users: DataFrame, remove_repeats: bool = True
+) -> DataFrame:
     """Each distinct order line joined to its product and buyer, as the 22 enriched columns.
 
     Lines whose product or buyer is unknown are dropped; cancelled lines stay.
+    ``remove_repeats=False`` keeps exact repeats: results built only from sets, minimums or
+    maximums (distinct buyers per month, cohorts, baskets) are the same either way, and
+    skipping the removal saves a full shuffle of the order lines.
     """
-    lines = distinct_lines(order_items).alias("l")
+    lines = (distinct_lines(order_items) if remove_repeats else order_items).alias("l")
     prod = products.select(
         F.col("id").alias("p_id"),
         "category",
@@ -113,13 +118,15 @@ def valid_order_lines(
     products: DataFrame,
     users: DataFrame,
     excluded: tuple[str, ...] = (CANCELLED_STATUS,),
+    remove_repeats: bool = True,
 ) -> DataFrame:
     """Enriched lines that count as sales: status present and not exactly ``Cancelled``.
 
     ``cancelled`` or ``Cancelled `` (other spellings) are valid, and so are returned lines.
+    See :func:`enrich_order_lines` for ``remove_repeats``.
     """
     kept = order_items.where(is_valid_status(F.col("status"), excluded))
-    return enrich_order_lines(kept, products, users)
+    return enrich_order_lines(kept, products, users, remove_repeats)
 
 
 def quarantine_order_items(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, rfm
-from shoplens.plans.inputs import cutoff_bounds, valid_lines
+from shoplens.plans.inputs import cutoff_bounds, valid_lines, valid_lines_with_repeats
 from shoplens.sources.tables import read_source
 
 
 def approx_monthly_active_users(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct buyers per month."""
-    return approx.approx_monthly_active_users(valid_lines(spark, location))
+    """Estimated distinct buyers per month (repeated lines cannot change a distinct count)."""
+    return approx.approx_monthly_active_users(valid_lines_with_repeats(spark, location))
 
 
 def approx_country_distribution(spark: SparkSession, location: str) -> DataFrame:

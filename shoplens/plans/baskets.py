@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import baskets
-from shoplens.plans.inputs import valid_lines
+from shoplens.plans.inputs import valid_lines_with_repeats
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
 from shoplens.sources.files import export_csv, read_csv
@@ -71,7 +71,8 @@ FROM matrix
 
 
 def _baskets(spark: SparkSession, location: str) -> DataFrame:
-    return baskets.order_category_baskets(valid_lines(spark, location))
+    # Baskets are sets of (order, category): repeated lines cannot change them.
+    return baskets.order_category_baskets(valid_lines_with_repeats(spark, location))
 
 
 def build_order_category_baskets_mart(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import reports
-from shoplens.plans.inputs import valid_lines
+from shoplens.plans.inputs import valid_lines, valid_lines_with_repeats
 from shoplens.plans.rfm import CANONICAL_COUNTRY_SQL_CTE
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
@@ -92,8 +92,8 @@ def build_category_distribution_mart(
 
 
 def monthly_active_users(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct buyers per calendar month (not written)."""
-    return reports.monthly_active_users(valid_lines(spark, location))
+    """Distinct buyers per calendar month (not written); repeats cannot change a set."""
+    return reports.monthly_active_users(valid_lines_with_repeats(spark, location))
 
 
 def build_monthly_active_users_mart(

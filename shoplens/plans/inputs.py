@@ -17,6 +17,16 @@ def valid_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def valid_lines_with_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """Valid enriched order lines with exact repeats kept, for set-based results only."""
+    return staging.valid_order_lines(
+        read_source(spark, location, "order_items"),
+        read_source(spark, location, "products"),
+        read_source(spark, location, "shop_users"),
+        remove_repeats=False,
+    )
+
+
 def enriched_lines(spark: SparkSession, location: str) -> DataFrame:
     """All enriched order lines (cancelled ones included)."""
     return staging.enrich_order_lines(
