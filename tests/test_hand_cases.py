@@ -150,3 +150,27 @@ def test_canonicalize_values_only_exact_aliases(spark):
     )
     got = [r["c"] for r in reports.canonicalize_values(df, "c").collect()]
     assert got == ["Brazil", "BRASIL", "Brasil ", None, "Germany", "Japan"]
+
+
+def test_future_prices_do_not_leak_into_features(spark):
+    from pyspark.sql import functions as F
+
+    order_items, products, users = shop_tables(spark)
+    cutoff = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    bumped = order_items.withColumn(
+        "sale_price",
+        F.when(F.col("created_at") >= F.lit(cutoff), F.col("sale_price") * 7 + 1)
+        .otherwise(F.col("sale_price")),
+    )
+    history_cols = [c for c in features.FEATURE_COLUMNS]
+
+    def feats(items):
+        lines = staging.valid_order_lines(items, products, users)
+        return {r["user_id"]: r for r in features.churn_clv_features(lines).collect()}
+
+    before, after = feats(order_items), feats(bumped)
+    assert set(before) == set(after)
+    for user in before:
+        assert [before[user][c] for c in history_cols] == [after[user][c] for c in history_cols]
+        assert before[user]["churned_next_90d"] == after[user]["churned_next_90d"]
+    assert any(before[u]["clv_next_90d"] != after[u]["clv_next_90d"] for u in before)
