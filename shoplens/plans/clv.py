@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import clv
 from shoplens.operators.clv import BgNbdParams, GammaGammaParams
-from shoplens.plans.features import _CTES as FEATURE_SQL_CTES
+from shoplens.plans.features import FEATURE_SQL_CTES
 from shoplens.plans.features import complete_rows
 from shoplens.session import output_path
 from shoplens.sources.marts import write_mart

@@ -12,6 +12,7 @@ from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
 from shoplens.sources.marts import read_mart, write_mart
 
+#: DuckDB CTEs after the valid lines: time split, features, mart, complete rows, splits.
 _FEATURE_CTES = """
 tagged AS (SELECT v.*, v.line_date < b.cutoff AS is_history FROM valid v, bounds b),
 ord AS (
@@ -61,31 +62,32 @@ test_scored AS (
   FROM complete c JOIN strat s USING (user_id) WHERE s.split = 'test')
 """
 
-_CTES = f"{VALID_LINES_SQL}, {_FEATURE_CTES}"
+#: DuckDB CTE prefix of the feature jobs (valid lines, bounds, features, splits, scores).
+FEATURE_SQL_CTES = f"{VALID_LINES_SQL}, {_FEATURE_CTES}"
 
 #: Reference SQL: history or future side of each valid line.
 SPLIT_AT_CUTOFF_SQL = f"""
-WITH {_CTES}
+WITH {FEATURE_SQL_CTES}
 SELECT order_item_id, user_id, order_id,
        CASE WHEN is_history THEN 'history' ELSE 'future' END AS side FROM tagged
 """
 
 #: Reference SQL: history features per user.
 CUSTOMER_FEATURES_SQL = f"""
-WITH {_CTES}
+WITH {FEATURE_SQL_CTES}
 SELECT user_id, country, gender, age, traffic_source, frequency, monetary, avg_order_value,
        recency_days, tenure_days, avg_categories_per_order, return_rate FROM feat
 """
 
 #: Reference SQL: spend from the cutoff on.
-FUTURE_SPEND_SQL = f"WITH {_CTES} SELECT user_id, clv AS clv_next_90d FROM fut"
+FUTURE_SPEND_SQL = f"WITH {FEATURE_SQL_CTES} SELECT user_id, clv AS clv_next_90d FROM fut"
 
 #: Reference SQL: the churn and spend feature mart.
-CHURN_CLV_FEATURES_SQL = f"WITH {_CTES} SELECT * EXCLUDE (history_lines) FROM fmart"
+CHURN_CLV_FEATURES_SQL = f"WITH {FEATURE_SQL_CTES} SELECT * EXCLUDE (history_lines) FROM fmart"
 
 #: Reference SQL: the feature mart with monetary and return rate weighted by history lines.
 CHURN_CLV_FEATURES_LINE_WEIGHTED_SQL = f"""
-WITH {_CTES}
+WITH {FEATURE_SQL_CTES}
 SELECT user_id, country, gender, age, traffic_source, frequency,
        monetary * history_lines AS monetary, avg_order_value, recency_days, tenure_days,
        avg_categories_per_order, return_rate * history_lines AS return_rate,
@@ -94,17 +96,17 @@ FROM fmart
 """
 
 #: Reference SQL: complete feature rows.
-COMPLETE_FEATURES_SQL = f"WITH {_CTES} SELECT * FROM complete"
+COMPLETE_FEATURES_SQL = f"WITH {FEATURE_SQL_CTES} SELECT * FROM complete"
 
 #: Reference SQL: stratified split.
-STRATIFIED_SPLIT_SQL = f"WITH {_CTES} SELECT * FROM strat"
+STRATIFIED_SPLIT_SQL = f"WITH {FEATURE_SQL_CTES} SELECT * FROM strat"
 
 #: Reference SQL: plain holdout split.
-HOLDOUT_SPLIT_SQL = f"WITH {_CTES} SELECT * FROM hold"
+HOLDOUT_SPLIT_SQL = f"WITH {FEATURE_SQL_CTES} SELECT * FROM hold"
 
 #: Reference SQL: test-set class shares.
 CLASS_BALANCE_SQL = f"""
-WITH {_CTES}
+WITH {FEATURE_SQL_CTES}
 SELECT churned_next_90d, COUNT(*) AS users,
        COUNT(*) / SUM(COUNT(*)) OVER () AS share
 FROM strat WHERE split = 'test' GROUP BY churned_next_90d
@@ -112,7 +114,7 @@ FROM strat WHERE split = 'test' GROUP BY churned_next_90d
 
 #: Reference SQL: balanced class weights of training rows.
 BALANCED_CLASS_WEIGHTS_SQL = f"""
-WITH {_CTES},
+WITH {FEATURE_SQL_CTES},
 tr AS (SELECT * FROM strat WHERE split = 'train'),
 pc AS (SELECT churned_next_90d, COUNT(*) AS nc FROM tr GROUP BY 1)
 SELECT tr.user_id, tr.churned_next_90d,
@@ -122,7 +124,7 @@ FROM tr JOIN pc USING (churned_next_90d)
 
 #: Reference SQL: seeded sample of fifty users.
 SAMPLE_CUSTOMERS_SQL = f"""
-WITH {_CTES}
+WITH {FEATURE_SQL_CTES}
 SELECT user_id FROM fmart ORDER BY md5('1:' || user_id), user_id LIMIT 50
 """
 
@@ -142,7 +144,7 @@ _PROFILE_INPUTS = (
 
 #: Reference SQL: model inputs of the seeded sample as text pairs.
 CUSTOMER_PROFILE_SQL = f"""
-WITH {_CTES},
+WITH {FEATURE_SQL_CTES},
 chosen AS (SELECT user_id FROM fmart ORDER BY md5('1:' || user_id), user_id LIMIT 50),
 c AS (SELECT f.* FROM fmart f JOIN chosen USING (user_id))
 """ + "\nUNION ALL\n".join(
@@ -153,7 +155,7 @@ c AS (SELECT f.* FROM fmart f JOIN chosen USING (user_id))
 
 #: Reference SQL: stand-in classification report.
 CLASSIFICATION_REPORT_SQL = f"""
-WITH {_CTES},
+WITH {FEATURE_SQL_CTES},
 cls AS (SELECT label AS c FROM test_scored UNION SELECT prediction FROM test_scored),
 pc AS (
   SELECT c, (SELECT COUNT(*) FROM test_scored WHERE label = c) AS support,
@@ -175,7 +177,7 @@ UNION ALL SELECT 'weighted avg', SUM(p * support) / SUM(support), SUM(r * suppor
 
 #: Reference SQL: stand-in ROC AUC by pair counting.
 ROC_AUC_SQL = f"""
-WITH {_CTES},
+WITH {FEATURE_SQL_CTES},
 p AS (SELECT score FROM test_scored WHERE label = 1),
 n AS (SELECT score FROM test_scored WHERE label = 0)
 SELECT CASE WHEN (SELECT COUNT(*) FROM p) = 0 OR (SELECT COUNT(*) FROM n) = 0 THEN NULL
@@ -186,7 +188,7 @@ SELECT CASE WHEN (SELECT COUNT(*) FROM p) = 0 OR (SELECT COUNT(*) FROM n) = 0 TH
 
 #: Reference SQL: stand-in balanced accuracy.
 BALANCED_ACCURACY_SQL = f"""
-WITH {_CTES}
+WITH {FEATURE_SQL_CTES}
 SELECT AVG(r) AS balanced_accuracy FROM (
   SELECT label, AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS r
   FROM test_scored GROUP BY label)
@@ -194,7 +196,7 @@ SELECT AVG(r) AS balanced_accuracy FROM (
 
 #: Reference SQL: stand-in average precision.
 AVERAGE_PRECISION_SQL = f"""
-WITH {_CTES},
+WITH {FEATURE_SQL_CTES},
 t AS (SELECT DISTINCT score FROM test_scored),
 pr AS (
   SELECT t.score,
@@ -208,7 +210,7 @@ SELECT CASE WHEN SUM(pos) = 0 THEN NULL ELSE SUM(pos * tp / k) / SUM(pos) END
 
 #: Reference SQL: stand-in regression metrics.
 REGRESSION_METRICS_SQL = f"""
-WITH {_CTES},
+WITH {FEATURE_SQL_CTES},
 t AS (SELECT c.clv_next_90d AS y, c.avg_order_value AS yhat
       FROM complete c JOIN hold h USING (user_id) WHERE h.split = 'test')
 SELECT COUNT(*) AS rows, AVG(ABS(y - yhat)) AS mae,
@@ -219,7 +221,7 @@ FROM t
 
 #: Reference SQL: retained versus churned profile.
 CHURN_GROUP_PROFILE_SQL = f"""
-WITH {_CTES},
+WITH {FEATURE_SQL_CTES},
 g(group_order, churn_group, churned_next_90d) AS (VALUES (1, 'Retained', 0), (2, 'Churned', 1))
 SELECT g.group_order::BIGINT AS group_order, g.churn_group,
        COUNT(m.user_id)::BIGINT AS users, AVG(m.frequency) AS avg_frequency,
