@@ -4,7 +4,8 @@ Every count in these marts is a count of distinct things (buyer-months, country
 sessions reaching a step), so each is computed as a streaming de-duplication followed by a
 running count: repeats and retries change nothing, and late rows count whenever they arrive
 because no watermark ever drops state. Revenue needs each line once, so lines are
-de-duplicated by id before their prices are summed. Results are written in complete mode
+de-duplicated by id before their prices are summed. Each job reads its source once: a row is
+expanded into one keyed row per count it can add to, and one de-duplication covers them all. Results are written in complete mode
 through ``foreachBatch``, replacing the output mart on each batch, which makes a replayed
 batch harmless; the checkpoint keeps source progress and de-duplication state, so a restart
 neither loses nor double counts rows.
@@ -100,21 +101,37 @@ def start_country_gmv(
     spark: SparkSession, location: str, output: str | None = None,
     checkpoint: str | None = None, until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Start the stream keeping buyers and revenue per raw country in ``output``."""
+    """Start the stream keeping buyers and revenue per raw country in ``output``.
+
+    Each valid line becomes two keyed rows: its revenue (keyed by line id) and its buyer
+    (keyed by country and buyer). One de-duplication on the key drops repeated lines and
+    already-counted buyers; the running aggregate sums both.
+    """
     output, checkpoint = _paths(spark, location, "country_distribution", output, checkpoint)
-    revenue = (
-        _valid_lines_stream(spark, location)
-        .dropDuplicates(["id"])
-        .select("country", F.col("sale_price").alias("gmv"), F.lit(0).alias("users"))
-    )
-    buyers = (
-        _valid_lines_stream(spark, location)
-        .select("country", "user_id")
-        .dropDuplicates(["country", "user_id"])
-        .select("country", F.lit(0.0).alias("gmv"), F.lit(1).alias("users"))
+    lines = _valid_lines_stream(spark, location)
+    keyed = lines.select(
+        "country",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("line").alias("kind"),
+                    F.col("id").alias("line_id"),
+                    F.lit(None).cast("bigint").alias("buyer"),
+                    F.col("sale_price").alias("gmv"),
+                ),
+                F.struct(
+                    F.lit("buyer").alias("kind"),
+                    F.lit(None).cast("bigint").alias("line_id"),
+                    F.col("user_id").alias("buyer"),
+                    F.lit(0.0).alias("gmv"),
+                ),
+            )
+        ),
     )
-    totals = revenue.unionByName(buyers).groupBy("country").agg(
-        F.sum("users").cast("bigint").alias("users"), F.sum("gmv").cast("double").alias("gmv")
+    first_seen = keyed.dropDuplicates(["kind", "line_id", "country", "buyer"])
+    totals = first_seen.groupBy("country").agg(
+        F.count_if(F.col("kind") == "buyer").cast("bigint").alias("users"),
+        F.sum(F.when(F.col("kind") == "line", F.col("gmv"))).cast("double").alias("gmv"),
     )
     return _start(totals, output, checkpoint, lambda b: b, until_caught_up,
                   "country_distribution")
@@ -124,27 +141,30 @@ def start_purchase_funnel(
     spark: SparkSession, location: str, output: str | None = None,
     checkpoint: str | None = None, until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Start the stream keeping the purchase funnel per traffic source and browser."""
-    output, checkpoint = _paths(spark, location, "purchase_funnel", output, checkpoint)
-    keys = ["session_id", "traffic_source", "browser"]
-    count_cols = ["sessions"] + [f"sessions_{flag}" for flag, _ in FUNNEL_STEPS]
+    """Start the stream keeping the purchase funnel per traffic source and browser.
 
-    def branch(events: DataFrame, hit: str) -> DataFrame:
-        return events.dropDuplicates(keys).select(
-            "traffic_source",
-            "browser",
-            *[F.lit(1 if c == hit else 0).alias(c) for c in count_cols],
-        )
-
-    parts = [branch(read_stream(spark, location, "web_events").select(*keys), "sessions")]
+    Each event marks its visit (session, source, browser) as seen and, when its type is a
+    funnel step, as reaching that step. One de-duplication on (visit, mark) keeps each mark
+    once; the running aggregate counts marks per source and browser.
+    """
+    output, checkpoint = _paths(spark, location, "purchase_funnel", output, checkpoint)
+    events = read_stream(spark, location, "web_events")
+    step_mark = None
     for flag, event in FUNNEL_STEPS:
-        events = read_stream(spark, location, "web_events").where(F.col("event_type") == event)
-        parts.append(branch(events.select(*keys), f"sessions_{flag}"))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    counts = union.groupBy("traffic_source", "browser").agg(
-        *[F.sum(c).alias(c) for c in count_cols]
+        mark = F.when(F.col("event_type") == F.lit(event), F.lit(f"sessions_{flag}"))
+        step_mark = mark if step_mark is None else step_mark.when(
+            F.col("event_type") == F.lit(event), F.lit(f"sessions_{flag}")
+        )
+    marks = events.select(
+        "session_id",
+        "traffic_source",
+        "browser",
+        F.explode(F.array(F.lit("sessions"), step_mark)).alias("mark"),
+    ).where(F.col("mark").isNotNull())
+    first_seen = marks.dropDuplicates(["session_id", "traffic_source", "browser", "mark"])
+    count_cols = ["sessions"] + [f"sessions_{flag}" for flag, _ in FUNNEL_STEPS]
+    counts = first_seen.groupBy("traffic_source", "browser").agg(
+        *[F.count_if(F.col("mark") == c).alias(c) for c in count_cols]
     )
     return _start(
         counts, output, checkpoint,
