@@ -1,11 +1,12 @@
 """Approximate counterparts of the exact reports, for histories too large to count exactly.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at a 1% relative standard
-deviation, which keeps large counts within a few percent with overwhelming probability while
-shuffling fixed-size sketches instead of keys. Spark's sketch has no exact sparse mode, so a
-register collision can cost a small group one member (6% of 16); groups whose estimate is
-below :data:`EXACT_BELOW` are therefore recounted exactly in one second pass restricted to
-those groups, whose shuffle is bounded by their few distinct keys. Quantiles use the
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) with 2^14 buckets,
+a relative standard error of about 0.8%, so large counts stay well within 5% while only
+compact, mergeable sketches are shuffled instead of keys. (Spark's older HLL++ aggregate
+carries its 16k registers through every row update and is far slower at the same accuracy.)
+A sketch can still miss a key of a tiny group through a hash collision (1 of 16 is 6%), so
+groups whose estimate is below :data:`EXACT_BELOW` are recounted exactly in one second pass
+restricted to those groups, whose shuffle is bounded by their few distinct keys. Quantiles use the
 Greenwald-Khanna sketch behind ``percentile_approx``, which always returns an observed value.
 """
 
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import utc_month
 
-#: Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+#: log2 of the number of HLL buckets of the distinct-count sketches (about 0.8% error).
+SKETCH_LG_K = 14
 #: Groups whose estimate is below this are counted exactly (5% is then 5 sketch deviations).
 EXACT_BELOW = 10_000
 #: Accuracy parameter of the quantile sketch: rank error at most 1/ACCURACY of the rows.
@@ -39,7 +40,7 @@ def approx_distinct_by(
     keys: list[str],
     counted: dict[str, str],
     extra: dict | None = None,
-    rsd: float = DISTINCT_RSD,
+    lg_k: int = SKETCH_LG_K,
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """Per group of ``keys``: for each ``{output: column}`` in ``counted`` the number of
@@ -47,7 +48,10 @@ def approx_distinct_by(
     ``extra`` aggregate expressions. Null keys form their own groups."""
     extra = extra or {}
     estimates = df.groupBy(*keys).agg(
-        *[F.approx_count_distinct(col, rsd).alias(out) for out, col in counted.items()],
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias(out)
+            for out, col in counted.items()
+        ],
         *[expr.alias(out) for out, expr in extra.items()],
     )
     small = estimates.where(
@@ -68,28 +72,28 @@ def approx_distinct_by(
     )
 
 
-def approx_monthly_active_users(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_users(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct buyers per month with at least one valid line."""
     monthly = lines.select(utc_month("order_created_at").alias("month"), "user_id")
-    return approx_distinct_by(monthly, ["month"], {"active_users": "user_id"}, rsd=rsd)
+    return approx_distinct_by(monthly, ["month"], {"active_users": "user_id"}, lg_k=lg_k)
 
 
-def approx_country_distribution(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_country_distribution(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct buyers and exact GMV per raw country (null included)."""
     return approx_distinct_by(
         lines, ["country"], {"users": "user_id"},
-        {"gmv": F.sum("sale_price").cast("double")}, rsd=rsd,
+        {"gmv": F.sum("sale_price").cast("double")}, lg_k=lg_k,
     )
 
 
-def approx_distinct_sessions_by_channel(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_sessions_by_channel(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per traffic source and browser: estimated distinct sessions and signed-in visitors, and
     the exact number of distinct events (collector retries counted once)."""
     distinct_events = events.dropDuplicates(["id"])
     return approx_distinct_by(
         distinct_events, ["traffic_source", "browser"],
         {"sessions": "session_id", "users": "user_id"},
-        {"events": F.count(F.lit(1)).cast("bigint")}, rsd=rsd,
+        {"events": F.count(F.lit(1)).cast("bigint")}, lg_k=lg_k,
     )
 
 

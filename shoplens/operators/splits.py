@@ -76,14 +76,20 @@ def class_balance(split: DataFrame, label: str = "churned_next_90d") -> DataFram
     )
 
 
-def balanced_class_weights(split: DataFrame, label: str = "churned_next_90d") -> DataFrame:
-    """Weight ``n / (k * n_class)`` per training row, k being the classes present."""
+def class_weight_table(split: DataFrame, label: str = "churned_next_90d") -> DataFrame:
+    """One row per class of the training rows: weight ``n / (k * n_class)``, k classes."""
     train = split.where(F.col("split") == "train")
     per_class = train.groupBy(label).agg(F.count(F.lit(1)).alias("_n_class"))
     totals = per_class.agg(F.sum("_n_class").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    weights = per_class.crossJoin(F.broadcast(totals)).select(
+    return per_class.crossJoin(F.broadcast(totals)).select(
         label, (F.col("_n") / (F.col("_k") * F.col("_n_class"))).cast("double").alias("weight")
     )
+
+
+def balanced_class_weights(split: DataFrame, label: str = "churned_next_90d") -> DataFrame:
+    """Weight ``n / (k * n_class)`` per training row, k being the classes present."""
+    train = split.where(F.col("split") == "train")
+    weights = class_weight_table(split, label)
     return train.join(F.broadcast(weights), label).select("user_id", label, "weight")
 
 

@@ -341,10 +341,8 @@ def customer_profile(
 
 
 def _stand_in_test(spark: SparkSession, location: str) -> DataFrame:
-    rows = complete_rows(spark, location)
-    split = splits.stratified_split(rows)
-    test = rows.join(split.where(F.col("split") == "test").select("user_id"), "user_id")
-    return metrics.stand_in_churn_scores(test)
+    split = splits.seeded_split(complete_rows(spark, location), "churned_next_90d")
+    return metrics.stand_in_churn_scores(split.where(F.col("split") == "test"))
 
 
 def classification_report(spark: SparkSession, location: str) -> DataFrame:
@@ -369,9 +367,8 @@ def average_precision(spark: SparkSession, location: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, location: str) -> DataFrame:
     """MAE and R² of the stand-in spend prediction (mean order value) on the holdout test set."""
-    rows = complete_rows(spark, location)
-    split = splits.holdout_split(rows)
-    test = rows.join(split.where(F.col("split") == "test").select("user_id"), "user_id")
+    split = splits.seeded_split(complete_rows(spark, location))
+    test = split.where(F.col("split") == "test")
     scored = test.select(
         F.col("clv_next_90d").alias("y"), F.col("avg_order_value").alias("prediction")
     )

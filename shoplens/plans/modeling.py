@@ -27,10 +27,8 @@ def _models_dir(spark: SparkSession, models: str | None, location: str) -> str:
 
 def encode_features(spark: SparkSession, location: str) -> DataFrame:
     """Model-input vectors of every complete user, encoders fitted on training rows only."""
-    rows = complete_rows(spark, location)
-    split = splits.stratified_split(rows)
-    train = rows.join(split.where(F.col("split") == "train").select("user_id"), "user_id")
-    return modeling.encode_features(train, rows)
+    rows = splits.seeded_split(complete_rows(spark, location), "churned_next_90d")
+    return modeling.encode_features(rows.where(F.col("split") == "train"), rows)
 
 
 def _report(spark: SparkSession, reports: str, name: str, df: DataFrame) -> DataFrame:
@@ -53,11 +51,11 @@ def train_churn_classifier(
     """
     models = _models_dir(spark, models, location)
     reports = reports or output_path(spark, "reports", CHURN_MODEL)
-    rows = complete_rows(spark, location).persist()
-    split = splits.stratified_split(rows).persist()
-    weights = splits.balanced_class_weights(split)
-    train = rows.join(weights.select("user_id", "weight"), "user_id")
-    test = rows.join(split.where(F.col("split") == "test").select("user_id"), "user_id")
+    label = "churned_next_90d"
+    split = splits.seeded_split(complete_rows(spark, location), label)
+    weights = splits.class_weight_table(split, label)
+    train = split.where(F.col("split") == "train").join(F.broadcast(weights), label)
+    test = split.where(F.col("split") == "test")
     model = modeling.train_churn_model(train)
     save_model(model, f"{models}/{CHURN_MODEL}")
     predictions = modeling.churn_scores(model, test).select(
@@ -71,13 +69,11 @@ def train_churn_classifier(
         F.col("churn_probability").alias("score"),
         F.col("predicted_churn").alias("prediction"),
     )
-    _report(spark, reports, "class_balance", splits.class_balance(split))
+    _report(spark, reports, "class_balance", splits.class_balance(split.select("user_id", label, "split")))
     _report(spark, reports, "classification_report", metrics.classification_report(scored))
     _report(spark, reports, "roc_auc", metrics.roc_auc(scored))
     _report(spark, reports, "balanced_accuracy", metrics.balanced_accuracy(scored))
     _report(spark, reports, "average_precision", metrics.average_precision(scored))
-    split.unpersist()
-    rows.unpersist()
     return predictions
 
 
@@ -88,10 +84,9 @@ def train_spend_regressor(
     on the test rows, save encoder and model together, and return the test predictions."""
     models = _models_dir(spark, models, location)
     reports = reports or output_path(spark, "reports", SPEND_MODEL)
-    rows = complete_rows(spark, location).persist()
-    split = splits.holdout_split(rows).persist()
-    train = rows.join(split.where(F.col("split") == "train").select("user_id"), "user_id")
-    test = rows.join(split.where(F.col("split") == "test").select("user_id"), "user_id")
+    split = splits.seeded_split(complete_rows(spark, location))
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
     model = modeling.train_spend_model(train)
     save_model(model, f"{models}/{SPEND_MODEL}")
     predictions = modeling.spend_predictions(model, test).select(
@@ -104,8 +99,6 @@ def train_spend_regressor(
         predictions.select(F.col("clv_next_90d").alias("y"), F.col("predicted_spend").alias("prediction"))
     )
     _report(spark, reports, "regression_metrics", quality)
-    split.unpersist()
-    rows.unpersist()
     return predictions
 
 
