@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from shoplens.functions.literals import literal_frame
 
 #: Rule columns in output order.
 RULE_COLUMNS = (
@@ -145,7 +146,8 @@ def frequent_itemsets(
     """
     spark = matrix.sparkSession
     n = matrix.count() if n_baskets is None else n_baskets
-    empty = spark.createDataFrame(
+    empty = literal_frame(
+        spark,
         [], "items array<string>, size bigint, support_count bigint, support double"
     )
     if n == 0:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import with_running_totals
+from shoplens.functions.literals import literal_frame
 
 #: Days added to recency in the stand-in churn score ``recency / (recency + 90)``.
 STAND_IN_HORIZON_DAYS = 90
@@ -146,7 +147,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
     counts = _score_counts(scored, label, score)
     rows = _small_histogram(counts)
     if rows is not None:
-        return spark.createDataFrame([(_auc_from(rows),)], "roc_auc double")
+        return literal_frame(spark, [(_auc_from(rows),)], "roc_auc double")
     running = with_running_totals(counts, [F.col("s")], {"neg_upto": F.col("neg")})
     below = F.col("neg_upto") - F.col("neg")
     return running.agg(
@@ -169,7 +170,7 @@ def average_precision(scored: DataFrame, label: str = "label", score: str = "sco
     counts = _score_counts(scored, label, score)
     rows = _small_histogram(counts)
     if rows is not None:
-        return spark.createDataFrame([(_ap_from(rows),)], "average_precision double")
+        return literal_frame(spark, [(_ap_from(rows),)], "average_precision double")
     running = with_running_totals(
         counts, [F.col("s").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import utc_month
 from shoplens.functions.ranking import exact_quantiles
 from shoplens.operators.rfm import SEGMENT_DISPLAY_ORDER
+from shoplens.functions.literals import literal_frame
 
 #: Countries stored under two spellings, mapped to one canonical name (exact match only).
 COUNTRY_ALIASES = {"Brasil": "Brazil", "Deutschland": "Germany"}
@@ -62,7 +63,8 @@ def overview_kpis(rfm: DataFrame) -> DataFrame:
 
 
 def _segment_table(rfm: DataFrame) -> DataFrame:
-    return rfm.sparkSession.createDataFrame(
+    return literal_frame(
+        rfm.sparkSession,
         [(label, rank) for label, rank in SEGMENT_DISPLAY_ORDER],
         "user_segment string, display_rank bigint",
     )
@@ -225,7 +227,8 @@ def churn_group_profile(features: DataFrame) -> DataFrame:
 
     A group without users keeps its row with 0 users and null means.
     """
-    groups = features.sparkSession.createDataFrame(
+    groups = literal_frame(
+        features.sparkSession,
         [(order, label, value) for label, value, order in CHURN_GROUPS],
         "group_order bigint, churn_group string, churned_next_90d bigint",
     )

@@ -12,6 +12,7 @@ from shoplens.plans.features import FEATURE_SQL_CTES
 from shoplens.plans.features import complete_rows
 from shoplens.session import output_path
 from shoplens.sources.marts import write_mart
+from shoplens.functions.literals import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +75,8 @@ def clv_summary(spark: SparkSession, location: str) -> DataFrame:
 def fit_bgnbd(spark: SparkSession, location: str, penalizer: float = 0.01) -> DataFrame:
     """Penalised maximum-likelihood BG/NBD parameters over all users (one row)."""
     fitted = clv.fit_bgnbd(clv_inputs(spark, location), penalizer)
-    return spark.createDataFrame(
+    return literal_frame(
+        spark,
         [tuple(fitted[k] for k in ("r", "alpha", "a", "b", "objective"))],
         "r double, alpha double, a double, b double, objective double",
     )
@@ -83,7 +85,8 @@ def fit_bgnbd(spark: SparkSession, location: str, penalizer: float = 0.01) -> Da
 def fit_gamma_gamma(spark: SparkSession, location: str, penalizer: float = 0.01) -> DataFrame:
     """Penalised maximum-likelihood Gamma-Gamma parameters over repeat buyers (one row)."""
     fitted = clv.fit_gamma_gamma(clv_inputs(spark, location), penalizer)
-    return spark.createDataFrame(
+    return literal_frame(
+        spark,
         [tuple(fitted[k] for k in ("p", "q", "gamma", "objective"))],
         "p double, q double, gamma double, objective double",
     )
@@ -98,7 +101,8 @@ def fit_probabilistic_clv(
     inputs = clv.clv_inputs(complete_rows(spark, location)).persist()
     bg = clv.fit_bgnbd(inputs, penalizer)
     gg = clv.fit_gamma_gamma(inputs, penalizer)
-    params = spark.createDataFrame(
+    params = literal_frame(
+        spark,
         [("bgnbd", k, v) for k, v in bg.items()] + [("gamma_gamma", k, v) for k, v in gg.items()],
         "model string, parameter string, value double",
     )

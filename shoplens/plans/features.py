@@ -11,6 +11,7 @@ from shoplens.plans.rfm import RFM_MART_SQL_CTES, rfm_mart
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
 from shoplens.sources.marts import read_mart, write_mart
+from shoplens.functions.literals import literal_frame
 
 #: DuckDB CTEs after the valid lines: time split, features, mart, complete rows, splits.
 _FEATURE_CTES = """
@@ -336,7 +337,7 @@ def customer_profile(
     if user_ids is None:
         chosen = splits.sample_customers(mart)
     else:
-        chosen = spark.createDataFrame([(int(u),) for u in user_ids], "user_id bigint")
+        chosen = literal_frame(spark, [(int(u),) for u in user_ids], "user_id bigint")
     return splits.customer_profile(mart, chosen)
 
 

@@ -13,6 +13,7 @@ from shoplens.plans.inputs import valid_lines
 from shoplens.session import output_path
 from shoplens.sources.marts import MART_NAMES, mart_target, read_mart, write_mart
 from shoplens.sources.tables import read_source
+from shoplens.functions.literals import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -72,4 +73,4 @@ def refresh_all_marts(
     finally:
         bounds.unpersist()
         lines.unpersist()
-    return spark.createDataFrame(counts, "mart string, row_count bigint")
+    return literal_frame(spark, counts, "mart string, row_count bigint")
