@@ -75,11 +75,15 @@ def cohort_retention(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def cohort_matrix(retention: DataFrame, offsets: Sequence[int] | None = None) -> DataFrame:
     """One row per cohort month, one column per month offset holding the retention rate.
 
-    Missing cells are null. Pass ``offsets`` to fix the columns (and skip a distinct pass).
+    Columns run from offset 0 to the largest offset (or ``offsets`` when given); cells without
+    active buyers are null.
     """
+    if offsets is None:
+        largest = retention.agg(F.max("months_since_signup")).first()[0]
+        offsets = range(0, (largest or 0) + 1)
     return (
         retention.groupBy("cohort_month")
-        .pivot("months_since_signup", list(offsets) if offsets is not None else None)
+        .pivot("months_since_signup", list(offsets))
         .agg(F.max("retention_rate"))
         .orderBy("cohort_month")
     )

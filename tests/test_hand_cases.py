@@ -174,3 +174,24 @@ def test_future_prices_do_not_leak_into_features(spark):
         assert [before[user][c] for c in history_cols] == [after[user][c] for c in history_cols]
         assert before[user]["churned_next_90d"] == after[user]["churned_next_90d"]
     assert any(before[u]["clv_next_90d"] != after[u]["clv_next_90d"] for u in before)
+
+
+def test_cohort_matrix_pivots_offsets(lines):
+    matrix = {r["cohort_month"].month: r for r in cohorts.cohort_matrix(cohorts.cohort_retention(lines)).collect()}
+    assert matrix[1]["0"] == 1.0 and matrix[1]["1"] == 0.5 and matrix[1]["5"] == 0.5
+    assert matrix[1]["3"] is None and matrix[2]["1"] is None
+
+
+def test_no_valid_lines_gives_empty_results(spark):
+    from pyspark.sql import functions as F
+
+    order_items, products, users = shop_tables(spark)
+    cancelled = order_items.withColumn("status", F.lit("Cancelled"))
+    lines = staging.valid_order_lines(cancelled, products, users)
+    assert rfm.rfm_user_features(lines).count() == 0
+    assert features.churn_clv_features(lines).count() == 0
+    assert cohorts.cohort_retention(lines).count() == 0
+    summary = reports.segment_summary(rfm.rfm_user_features(lines)).collect()
+    assert len(summary) == 5 and all(r["users"] is None for r in summary)
+    b = baskets.order_category_baskets(lines)
+    assert baskets.frequent_itemsets(baskets.basket_matrix(b)).count() == 0
