@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.operators import baskets
 from shoplens.plans.inputs import valid_lines_with_repeats
@@ -187,9 +188,7 @@ def mine_basket_rules(
     return saved
 
 
-def _rules_struct():
-    from pyspark.sql import types as T
-
+def _rules_struct() -> T.StructType:
     return T.StructType.fromDDL(RULES_SCHEMA)
 
 
