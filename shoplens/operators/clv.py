@@ -118,7 +118,7 @@ def expected_purchases_col(params: BgNbdParams, t: float) -> Column:
     t_x = F.col("t_x").cast("double")
     z = F.lit(t) / (F.lit(alpha) + big_t + F.lit(t))
     series = hyp2f1(F.lit(a + b - 1 - r), F.lit(a - 1), F.lit(a + b - 1) + x, z)
-    head = (F.lit(a + b - 1) + x) / F.lit(a - 1)
+    head = F.try_divide(F.lit(a + b - 1) + x, F.lit(a - 1))
     numer = F.lit(1.0) - F.pow(F.lit(1.0) - z, F.lit(a - 1)) * series
     denom = F.lit(1.0) + F.when(
         x > 0,
@@ -137,10 +137,13 @@ def expected_purchases(inputs: DataFrame, params: BgNbdParams, days=(30, 60, 90)
 
 
 def expected_order_value_col(params: GammaGammaParams) -> Column:
-    """Mean order value shrunk toward the population: ``p(γ + m x) / (p x + q − 1)``."""
+    """Mean order value shrunk toward the population: ``p(γ + m x) / (p x + q − 1)``.
+
+    Null where the denominator is zero (``q = 1`` and ``x = 0``: the mean does not exist).
+    """
     x = F.col("x").cast("double")
     p, q, g = F.lit(params.p), F.lit(params.q), F.lit(params.gamma)
-    return p * (g + F.col("m") * x) / (p * x + q - 1)
+    return F.try_divide(p * (g + F.col("m") * x), p * x + q - 1)
 
 
 def expected_order_value(inputs: DataFrame, params: GammaGammaParams) -> DataFrame:
