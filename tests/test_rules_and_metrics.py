@@ -160,3 +160,42 @@ def test_rank_metrics_same_on_both_paths(spark, monkeypatch):
     neg = [s for y, s, _ in rows if y == 0]
     pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     assert small_auc == pytest.approx(pairs / (len(pos) * len(neg)))
+
+
+def test_itemsets_and_rules_on_sample_baskets_match_subset_counting(spark):
+    import os
+    from itertools import combinations as combos
+
+    from shoplens.plans import baskets as basket_jobs
+    from tests.conftest import data_dir, duck_over
+
+    location = os.path.join(data_dir(), "sf0.01")
+    con = duck_over(location)
+    rows = con.execute(
+        """
+        SELECT list_sort(list(DISTINCT category)) FROM (SELECT DISTINCT * FROM order_items) l
+        JOIN products p ON l.product_id = p.id JOIN shop_users u ON l.user_id = u.id
+        WHERE l.status IS NOT NULL AND l.status <> 'Cancelled' AND p.category IS NOT NULL
+        GROUP BY l.order_id
+        """
+    ).fetchall()
+    sets = [tuple(r[0]) for r in rows]
+    n = len(sets)
+    counts = {}
+    for s in sets:
+        for k in range(1, len(s) + 1):
+            for sub in combos(s, k):
+                counts[sub] = counts.get(sub, 0) + 1
+    frequent = {k: v for k, v in counts.items() if v * 1000 >= 2 * n}
+    got = {tuple(r["items"]): r["support_count"]
+           for r in basket_jobs.frequent_itemsets(spark, location).collect()}
+    assert got == frequent
+    expected_rules = set()
+    for items, c_ac in frequent.items():
+        for k in range(1, len(items)):
+            for ante in combos(items, k):
+                cons = tuple(x for x in items if x not in ante)
+                if c_ac * n >= frequent[ante] * frequent[cons]:
+                    expected_rules.add((ante, cons))
+    rules = basket_jobs.association_rules(spark, location).collect()
+    assert {(tuple(r["antecedents"]), tuple(r["consequents"])) for r in rules} == expected_rules
