@@ -46,6 +46,17 @@ def basket_matrix(baskets: DataFrame) -> DataFrame:
     )
 
 
+def basket_matrix_wide(matrix: DataFrame, categories: list[str]) -> DataFrame:
+    """The one-hot form of :func:`basket_matrix`: one boolean column per given category.
+
+    ``categories`` is the column list (for example the categories of
+    :func:`category_order_counts`); it is passed in so the width is known up front.
+    """
+    return matrix.select(
+        "order_id", *[F.array_contains("categories", c).alias(c) for c in categories]
+    )
+
+
 def basket_counts(matrix: DataFrame) -> DataFrame:
     """Distinct category sets with the number of orders holding exactly that set."""
     return matrix.groupBy("categories").agg(F.count(F.lit(1)).alias("orders"))
@@ -165,16 +176,20 @@ def frequent_itemsets(
     )
 
 
-def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) -> DataFrame:
+def association_rules(
+    itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0, max_size: int | None = None
+) -> DataFrame:
     """Every split of each itemset (size >= 2) into antecedents -> consequents, kept when
     ``lift >= min_lift`` (decided exactly on counts), with the usual rule measures.
 
     ``itemsets`` is the output of :func:`frequent_itemsets` over ``n_baskets`` baskets. Every subset of a frequent set is
     frequent, so both sides are found among the itemsets by an equi-join on the sorted array.
-    Cost grows as ``2^size`` per itemset.
+    Cost grows as ``2^size`` per itemset; ``max_size`` skips larger itemsets.
     """
     n_col = F.lit(n_baskets).cast("bigint")
     multi = itemsets.where(F.col("size") >= 2)
+    if max_size is not None:
+        multi = multi.where(F.col("size") <= max_size)
     masks = multi.select(
         "items",
         F.col("support_count").alias("count_ac"),

@@ -29,12 +29,17 @@ FUNNEL_COLUMNS = (
 )
 
 
-def session_flags(events: DataFrame) -> DataFrame:
-    """One row per ``(session_id, traffic_source, browser)`` with a flag per funnel step."""
+def session_flags(
+    events: DataFrame, steps: tuple[tuple[str, str], ...] = FUNNEL_STEPS
+) -> DataFrame:
+    """One row per ``(session_id, traffic_source, browser)`` with a flag per funnel step.
+
+    ``steps`` pairs each flag column with the event type that sets it.
+    """
     return events.groupBy("session_id", "traffic_source", "browser").agg(
         *[
             F.coalesce(F.bool_or(F.col("event_type") == F.lit(event)), F.lit(False)).alias(flag)
-            for flag, event in FUNNEL_STEPS
+            for flag, event in steps
         ]
     )
 

@@ -199,3 +199,12 @@ def test_itemsets_and_rules_on_sample_baskets_match_subset_counting(spark):
                     expected_rules.add((ante, cons))
     rules = basket_jobs.association_rules(spark, location).collect()
     assert {(tuple(r["antecedents"]), tuple(r["consequents"])) for r in rules} == expected_rules
+
+
+def test_wide_basket_matrix_and_rule_size_limit(spark):
+    matrix = _matrix(spark, [{"a", "b", "c"}, {"a", "b", "c"}, {"a"}, {"d"}])
+    wide = {r["order_id"]: (r["a"], r["d"]) for r in baskets.basket_matrix_wide(matrix, ["a", "d"]).collect()}
+    assert wide == {0: (True, False), 1: (True, False), 2: (True, False), 3: (False, True)}
+    itemsets = baskets.frequent_itemsets(matrix, 0.5)
+    pairs_only = baskets.association_rules(itemsets, 4, 0.0, max_size=2).collect()
+    assert len(pairs_only) == 6
