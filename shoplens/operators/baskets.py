@@ -37,13 +37,16 @@ def order_category_baskets(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "category").distinct()
 
 
+def order_category_sets(baskets: DataFrame) -> DataFrame:
+    """One row per order: its distinct non-null categories, sorted (empty when all are null)."""
+    return baskets.groupBy("order_id").agg(
+        F.array_sort(F.collect_set("category")).alias("categories")
+    )
+
+
 def basket_matrix(baskets: DataFrame) -> DataFrame:
     """One row per order with a non-null category: its categories, distinct and sorted."""
-    return (
-        baskets.where(F.col("category").isNotNull())
-        .groupBy("order_id")
-        .agg(F.array_sort(F.collect_set("category")).alias("categories"))
-    )
+    return order_category_sets(baskets).where(F.size("categories") > 0)
 
 
 def basket_matrix_wide(matrix: DataFrame, categories: list[str]) -> DataFrame:
@@ -57,9 +60,9 @@ def basket_matrix_wide(matrix: DataFrame, categories: list[str]) -> DataFrame:
     )
 
 
-def basket_counts(matrix: DataFrame) -> DataFrame:
+def basket_counts(sets: DataFrame) -> DataFrame:
     """Distinct category sets with the number of orders holding exactly that set."""
-    return matrix.groupBy("categories").agg(F.count(F.lit(1)).alias("orders"))
+    return sets.groupBy("categories").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def _pairs_of(sorted_items: Column) -> Column:
@@ -78,37 +81,59 @@ def _pairs_of(sorted_items: Column) -> Column:
     )
 
 
+def _pairs_from_sets(per_set: DataFrame) -> DataFrame:
+    pairs = per_set.select(F.explode(_pairs_of(F.col("categories"))).alias("p"), "orders")
+    return pairs.groupBy(
+        F.col("p.category_a").alias("category_a"), F.col("p.category_b").alias("category_b")
+    ).agg(F.sum("orders").cast("bigint").alias("co_purchase_orders"))
+
+
+def _per_category(per_set: DataFrame) -> DataFrame:
+    return (
+        per_set.select(F.explode("categories").alias("category"), "orders")
+        .groupBy("category")
+        .agg(F.sum("orders").cast("bigint").alias("n_orders"))
+    )
+
+
+def _order_total(per_set: DataFrame) -> DataFrame:
+    return per_set.agg(F.sum("orders").cast("bigint").alias("total_orders"))
+
+
+def _counts_from_sets(per_set: DataFrame) -> DataFrame:
+    return _per_category(per_set).crossJoin(F.broadcast(_order_total(per_set)))
+
+
 def category_pairs(baskets: DataFrame) -> DataFrame:
     """Orders holding both categories of each unordered pair (``category_a < category_b``).
 
     Categories are exact text; pairs never bought together are absent.
     """
-    sets = basket_counts(basket_matrix(baskets)).where(F.size("categories") >= 2)
-    pairs = sets.select(F.explode(_pairs_of(F.col("categories"))).alias("p"), "orders")
-    return pairs.groupBy(
-        F.col("p.category_a").alias("category_a"), F.col("p.category_b").alias("category_b")
-    ).agg(F.sum("orders").cast("bigint").alias("co_purchase_orders"))
+    return _pairs_from_sets(basket_counts(order_category_sets(baskets)))
 
 
 def category_order_counts(baskets: DataFrame) -> DataFrame:
-    """Orders per non-null category and the total number of orders (all orders of the mart)."""
-    per_category = (
-        baskets.where(F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-    )
-    total = baskets.agg(F.count_distinct("order_id").alias("total_orders"))
-    return per_category.crossJoin(F.broadcast(total)).select(
-        "category", F.col("n_orders").cast("bigint"), F.col("total_orders").cast("bigint")
-    )
+    """Orders per non-null category and the total number of orders (all orders of the mart,
+    those whose only category is null included)."""
+    return _counts_from_sets(basket_counts(order_category_sets(baskets)))
 
 
-def category_lift(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Pair lift ``co_purchase_orders * N / (n_a * n_b)`` for every co-bought pair."""
-    a = counts.select(F.col("category").alias("category_a"), F.col("n_orders").alias("n_a"),
-                      "total_orders")
-    b = counts.select(F.col("category").alias("category_b"), F.col("n_orders").alias("n_b"))
-    joined = pairs.join(a, "category_a").join(b, "category_b")
+def category_lift(baskets: DataFrame) -> DataFrame:
+    """Pair lift ``co_purchase_orders * N / (n_a * n_b)`` for every co-bought pair.
+
+    Pairs, per-category counts and the order total all come from one table of distinct
+    category sets, so the order lines are read and shuffled once.
+    """
+    per_set = basket_counts(order_category_sets(baskets))
+    per_category = _per_category(per_set)
+    a = per_category.select(F.col("category").alias("category_a"), F.col("n_orders").alias("n_a"))
+    b = per_category.select(F.col("category").alias("category_b"), F.col("n_orders").alias("n_b"))
+    joined = (
+        _pairs_from_sets(per_set)
+        .join(a, "category_a")
+        .join(b, "category_b")
+        .crossJoin(F.broadcast(_order_total(per_set)))
+    )
     lift = (
         F.col("co_purchase_orders").cast("double") * F.col("total_orders").cast("double")
     ) / (F.col("n_a").cast("double") * F.col("n_b").cast("double"))

@@ -106,8 +106,7 @@ def category_order_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def category_lift(spark: SparkSession, location: str) -> DataFrame:
     """Lift of every co-bought category pair, with no support threshold."""
-    b = _baskets(spark, location)
-    return baskets.category_lift(baskets.category_pairs(b), baskets.category_order_counts(b))
+    return baskets.category_lift(_baskets(spark, location))
 
 
 def export_category_affinity_matrix(

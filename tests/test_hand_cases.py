@@ -95,7 +95,7 @@ def test_baskets_and_lift(lines):
     counts = {r["category"]: r for r in baskets.category_order_counts(b).collect()}
     assert {c: r["n_orders"] for c, r in counts.items()} == {"A": 4, "B": 4, "C": 3}
     assert {r["total_orders"] for r in counts.values()} == {9}
-    lift = baskets.category_lift(baskets.category_pairs(b), baskets.category_order_counts(b))
+    lift = baskets.category_lift(b)
     rows = lift.collect()
     assert [(r["category_a"], r["category_b"], r["co_purchase_orders"]) for r in rows] == [
         ("A", "B", 2)
