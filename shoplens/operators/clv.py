@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import special
+from shoplens.functions.literals import literal_frame
 from shoplens.functions.ranking import exact_quantiles
 
 log = logging.getLogger(__name__)
@@ -261,45 +262,53 @@ def _x_histogram(df: DataFrame, weight: str | None = None) -> tuple[np.ndarray,
     return xs, ns
 
 
-def _bgnbd_sums(grouped: DataFrame, scale: float, params) -> dict:
-    """Likelihood part, gradient and Hessian sums over users at ``(r, α_s, a, b)``, from one
-    aggregation. Per-row terms are staged in successive projections so each appears once."""
-    r, al, a, b = params
+_THETA_SCHEMA = "p_r double, p_al double, p_a double, p_b double, p_la double, p_scale double"
+
+
+def _bgnbd_sum_plan(grouped: DataFrame):
+    """A function from a one-row parameter frame to the one-row aggregate of the likelihood
+    part, gradient and Hessian sums over users.
+
+    All column expressions are built once; each Newton step only swaps the parameter frame,
+    so the plan (and its generated code) is the same at every step. Per-row terms are staged
+    in successive projections so each appears once.
+    """
     x, w = F.col("x"), F.col("w")
-    staged = grouped.select(
+    first = [
         x.cast("double").alias("x"),
         w.cast("double").alias("w"),
-        (F.lit(al) + F.col("t_obs").cast("double") * F.lit(scale)).alias("at"),
-        (F.lit(al) + F.col("t_x").cast("double") * F.lit(scale)).alias("ax"),
-    ).select(
-        "*",
-        (F.lit(r) + x).alias("rx"),
-        (F.lit(b - 1) + x).alias("bx"),
-        F.log("at").alias("lt"),
-        F.log("ax").alias("ls"),
-    ).select(
-        "*",
+        F.col("p_r"), F.col("p_a"), F.col("p_la"),
+        (F.col("p_al") + F.col("t_obs").cast("double") * F.col("p_scale")).alias("at"),
+        (F.col("p_al") + F.col("t_x").cast("double") * F.col("p_scale")).alias("ax"),
+        (F.col("p_b") - 1 + x.cast("double")).alias("bx"),
+    ]
+    x = F.col("x")
+    second = [F.col("*"), (F.col("p_r") + x).alias("rx"), F.log("at").alias("lt"),
+              F.log("ax").alias("ls")]
+    third = [
+        F.col("*"),
         (-F.col("rx") * F.col("lt")).alias("ta"),
-        F.when(x > 0, F.lit(math.log(a)) - F.log("bx") - F.col("rx") * F.col("ls"))
+        F.when(x > 0, F.col("p_la") - F.log("bx") - F.col("rx") * F.col("ls"))
         .otherwise(F.lit(-math.inf))
         .alias("tb"),
-    ).select(
-        "*", F.greatest("ta", "tb").alias("top")
-    ).select(
-        "*",
+    ]
+    fourth = [F.col("*"), F.greatest("ta", "tb").alias("top")]
+    fifth = [
+        F.col("*"),
         (F.col("top") + F.log(F.exp(F.col("ta") - F.col("top"))
                               + F.exp(F.col("tb") - F.col("top")))).alias("lse"),
-    ).select(
-        "*",
+    ]
+    sixth = [
+        F.col("*"),
         F.exp(F.col("ta") - F.col("lse")).alias("wa"),
         F.exp(F.col("tb") - F.col("lse")).alias("wb"),
-    )
+    ]
     at, ax, rx, bx = F.col("at"), F.col("ax"), F.col("rx"), F.col("bx")
-    wa, wb, lse = F.col("wa"), F.col("wb"), F.col("lse")
+    wa, wb, lse, pa = F.col("wa"), F.col("wb"), F.col("lse"), F.col("p_a")
     ga = [-F.col("lt"), -rx / at, F.lit(0.0), F.lit(0.0)]
-    gb = [-F.col("ls"), -rx / ax, F.lit(1.0 / a), F.when(x > 0, -1 / bx).otherwise(F.lit(0.0))]
+    gb = [-F.col("ls"), -rx / ax, 1 / pa, F.when(x > 0, -1 / bx).otherwise(F.lit(0.0))]
     ha = {(0, 1): -1 / at, (1, 1): rx / (at * at)}
-    hb = {(0, 1): -1 / ax, (1, 1): rx / (ax * ax), (2, 2): F.lit(-1.0 / a**2),
+    hb = {(0, 1): -1 / ax, (1, 1): rx / (ax * ax), (2, 2): -1 / (pa * pa),
           (3, 3): F.when(x > 0, 1 / (bx * bx)).otherwise(F.lit(0.0))}
     aggs = [F.sum(w * lse).alias("s")]
     for i in range(4):
@@ -309,7 +318,21 @@ def _bgnbd_sums(grouped: DataFrame, scale: float, params) -> dict:
             dij = (ga[i] - gb[i]) * (ga[j] - gb[j])
             hij = wa * ha.get((i, j), F.lit(0.0)) + wb * hb.get((i, j), F.lit(0.0))
             aggs.append(F.sum(w * (hij + wa * wb * dij)).alias(f"h{i}{j}"))
-    row = staged.agg(*aggs).first()
+
+    def build(theta: DataFrame) -> DataFrame:
+        staged = grouped.crossJoin(F.broadcast(theta))
+        for cols in (first, second, third, fourth, fifth, sixth):
+            staged = staged.select(*cols)
+        return staged.agg(*aggs)
+
+    return build
+
+
+def _bgnbd_sums(plan, spark, scale: float, params) -> dict:
+    """Evaluate a :func:`_bgnbd_sum_plan` at ``(r, α_s, a, b)``: ``{"s", "g", "h"}``."""
+    r, al, a, b = params
+    theta = literal_frame(spark, [(r, al, a, b, math.log(a), scale)], _THETA_SCHEMA)
+    row = plan(theta).first()
     hess = np.zeros((4, 4))
     for i in range(4):
         for j in range(i, 4):
@@ -337,34 +360,33 @@ def fit_bgnbd(inputs: DataFrame, penalizer: float = 0.01) -> dict:
         xs, counts = _x_histogram(grouped, "w")
         lg, dg, tg = special.lgamma, special.digamma, special.trigamma
 
+        plan = _bgnbd_sum_plan(grouped)
+        spark = grouped.sparkSession
+
         def evaluate(theta):
-            params_list = [np.exp(theta)]
-            sums = [_bgnbd_sums(grouped, scale, params_list[0])]
-            results = []
-            for (r, al, a, b), part in zip(params_list, sums):
-                grad, hess = part["g"].copy(), part["h"].copy()
-                # Terms depending on x only, from the histogram of x.
-                g_x = np.sum(counts * (lg(r + xs) - lg(r) + lg(a + b) + lg(b + xs) - lg(b)
-                                       - lg(a + b + xs)))
-                ll = part["s"] + g_x + n * r * math.log(al)
-                grad += np.array([
-                    np.sum(counts * (dg(r + xs) - dg(r))) + n * math.log(al),
-                    n * r / al,
-                    np.sum(counts * (dg(a + b) - dg(a + b + xs))),
-                    np.sum(counts * (dg(a + b) + dg(b + xs) - dg(b) - dg(a + b + xs))),
-                ])
-                t_ab = np.sum(counts * (tg(a + b) - tg(a + b + xs)))
-                hess[0, 0] += np.sum(counts * (tg(r + xs) - tg(r)))
-                hess[0, 1] += n / al
-                hess[1, 0] += n / al
-                hess[1, 1] += -n * r / al**2
-                hess[2, 2] += t_ab
-                hess[2, 3] += t_ab
-                hess[3, 2] += t_ab
-                hess[3, 3] += np.sum(counts * (tg(a + b) + tg(b + xs) - tg(b) - tg(a + b + xs)))
-                params = np.array([r, al, a, b])
-                results.append(_log_space(-ll / n, -grad / n, -hess / n, params, penalizer))
-            return results[0]
+            r, al, a, b = np.exp(theta)
+            part = _bgnbd_sums(plan, spark, scale, (r, al, a, b))
+            grad, hess = part["g"].copy(), part["h"].copy()
+            # Terms depending on x only, from the histogram of x.
+            g_x = np.sum(counts * (lg(r + xs) - lg(r) + lg(a + b) + lg(b + xs) - lg(b)
+                                   - lg(a + b + xs)))
+            ll = part["s"] + g_x + n * r * math.log(al)
+            grad += np.array([
+                np.sum(counts * (dg(r + xs) - dg(r))) + n * math.log(al),
+                n * r / al,
+                np.sum(counts * (dg(a + b) - dg(a + b + xs))),
+                np.sum(counts * (dg(a + b) + dg(b + xs) - dg(b) - dg(a + b + xs))),
+            ])
+            t_ab = np.sum(counts * (tg(a + b) - tg(a + b + xs)))
+            hess[0, 0] += np.sum(counts * (tg(r + xs) - tg(r)))
+            hess[0, 1] += n / al
+            hess[1, 0] += n / al
+            hess[1, 1] += -n * r / al**2
+            hess[2, 2] += t_ab
+            hess[2, 3] += t_ab
+            hess[3, 2] += t_ab
+            hess[3, 3] += np.sum(counts * (tg(a + b) + tg(b + xs) - tg(b) - tg(a + b + xs)))
+            return _log_space(-ll / n, -grad / n, -hess / n, np.array([r, al, a, b]), penalizer)
 
         theta, objective = _newton_minimise(evaluate, np.zeros(4))
     finally:
@@ -398,46 +420,44 @@ def fit_gamma_gamma(inputs: DataFrame, penalizer: float = 0.01) -> dict:
         xs, counts = _x_histogram(repeat)
         lg, dg, tg = special.lgamma, special.digamma, special.trigamma
 
+        x, m = F.col("x"), F.col("m")
+        pg, pq, pp = F.col("p_g"), F.col("p_q"), F.col("p_p")
+        base_cols = [x, m, pp, pq, pg, (pg + m * x).alias("base")]
+        base = F.col("base")
+        lb = F.log(base)
+        pxq = pp * x + pq
+        aggs = [
+            F.sum(pxq * lb).alias("s"),
+            F.sum(x * lb).alias("dp"),
+            F.sum(lb).alias("dq"),
+            F.sum(pxq / base).alias("dg"),
+            F.sum(x / base).alias("hpg"),
+            F.sum(1 / base).alias("hqg"),
+            F.sum(-pxq / (base * base)).alias("hgg"),
+        ]
+        spark = repeat.sparkSession
+
         def evaluate(theta):
-            params_list = [np.exp(theta)]
-            x, m = F.col("x"), F.col("m")
-            aggs = []
-            for k, (p, q, g) in enumerate(params_list):
-                base = F.lit(g) + m * x
-                lb = F.log(base)
-                pxq = F.lit(p) * x + F.lit(q)
-                aggs += [
-                    F.sum(pxq * lb).alias(f"s_{k}"),
-                    F.sum(x * lb).alias(f"dp_{k}"),
-                    F.sum(lb).alias(f"dq_{k}"),
-                    F.sum(pxq / base).alias(f"dg_{k}"),
-                    F.sum(x / base).alias(f"hpg_{k}"),
-                    F.sum(1 / base).alias(f"hqg_{k}"),
-                    F.sum(-pxq / (base * base)).alias(f"hgg_{k}"),
-                ]
-            row = repeat.agg(*aggs).first()
-            results = []
-            for k, (p, q, g) in enumerate(params_list):
-                ll = (
-                    np.sum(counts * (lg(p * xs + q) - lg(p * xs) - lg(q) + p * xs * np.log(xs)))
-                    + n * q * math.log(g) + p * sxlm - slm - row[f"s_{k}"]
-                )
-                grad = np.array([
-                    np.sum(counts * xs * (dg(p * xs + q) - dg(p * xs) + np.log(xs)))
-                    + sxlm - row[f"dp_{k}"],
-                    np.sum(counts * (dg(p * xs + q) - dg(q))) + n * math.log(g) - row[f"dq_{k}"],
-                    n * q / g - row[f"dg_{k}"],
-                ])
-                hess = np.array([
-                    [np.sum(counts * xs**2 * (tg(p * xs + q) - tg(p * xs))),
-                     np.sum(counts * xs * tg(p * xs + q)), -row[f"hpg_{k}"]],
-                    [0.0, np.sum(counts * (tg(p * xs + q) - tg(q))), n / g - row[f"hqg_{k}"]],
-                    [0.0, 0.0, -n * q / g**2 - row[f"hgg_{k}"]],
-                ])
-                hess = np.triu(hess) + np.triu(hess, 1).T
-                params = np.array([p, q, g])
-                results.append(_log_space(-ll / n, -grad / n, -hess / n, params, penalizer))
-            return results[0]
+            p, q, g = np.exp(theta)
+            params = literal_frame(spark, [(p, q, g)], "p_p double, p_q double, p_g double")
+            row = repeat.crossJoin(F.broadcast(params)).select(*base_cols).agg(*aggs).first()
+            ll = (
+                np.sum(counts * (lg(p * xs + q) - lg(p * xs) - lg(q) + p * xs * np.log(xs)))
+                + n * q * math.log(g) + p * sxlm - slm - row["s"]
+            )
+            grad = np.array([
+                np.sum(counts * xs * (dg(p * xs + q) - dg(p * xs) + np.log(xs))) + sxlm - row["dp"],
+                np.sum(counts * (dg(p * xs + q) - dg(q))) + n * math.log(g) - row["dq"],
+                n * q / g - row["dg"],
+            ])
+            hess = np.array([
+                [np.sum(counts * xs**2 * (tg(p * xs + q) - tg(p * xs))),
+                 np.sum(counts * xs * tg(p * xs + q)), -row["hpg"]],
+                [0.0, np.sum(counts * (tg(p * xs + q) - tg(q))), n / g - row["hqg"]],
+                [0.0, 0.0, -n * q / g**2 - row["hgg"]],
+            ])
+            hess = np.triu(hess) + np.triu(hess, 1).T
+            return _log_space(-ll / n, -grad / n, -hess / n, np.array([p, q, g]), penalizer)
 
         theta, objective = _newton_minimise(evaluate, np.zeros(3))
     finally:
