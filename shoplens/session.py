@@ -6,14 +6,20 @@ import os
 
 from pyspark.sql import SparkSession
 
-#: Settings every job assumes: UTC session time, adaptive execution with partition coalescing
-#: and skew-join splitting (one buyer and one crawler session each hold about a tenth of the
-#: rows), and no web UI.
+#: Settings the jobs are written for: UTC session time; adaptive execution that coalesces
+#: small shuffle partitions, aims for ~128 MB partitions and splits skewed join partitions
+#: (one buyer and one crawler session each hold about a tenth of the rows); a disk-backed
+#: RocksDB state store, because the live marts keep de-duplication state with no watermark;
+#: no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
