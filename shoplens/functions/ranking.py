@@ -173,30 +173,62 @@ def ntile_of_position(position: Column, n_rows: Column, tiles: int) -> Column:
     )
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> dict[float, float]:
-    """Quantiles of ``value_col`` (nulls ignored) by linear interpolation between order
-    statistics at position ``p * (n - 1)``. Returns ``{p: value}``; ``None`` values when empty.
-
-    Only the at most ``2 * len(probs)`` order statistics needed reach the driver.
+def exact_quantiles_many(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float]
+) -> dict[str, dict[float, float | None]]:
+    """Quantiles of several columns with one sort: ``{column: {p: value}}``.
+
+    Each column's quantiles ignore its nulls and interpolate linearly between the order
+    statistics around position ``p * (n - 1)``. The columns are stacked as ``(index, value)``
+    rows and sorted together; only the at most ``2 * len(probs)`` order statistics needed
+    per column reach the driver.
     """
-    values = df.select(F.col(value_col).cast("double").alias("_sl_v")).where(
-        F.col("_sl_v").isNotNull()
+    names = list(columns)
+    stacked = (
+        df.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("_sl_i"), F.col(c).cast("double").alias("_sl_v"))
+                        for i, c in enumerate(names)
+                    ]
+                )
+            ).alias("_sl_s")
+        )
+        .select("_sl_s._sl_i", "_sl_s._sl_v")
+        .where(F.col("_sl_v").isNotNull())
     )
-    ranked, n = positions_and_count(values, [F.col("_sl_v")], "_sl_pos")
-    if n == 0:
-        return {p: None for p in probs}
-    wanted = {}
-    for p in probs:
-        exact = p * (n - 1)
-        lo = int(exact // 1)
-        hi = min(lo + 1, n - 1)
-        wanted[p] = (lo, hi, exact - lo)
-    positions = sorted({i for lo, hi, _ in wanted.values() for i in (lo, hi)})
+    ranked, _ = positions_and_count(stacked, [F.col("_sl_i"), F.col("_sl_v")], "_sl_pos")
+    sizes = {r["_sl_i"]: r["n"] for r in stacked.groupBy("_sl_i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    start, wanted = 0, {}
+    for i, name in enumerate(names):
+        n = sizes.get(i, 0)
+        for p in probs:
+            if n == 0:
+                wanted[(name, p)] = None
+                continue
+            exact = p * (n - 1)
+            lo = int(exact // 1)
+            hi = min(lo + 1, n - 1)
+            wanted[(name, p)] = (start + lo, start + hi, exact - lo)
+        start += n
+    positions = sorted({i for w in wanted.values() if w for i in w[:2]})
     picked = {
         row["_sl_pos"]: row["_sl_v"]
         for row in ranked.where(F.col("_sl_pos").isin(positions)).collect()
-    }
-    return {
-        p: picked[lo] + frac * (picked[hi] - picked[lo]) if frac else picked[lo]
-        for p, (lo, hi, frac) in wanted.items()
-    }
+    } if positions else {}
+    out: dict[str, dict[float, float | None]] = {name: {} for name in names}
+    for (name, p), w in wanted.items():
+        if w is None:
+            out[name][p] = None
+        else:
+            lo, hi, frac = w
+            out[name][p] = picked[lo] + frac * (picked[hi] - picked[lo]) if frac else picked[lo]
+    return out
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> dict[float, float]:
+    """Quantiles of ``value_col`` (nulls ignored) by linear interpolation between order
+    statistics at position ``p * (n - 1)``. Returns ``{p: value}``; ``None`` values when empty.
+    """
+    return exact_quantiles_many(df, [value_col], probs)[value_col]

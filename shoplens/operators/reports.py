@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import utc_month
-from shoplens.functions.ranking import exact_quantiles
+from shoplens.functions.ranking import exact_quantiles_many
 from shoplens.operators.rfm import SEGMENT_DISPLAY_ORDER
 from shoplens.functions.literals import literal_frame
 
@@ -102,8 +102,8 @@ def rfm_quadrants(rfm: DataFrame) -> DataFrame:
     Medians are exact (mean of the two middle values for an even count); a value equal to the
     median counts as low.
     """
-    med_f = exact_quantiles(rfm, "frequency", [0.5])[0.5]
-    med_m = exact_quantiles(rfm, "monetary", [0.5])[0.5]
+    medians = exact_quantiles_many(rfm, ["frequency", "monetary"], [0.5])
+    med_f, med_m = medians["frequency"][0.5], medians["monetary"][0.5]
 
     def level(col: str, median) -> Column:
         if median is None:

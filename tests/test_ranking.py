@@ -75,3 +75,17 @@ def test_exact_quantiles_interpolate(spark):
     got = exact_quantiles(df, "v", [0.25, 0.5, 0.75, 0.0, 1.0])
     for p, v in got.items():
         assert v == pytest.approx(float(np.quantile(values, p)))
+
+
+def test_exact_quantiles_of_several_columns(spark):
+    from shoplens.functions.ranking import exact_quantiles_many
+
+    rows = [(1.0, None), (5.0, 2.0), (3.0, 8.0), (None, 4.0), (9.0, 6.0), (2.0, 1.0)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(2)
+    got = exact_quantiles_many(df, ["a", "b"], [0.1, 0.5, 0.9])
+    for col, idx in (("a", 0), ("b", 1)):
+        values = [r[idx] for r in rows if r[idx] is not None]
+        for p in (0.1, 0.5, 0.9):
+            assert got[col][p] == pytest.approx(float(np.quantile(values, p)))
+    empty = df.where(F.col("a") > 100)
+    assert exact_quantiles_many(empty, ["a"], [0.5]) == {"a": {0.5: None}}
