@@ -2,8 +2,8 @@
 
 The encoder one-hot encodes country, gender and traffic source (categories in ascending
 code-point order, learned from training rows only; an unseen value encodes as all zeros) and
-appends the eight numeric inputs unscaled. Boosted-tree settings follow the reference
-configuration: 100 rounds at learning rate 0.1 with seed 42; depth 3 for the spend regressor.
+appends the eight numeric inputs unscaled. Boosted trees use 100 rounds at learning rate 0.1
+with seed 42, and depth 3 for the spend regressor.
 Encoder and model are saved together as one pipeline, so a reloaded pipeline scores exactly
 as the fitted one.
 """

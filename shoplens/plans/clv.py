@@ -16,10 +16,10 @@ from shoplens.functions.literals import literal_frame
 
 log = logging.getLogger(__name__)
 
-#: Reference BG/NBD parameters (time in days) for valuing users without a fit.
-REFERENCE_BGNBD = BgNbdParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
-#: Reference Gamma-Gamma parameters for valuing users without a fit.
-REFERENCE_GAMMA_GAMMA = GammaGammaParams(p=6.25, q=3.74, gamma=15.44)
+#: Fixed BG/NBD parameters (time in days) for valuing users without a fit.
+FIXED_BGNBD = BgNbdParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
+#: Fixed Gamma-Gamma parameters for valuing users without a fit.
+FIXED_GAMMA_GAMMA = GammaGammaParams(p=6.25, q=3.74, gamma=15.44)
 
 #: Reference SQL: lifetime-value inputs.
 CLV_INPUTS_SQL = f"""
@@ -29,7 +29,7 @@ SELECT user_id, GREATEST(frequency - 1, 0)::BIGINT AS x, tenure_days AS t_x,
 FROM complete WHERE avg_order_value > 0
 """
 
-#: Reference SQL: expected order value at the reference Gamma-Gamma parameters.
+#: Reference SQL: expected order value at the fixed Gamma-Gamma parameters.
 EXPECTED_ORDER_VALUE_SQL = f"""
 WITH {FEATURE_SQL_CTES},
 i AS (SELECT user_id, GREATEST(frequency - 1, 0) AS x, avg_order_value AS m
@@ -44,14 +44,14 @@ def clv_inputs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def expected_purchases(
-    spark: SparkSession, location: str, params: BgNbdParams = REFERENCE_BGNBD
+    spark: SparkSession, location: str, params: BgNbdParams = FIXED_BGNBD
 ) -> DataFrame:
     """Expected orders in the next 30, 60 and 90 days at given BG/NBD parameters."""
     return clv.expected_purchases(clv_inputs(spark, location), params)
 
 
 def expected_order_value(
-    spark: SparkSession, location: str, params: GammaGammaParams = REFERENCE_GAMMA_GAMMA
+    spark: SparkSession, location: str, params: GammaGammaParams = FIXED_GAMMA_GAMMA
 ) -> DataFrame:
     """Expected value of a future order per user at given Gamma-Gamma parameters."""
     return clv.expected_order_value(clv_inputs(spark, location), params)
@@ -60,8 +60,8 @@ def expected_order_value(
 def probabilistic_clv_fixed(
     spark: SparkSession,
     location: str,
-    bg: BgNbdParams = REFERENCE_BGNBD,
-    gg: GammaGammaParams = REFERENCE_GAMMA_GAMMA,
+    bg: BgNbdParams = FIXED_BGNBD,
+    gg: GammaGammaParams = FIXED_GAMMA_GAMMA,
 ) -> DataFrame:
     """Discounted three-month value per user at given parameters, clipped at zero."""
     return clv.probabilistic_clv(clv_inputs(spark, location), bg, gg)
