@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 #: small shuffle partitions, aims for ~128 MB partitions and splits skewed join partitions
 #: (one buyer and one crawler session each hold about a tenth of the rows); a disk-backed
 #: RocksDB state store, because the live marts keep de-duplication state with no watermark;
-#: no web UI.
+#: checkpoint files removed once the frames using them are gone; no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
