@@ -89,7 +89,10 @@ def approx_country_distribution(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> Da
 def approx_distinct_sessions_by_channel(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per traffic source and browser: estimated distinct sessions and signed-in visitors, and
     the exact number of distinct events (collector retries counted once)."""
-    distinct_events = events.dropDuplicates(["id"])
+    # Retries repeat whole rows, so distinct rows over the needed columns are distinct events.
+    distinct_events = events.select(
+        "traffic_source", "browser", "session_id", "user_id", "id"
+    ).distinct()
     return approx_distinct_by(
         distinct_events, ["traffic_source", "browser"],
         {"sessions": "session_id", "users": "user_id"},

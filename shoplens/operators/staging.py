@@ -46,8 +46,13 @@ ENRICHED_COLUMNS = (
 
 
 def distinct_lines(order_items: DataFrame) -> DataFrame:
-    """Order lines with exact repeats kept once (repeats share the line id)."""
-    return order_items.dropDuplicates(["id"])
+    """Order lines with exact repeats kept once (repeats share the line id).
+
+    The status (the one text column) is part of the key: copies share it anyway, and keeping
+    it out of the aggregation buffer lets Spark use a hash aggregate instead of a sort-based
+    one. Other columns still prune away when a job does not need them.
+    """
+    return order_items.dropDuplicates(["id", "status"])
 
 
 def is_valid_status(status: Column, excluded: tuple[str, ...] = (CANCELLED_STATUS,)) -> Column:
@@ -208,6 +213,7 @@ def latest_sale_bounds(
 def dedupe_web_events(web_events: DataFrame) -> DataFrame:
     """Clickstream with collector retries removed: one row per event id, all columns unchanged.
 
-    Late events are kept like any other; text is not normalised.
+    Retries are rows equal in every column, so this is a whole-row distinct (a hash aggregate
+    with no buffer). Late events are kept like any other; text is not normalised.
     """
-    return web_events.dropDuplicates(["id"])
+    return web_events.distinct()
