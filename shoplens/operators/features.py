@@ -86,18 +86,18 @@ def churn_clv_features(
     tagged = lines.crossJoin(F.broadcast(bounds.select("cutoff"))).withColumn(
         "is_history", utc_date("order_created_at") < F.col("cutoff")
     )
-    orders = tagged.groupBy("user_id", "order_id", "is_history").agg(
+    # Profile attributes are constant per buyer, so they ride along as grouping keys (text in
+    # an aggregation buffer would force a sort-based aggregate).
+    orders = tagged.groupBy("user_id", *PROFILE_COLUMNS, "order_id", "is_history").agg(
         F.min("order_created_at").alias("order_date"),
         F.sum("sale_price").alias("order_value"),
         F.bool_or(F.col("returned_at").isNotNull()).alias("has_return"),
         F.count_distinct("category").alias("n_categories"),
         F.count(F.lit(1)).alias("n_lines"),
-        *[F.min(c).alias(c) for c in PROFILE_COLUMNS],
     )
     hist = F.col("is_history")
     order_day = utc_date("order_date")
-    per_user = orders.groupBy("user_id").agg(
-        *[F.min(c).alias(c) for c in PROFILE_COLUMNS],
+    per_user = orders.groupBy("user_id", *PROFILE_COLUMNS).agg(
         F.count_if(hist).alias("frequency"),
         F.sum(F.when(hist, F.col("order_value"))).alias("monetary"),
         F.avg(F.when(hist, F.col("order_value"))).alias("avg_order_value"),
