@@ -170,3 +170,19 @@ def test_quarantine_writes_both_sides_and_reasons(spark, scratch):
     assert sum(reasons.values()) == bad.count()
     distinct = read_source(spark, location, "order_items").dropDuplicates(["id"]).count()
     assert passing.count() + bad.count() == distinct
+
+
+def test_aggregations_stay_hash_based(spark):
+    from shoplens.plans import features as feature_jobs
+    from shoplens.plans import staging as staging_jobs
+    from shoplens.operators import staging as staging_ops
+
+    location = _sample("sf0.001")
+    plans = [
+        feature_jobs.feature_mart(spark, location),
+        staging_jobs.enrich_order_lines(spark, location),
+        staging_ops.dedupe_web_events(read_source(spark, location, "web_events")),
+        approx.approx_distinct_sessions_by_channel(spark, location),
+    ]
+    for df in plans:
+        assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
