@@ -186,3 +186,18 @@ def test_aggregations_stay_hash_based(spark):
     ]
     for df in plans:
         assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cohort_csv_is_one_ordered_file(spark, scratch):
+    import glob
+
+    from shoplens.plans import cohorts as cohort_jobs
+
+    path = os.path.join(scratch, "cohort_csv")
+    rows = cohort_jobs.export_cohort_retention_csv(spark, _sample("sf0.001"), path=path).collect()
+    parts = glob.glob(os.path.join(path, "part-*.csv"))
+    assert len(parts) == 1
+    lines = open(parts[0]).read().splitlines()
+    assert lines[0] == "cohort_month,months_since_signup,active_users,cohort_users,retention_rate"
+    keys = [(line.split(",")[0], int(line.split(",")[1])) for line in lines[1:]]
+    assert keys == sorted(keys) and len(keys) == len(rows)
