@@ -201,3 +201,19 @@ def test_cohort_csv_is_one_ordered_file(spark, scratch):
     assert lines[0] == "cohort_month,months_since_signup,active_users,cohort_users,retention_rate"
     keys = [(line.split(",")[0], int(line.split(",")[1])) for line in lines[1:]]
     assert keys == sorted(keys) and len(keys) == len(rows)
+
+
+def test_country_map_csv_ordered_by_buyers(spark, scratch):
+    import glob
+
+    from shoplens.plans import distributions as distribution_jobs
+
+    path = os.path.join(scratch, "country_csv")
+    distribution_jobs.export_country_gmv_map(spark, _sample("sf0.01"), path=path).collect()
+    parts = glob.glob(os.path.join(path, "part-*.csv"))
+    assert len(parts) == 1
+    lines = open(parts[0]).read().splitlines()
+    assert lines[0] == "country,users,gmv"
+    users = [int(line.split(",")[-2]) for line in lines[1:]]
+    assert users == sorted(users, reverse=True)
+    assert not any(line.split(",")[0] in ("Brasil", "Deutschland") for line in lines[1:])
