@@ -217,3 +217,15 @@ def test_country_map_csv_ordered_by_buyers(spark, scratch):
     users = [int(line.split(",")[-2]) for line in lines[1:]]
     assert users == sorted(users, reverse=True)
     assert not any(line.split(",")[0] in ("Brasil", "Deutschland") for line in lines[1:])
+
+
+def test_customer_profile_for_chosen_ids(spark):
+    from shoplens.plans import features as feature_jobs
+
+    location = _sample("sf0.001")
+    mart = feature_jobs.feature_mart(spark, location)
+    present = [r["user_id"] for r in mart.orderBy("user_id").limit(2).collect()]
+    rows = feature_jobs.customer_profile(spark, location, user_ids=present + [-1]).collect()
+    assert {r["user_id"] for r in rows} == set(present)
+    assert len(rows) == 11 * len(present)
+    assert sorted({r["feature_order"] for r in rows}) == list(range(1, 12))
