@@ -42,7 +42,8 @@ def seeded_split(
     sizes = ranked.groupBy(F.col("_stratum").alias("_stratum_key")).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")
     )
-    joined = ranked.join(F.broadcast(sizes), F.col("_stratum").eqNullSafe(F.col("_stratum_key")))
+    # One row per stratum; Spark broadcasts it when its measured size allows.
+    joined = ranked.join(sizes, F.col("_stratum").eqNullSafe(F.col("_stratum_key")))
     split = F.when(
         F.col("_pos") - F.col("_start") < _test_count(F.col("_n"), test_fraction), F.lit("test")
     ).otherwise(F.lit("train"))
