@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, language, quality
+from shoplens.llm import bpe, contamination, language, quality, simhash, toxicity
 from shoplens.llm.frames import read_table
 
 
@@ -51,3 +51,30 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
     """Token count and checksums of every document's token ids and decoded text."""
     documents = read_table(spark, location, "documents").select("doc_id", "text")
     return bpe.encoding_digests(bpe.encode(documents, word_vocabulary(), keep_text=False))
+
+
+def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Probability that each document is toxic, and whether it is high enough to act on.
+
+    Junk is judged first, as abuse and junk seldom meet in one text.
+    """
+    documents = read_table(spark, location, "documents").select("doc_id", "text")
+    labels = read_table(spark, location, "labels").withColumn("junk", 1 - F.col("quality"))
+    chain = toxicity.learn_chain(documents, labels, ("junk", "toxic"))
+    scored = toxicity.score_toxicity(documents, chain, keep_text=False)
+    score = F.col("toxicity.toxic")
+    return scored.select("doc_id", score.alias("toxic_score"), (score >= toxicity.TOXIC_SCORE).alias("toxic"))
+
+
+def leaked_benchmark_items(spark: SparkSession, location: str) -> DataFrame:
+    """Which benchmark items each document contains."""
+    documents = read_table(spark, location, "documents").select("doc_id", "text")
+    found = contamination.find_leaks(documents, read_table(spark, location, "benchmark"))
+    return found.select(
+        "doc_id", (F.size("leaks.items") > 0).alias("contaminated"), "leaks.coverage", "leaks.items"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, location, "documents"))
