@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, contamination, language, quality, simhash, toxicity
+from shoplens.llm import bpe, contamination, embeddings, language, lines, passages, quality, simhash, toxicity
 from shoplens.llm.frames import read_table
 
 
@@ -78,3 +78,20 @@ def leaked_benchmark_items(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, location, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding within its label."""
+    return embeddings.link_embeddings(read_table(spark, location, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and how many were taken out."""
+    documents = read_table(spark, location, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(documents).select("doc_id", "lines.*", "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document earlier ones already have, and a checksum of the rest."""
+    documents = read_table(spark, location, "documents")
+    return passages.remove_repeated_passages(documents, keep_text=False).drop("kept")
