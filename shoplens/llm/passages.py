@@ -7,10 +7,10 @@ with it, that is, if its longest previous factor has that length.
 
 Sorting all suffixes would move each text fifty times over. Three exact shortcuts avoid that:
 
-* Every string is filed under the smallest hash of the 24-byte pieces in it. Equal strings are
-  filed under the same hash, so a hash found in one document only rules its strings out.
 * Texts are cut into chunks of some hundred bytes at places that depend on the text alone. If an
   earlier document has the same chunk, all strings that start in it go at once.
+* Every string is filed under the smallest hash of the 24-byte pieces in it. Equal strings are
+  filed under the same hash, so a hash found in one document only rules its strings out.
 * Only the strings left over are sorted, by a hash of their 50 bytes.
 
 Documents travel in blocks of a few megabytes. A block sends one sorted list of distinct hashes
@@ -49,8 +49,8 @@ _BLOCKS = "block bigint, size bigint, ids array<bigint>, sizes array<bigint>, pa
 _LISTS = "bucket int, block bigint, kind int, hashes binary, docs binary"
 _MARKS = "block bigint, bucket int, kind int, marks binary"
 _RESULT = "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
-#: kinds of lists: filing hashes, chunks, and strings of 50 bytes
-FILED, CHUNKS, STRINGS = range(3)
+#: kinds of lists in the order in which they are compared
+CHUNKS, FILED, STRINGS = range(3)
 
 
 def _words_at(text: np.ndarray) -> np.ndarray:
@@ -141,11 +141,14 @@ class Distinct:
     buckets: int
 
     def __post_init__(self):
-        order = np.lexsort((self.docs, self.hashes))
+        order = np.argsort(self.hashes)
         hashes, docs = self.hashes[order], self.docs[order]
-        new = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
-        self.values, self.least = hashes[new], docs[new]
-        self.several = docs[np.r_[new[1:], True][: len(new)]] != self.least
+        new = np.ones(len(order), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        first = np.flatnonzero(new)
+        self.values = hashes[first]
+        self.least = np.minimum.reduceat(docs, first) if len(first) else docs
+        self.several = np.maximum.reduceat(docs, first) > self.least if len(first) else new
         self.entry = np.empty(len(order), np.int64)
         self.entry[order] = np.cumsum(new) - 1
         bucket = (_mixed(self.values) % np.uint64(self.buckets)).astype(np.int64)
@@ -177,7 +180,7 @@ def _compare_lists(table: pa.Table) -> pa.Table:
     """Marks the entries of one bucket's lists that another list has too or, if the lists name
     documents, that one with a smaller document id has."""
     found = []
-    for kind in (FILED, CHUNKS, STRINGS):
+    for kind in (CHUNKS, FILED, STRINGS):
         rows = table.filter(pa.compute.equal(table["kind"], kind)).to_pylist()
         if not rows:
             continue
@@ -229,44 +232,51 @@ def _unpack(row: dict) -> Block:
     return Block(ids, np.r_[0, np.cumsum(np.array(row["sizes"], np.int64))], np.frombuffer(text, np.uint8))
 
 
-def _first_lists(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            block = _unpack(row)
-            filed = Distinct(block.hashes, block.ids[block.docs], buckets)
-            hashes, docs = block.chunks()
-            chunks = Distinct(hashes, block.ids[docs], buckets)
-            lists = [*filed.lists(row["block"], FILED), *chunks.lists(row["block"], CHUNKS)]
-            yield _as_batch(lists)
+class Findings:
+    """What the marks that came back so far say about a block."""
 
+    def __init__(self, block: Block, marks: pa.Table, buckets: int):
+        self.block, self.buckets = block, buckets
+        self.marks: dict[int, dict[int, bytes]] = {CHUNKS: {}, FILED: {}, STRINGS: {}}
+        for row in marks.to_pylist():
+            self.marks[row["kind"]][row["bucket"]] = row["marks"]
 
-def _as_batch(lists: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-    columns = list(zip(*lists)) or [[]] * 5
-    names = ["bucket", "block", "kind", "hashes", "docs"]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+    def chunks(self) -> Distinct:
+        hashes, docs = self.block.chunks()
+        return Distinct(hashes, self.block.ids[docs], self.buckets)
 
+    @functools.cached_property
+    def gone(self) -> np.ndarray:
+        """Runs whose chunk an earlier document has."""
+        return self.chunks().repeated(self.marks[CHUNKS])[self.block.chunk_of]
 
-def _left_over(block: Block, marks: pa.Table, buckets: int):
-    """Which runs go with their chunks, and the other strings that may occur elsewhere."""
-    given: dict[int, dict[int, bytes]] = {FILED: {}, CHUNKS: {}, STRINGS: {}}
-    for row in marks.to_pylist():
-        given[row["kind"]][row["bucket"]] = row["marks"]
-    hashes, docs = block.chunks()
-    gone = Distinct(hashes, block.ids[docs], buckets).repeated(given[CHUNKS])[block.chunk_of]
-    filed = Distinct(block.hashes, block.ids[block.docs], buckets)
-    open_runs = ~gone & (filed.marked(given[FILED]) | filed.several[filed.entry])
-    starts, hashes, docs = block.strings(np.flatnonzero(open_runs))
-    return gone, starts, Distinct(hashes, block.ids[docs], buckets), given[STRINGS]
+    def filed(self) -> Distinct:
+        """The filing hashes of the other runs; what went has a first copy among these."""
+        left = ~self.gone
+        return Distinct(self.block.hashes[left], self.block.ids[self.block.docs[left]], self.buckets)
 
+    def strings(self) -> tuple[np.ndarray, Distinct]:
+        """Starts and hashes of the strings whose filing hash several documents have."""
+        filed = self.filed()
+        shared = filed.marked(self.marks[FILED]) | filed.several[filed.entry]
+        starts, hashes, docs = self.block.strings(np.flatnonzero(~self.gone)[shared])
+        return starts, Distinct(hashes, self.block.ids[docs], self.buckets)
 
-def _string_lists(blocks: pa.Table, marks: pa.Table, buckets: int) -> pa.Table:
+
+def _lists(blocks: pa.Table, marks: pa.Table, kind: int, buckets: int) -> pa.Table:
+    """The lists of one kind that blocks send out, given the marks of the kinds before it."""
     lists = []
     for row in blocks.to_pylist():
-        _, _, strings, _ = _left_over(_unpack(row), marks, buckets)
-        lists += strings.lists(row["block"], STRINGS)
-    return pa.Table.from_batches([_as_batch(lists)])
+        findings = Findings(_unpack(row), marks, buckets)
+        if kind == CHUNKS:
+            found = findings.chunks()
+        else:
+            found = findings.filed() if kind == FILED else findings.strings()[1]
+        lists += found.lists(row["block"], kind)
+    types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    columns = list(zip(*lists)) or [[]] * 5
+    names = ["bucket", "block", "kind", "hashes", "docs"]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
 def _remove(blocks: pa.Table, marks: pa.Table, buckets: int, keep_text: bool) -> pa.Table:
@@ -274,8 +284,9 @@ def _remove(blocks: pa.Table, marks: pa.Table, buckets: int, keep_text: bool) ->
     found = []
     for row in blocks.to_pylist():
         block = _unpack(row)
-        gone, starts, strings, given = _left_over(block, marks, buckets)
-        repeated = starts[strings.repeated(given)]
+        findings = Findings(block, marks, buckets)
+        starts, strings = findings.strings()
+        gone, repeated = findings.gone, starts[strings.repeated(findings.marks[STRINGS])]
         cover = np.zeros(len(block.text) + 1, np.int32)
         np.add.at(cover, np.r_[block.starts[gone], repeated], 1)
         np.add.at(cover, np.r_[block.stops[gone], repeated + 1] + LENGTH - 1, -1)
@@ -309,25 +320,24 @@ def remove_repeated_passages(
     source = documents.select(
         F.coalesce(F.col(key).cast("long"), F.lit(last)).alias("id"), F.col(text).cast("binary").alias("text")
     )
-    blocks = stored(source.mapInArrow(_pack, _BLOCKS))
-    total = blocks.agg(F.sum("size")).first()[0] or 0
-    buckets = max(1, -(-total // BUCKET_BYTES))
-
-    def compared(lists: DataFrame) -> DataFrame:
-        return stored(lists.groupBy("bucket").applyInArrow(_compare_lists, _MARKS))
-
-    def with_marks(marks: DataFrame, work, schema: str) -> DataFrame:
-        both = blocks.groupBy("block").cogroup(marks.groupBy("block"))
-        return both.applyInArrow(work, schema)
-
-    first = compared(blocks.mapInArrow(functools.partial(_first_lists, buckets=buckets), _LISTS))
-
-    def string_lists(rows: pa.Table, marks: pa.Table) -> pa.Table:
-        return _string_lists(rows, marks, buckets)
-
-    def remove(rows: pa.Table, marks: pa.Table) -> pa.Table:
-        return _remove(rows, marks, buckets, keep_text)
-
-    second = compared(with_marks(first, string_lists, _LISTS))
-    done = with_marks(first.unionByName(second), remove, _RESULT)
+    spark, table = documents.sparkSession, f"passage_blocks_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = source.mapInArrow(_pack, _BLOCKS).repartition(parts, "block")
+    # bucketed, so that the text stays where it is while marks come to it three times
+    packed.write.bucketBy(parts, "block").saveAsTable(table)
+    blocks = spark.table(table)
+    buckets = max(1, -(-(blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
+
+    def with_marks(marks: DataFrame, work, schema: str, **fixed) -> DataFrame:
+        def run(rows: pa.Table, given: pa.Table) -> pa.Table:
+            return work(rows, given, buckets=buckets, **fixed)
+
+        return blocks.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(run, schema)
+
+    marks = spark.createDataFrame([], _MARKS)
+    for kind in (CHUNKS, FILED, STRINGS):
+        lists = with_marks(marks, _lists, _LISTS, kind=kind)
+        marks = marks.unionByName(stored(lists.groupBy("bucket").applyInArrow(_compare_lists, _MARKS)))
+    done = stored(with_marks(marks, _remove, _RESULT, keep_text=keep_text))
+    spark.sql(f"DROP TABLE {table}")
     return done.withColumn("id", F.when(F.col("id") != last, F.col("id"))).withColumnRenamed("id", key)
