@@ -40,7 +40,7 @@ PIECE = 24
 #: one chunk boundary for so many filing hashes
 CHUNK_HASHES = 16
 #: text whose hashes are compared in one bucket
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 #: positions that are hashed at once, so that the arrays stay in the processor's cache
 _STEP = 1 << 16
 
