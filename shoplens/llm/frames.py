@@ -35,6 +35,15 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+#: rows of a few numbers each that may be copied to every executor, some tens of megabytes
+BROADCAST_ROWS = 500_000
+
+
+def small_side(frame: DataFrame, rows: int) -> DataFrame:
+    """``frame`` marked for a broadcast join if its ``rows`` are few; otherwise as it is."""
+    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+
+
 def unused_name(frame: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``frame`` has that name."""
     taken = {c.lower() for c in frame.columns}
