@@ -4,9 +4,7 @@ Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) with 2
 a relative standard error of about 0.8%, so large counts stay well within 5% while only
 compact, mergeable sketches are shuffled instead of keys. (Spark's older HLL++ aggregate
 carries its 16k registers through every row update and is far slower at the same accuracy.)
-A sketch can still miss a key of a tiny group through a hash collision (1 of 16 is 6%), so
-groups whose estimate is below :data:`EXACT_BELOW` are recounted exactly in one second pass
-restricted to those groups, whose shuffle is bounded by their few distinct keys. Quantiles use the
+Quantiles use the
 Greenwald-Khanna sketch behind ``percentile_approx``, which always returns an observed value.
 """
 
@@ -19,57 +17,29 @@ from shoplens.functions.dates import utc_month
 
 #: log2 of the number of HLL buckets of the distinct-count sketches (about 0.8% error).
 SKETCH_LG_K = 14
-#: Groups whose estimate is below this are counted exactly (5% is then 5 sketch deviations).
-EXACT_BELOW = 10_000
 #: Accuracy parameter of the quantile sketch: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 #: Quintile boundaries reported for each RFM measure.
 QUINTILE_PROBS = (0.2, 0.4, 0.6, 0.8)
 
 
-def _same_group(keys: list[str]):
-    cond = None
-    for k in keys:
-        part = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def approx_distinct_by(
     df: DataFrame,
     keys: list[str],
     counted: dict[str, str],
     extra: dict | None = None,
     lg_k: int = SKETCH_LG_K,
-    exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """Per group of ``keys``: for each ``{output: column}`` in ``counted`` the number of
-    distinct non-null values, estimated by sketch and made exact for small groups, plus the
-    ``extra`` aggregate expressions. Null keys form their own groups."""
+    distinct non-null values, estimated by sketch, plus the ``extra`` aggregate expressions. Null keys form their own groups."""
     extra = extra or {}
-    estimates = df.groupBy(*keys).agg(
+    return df.groupBy(*keys).agg(
         *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias(out)
+            F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint").alias(out)
             for out, col in counted.items()
         ],
         *[expr.alias(out) for out, expr in extra.items()],
     )
-    small = estimates.where(
-        F.greatest(*[F.col(out) for out in counted], F.lit(0)) < exact_below
-    ).select(*[F.col(k).alias(f"_g_{k}") for k in keys])
-    exact = (
-        df.join(small, _same_group(keys), "left_semi")
-        .groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys])
-        .agg(*[F.count_distinct(col).alias(f"_exact_{out}") for out, col in counted.items()])
-    )
-    result = estimates.join(exact, _same_group(keys), "left").select(
-        *keys,
-        *[F.coalesce(F.col(f"_exact_{out}"), F.col(out)).alias(out) for out in counted],
-        *list(extra),
-    )
-    return result.select(
-        *keys, *[F.col(o).cast("bigint").alias(o) for o in counted], *list(extra)
-    )
 
 
 def approx_monthly_active_users(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

@@ -202,19 +202,17 @@ def frequent_itemsets(
 
 
 def association_rules(
-    itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0, max_size: int | None = None
+    itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0
 ) -> DataFrame:
     """Every split of each itemset (size >= 2) into antecedents -> consequents, kept when
     ``lift >= min_lift`` (decided exactly on counts), with the usual rule measures.
 
     ``itemsets`` is the output of :func:`frequent_itemsets` over ``n_baskets`` baskets. Every subset of a frequent set is
     frequent, so both sides are found among the itemsets by an equi-join on the sorted array.
-    Cost grows as ``2^size`` per itemset; ``max_size`` skips larger itemsets.
+    Cost grows as ``2^size`` per itemset.
     """
     n_col = F.lit(n_baskets).cast("bigint")
     multi = itemsets.where(F.col("size") >= 2)
-    if max_size is not None:
-        multi = multi.where(F.col("size") <= max_size)
     masks = multi.select(
         "items",
         F.col("support_count").alias("count_ac"),

@@ -79,12 +79,15 @@ def _make_hyp2f1():
     import pandas
 
     def hyp2f1_series(a, b, c, z):
-        """Gauss 2F1(a, b; c; z) for 0 <= z < 1, summing its power series to convergence."""
+        """Gauss 2F1(a, b; c; z) for 0 <= z < 1, summing its power series to convergence.
+
+        Not a number (null in a column) where an argument is missing or not finite.
+        """
         a, b, c, z = (numpy.asarray(v, dtype=float) for v in (a, b, c, z))
         a, b, c, z = numpy.broadcast_arrays(a, b, c, z)
-        total = numpy.ones_like(z)
+        active = numpy.isfinite(a + b + c + z)
+        total = numpy.where(active, 1.0, numpy.nan)
         term = numpy.ones_like(z)
-        active = numpy.ones_like(z, dtype=bool)
         k = 0
         while active.any():
             k += 1
@@ -212,10 +215,15 @@ def clv_summary(clv: DataFrame, column: str = "clv") -> DataFrame:
 # Penalised maximum likelihood
 
 
+#: Largest gradient of a finished fit; rounding keeps it from reaching zero.
+FLAT_GRADIENT = 1e-6
+
+
 def _newton_minimise(evaluate, theta0: np.ndarray, tol: float = 1e-10, max_steps: int = 200):
     """Minimise ``f(θ)`` given ``evaluate(θ) -> (f, grad, hess)`` by damped Newton steps.
 
-    The damping grows until a step lowers ``f`` and shrinks after each success.
+    The damping grows until a step lowers ``f`` and shrinks after each success. Raises
+    ``RuntimeError`` if the gradient is not close to zero in the end.
     """
     theta = np.asarray(theta0, dtype=float)
     f, g, h = evaluate(theta)
@@ -241,6 +249,8 @@ def _newton_minimise(evaluate, theta0: np.ndarray, tol: float = 1e-10, max_steps
             damping *= 10
         if not improved or np.max(np.abs(step)) < 1e-13:
             break
+    if not np.max(np.abs(g)) < FLAT_GRADIENT:
+        raise RuntimeError(f"the fit did not converge; its gradient is {g}")
     return theta, f
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import metrics, modeling, splits
 from shoplens.plans.features import complete_rows
 from shoplens.session import output_path
-from shoplens.sources.files import load_model, save_model
+from shoplens.sources.files import load_model, path_exists, save_model
 from shoplens.sources.marts import read_mart, write_mart
 
 log = logging.getLogger(__name__)
@@ -104,12 +104,10 @@ def train_spend_regressor(
 
 def _load_or_train(spark: SparkSession, location: str, models: str, name: str, trainer):
     path = f"{models}/{name}"
-    try:
-        return load_model(path)
-    except Exception as missing:
-        log.info("no saved %s at %s (%s); training it", name, path, type(missing).__name__)
+    if not path_exists(spark, f"{path}/metadata"):
+        log.info("no saved %s at %s; training it", name, path)
         trainer(spark, location, models=models)
-        return load_model(path)
+    return load_model(path)
 
 
 def score_customers(

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are written for: UTC session time; adaptive execution that coalesces
 #: small shuffle partitions, aims for ~128 MB partitions and splits skewed join partitions
-#: (one buyer and one crawler session each hold about a tenth of the rows); a disk-backed
+#: (one buyer and one crawler session each hold about a tenth of the rows), also where the next
+#: step groups by the joined key and so needs one more shuffle; a disk-backed
 #: RocksDB state store, because the live marts keep de-duplication state with no watermark;
 #: checkpoint files removed once the frames using them are gone; no web UI.
 RECOMMENDED_CONF = {
@@ -17,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header row and no index column.
 
-    Array columns are written as JSON text, as CSV has no array type. ``single_file`` puts the
+    Text keeps its leading and trailing spaces. Array columns are written as JSON text, as CSV has no array type. ``single_file`` puts the
     rows in one part file, keeping the frame's order; use it only for report-sized frames.
     Per-user reports are written as a folder of part files, one per partition.
     """
@@ -27,6 +28,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
@@ -66,3 +69,14 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """Load a pipeline saved by :func:`save_model`."""
     return PipelineModel.load(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; storage errors are raised, not taken for a no."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

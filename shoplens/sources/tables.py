@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,14 +124,23 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     if not casts:
         return spark.read.schema(declared).parquet(path)
     raw = spark.read.parquet(path)
+    zone = spark.conf.get("spark.sql.session.timeZone")
     return raw.select(
         [
-            F.col(f.name).cast(f.dataType).alias(f.name) if f.name in casts else F.col(f.name)
+            _as_declared(f, raw.schema[f.name].dataType, zone) if f.name in casts else F.col(f.name)
             for f in declared.fields
         ]
     )
 
 
+def _as_declared(field: T.StructField, stored: T.DataType, zone: str) -> Column:
+    """A stored column in its declared type; times without a zone are UTC in any session."""
+    value = F.col(field.name).cast(field.dataType)
+    if isinstance(stored, T.TimestampNTZType):
+        value = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(field.name)).cast(field.dataType)
+    return value.alias(field.name)
+
+
 @dataclass(frozen=True)
 class ShopSources:
     """The four raw tables of one shop snapshot."""

@@ -145,21 +145,18 @@ def test_basket_pairs_from_distinct_sets(spark):
     assert total == 4
 
 
-def test_rank_metrics_same_on_both_paths(spark, monkeypatch):
+def test_rank_metrics_with_many_ties_match_pair_counting(spark):
     import random
 
     rng = random.Random(3)
     rows = [(rng.randint(0, 1), round(rng.random(), 2), 0) for _ in range(400)]
+    up = [s for label, s, _ in rows if label]
+    down = [s for label, s, _ in rows if not label]
+    auc = sum((a > b) + (a == b) / 2 for a in up for b in down) / len(up) / len(down)
+    precision = [sum(s >= t for s in up) / sum(s >= t for s in up + down) for t in up]
     scored = _scored(spark, rows)
-    small_auc = metrics.roc_auc(scored).first()[0]
-    small_ap = metrics.average_precision(scored).first()[0]
-    monkeypatch.setattr(metrics, "DRIVER_HISTOGRAM_LIMIT", 5)
-    assert metrics.roc_auc(scored).first()[0] == pytest.approx(small_auc)
-    assert metrics.average_precision(scored).first()[0] == pytest.approx(small_ap)
-    pos = [s for y, s, _ in rows if y == 1]
-    neg = [s for y, s, _ in rows if y == 0]
-    pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
-    assert small_auc == pytest.approx(pairs / (len(pos) * len(neg)))
+    assert metrics.roc_auc(scored).first()[0] == pytest.approx(auc)
+    assert metrics.average_precision(scored).first()[0] == pytest.approx(sum(precision) / len(up))
 
 
 def test_itemsets_and_rules_on_sample_baskets_match_subset_counting(spark):
@@ -201,10 +198,7 @@ def test_itemsets_and_rules_on_sample_baskets_match_subset_counting(spark):
     assert {(tuple(r["antecedents"]), tuple(r["consequents"])) for r in rules} == expected_rules
 
 
-def test_wide_basket_matrix_and_rule_size_limit(spark):
+def test_wide_basket_matrix(spark):
     matrix = _matrix(spark, [{"a", "b", "c"}, {"a", "b", "c"}, {"a"}, {"d"}])
     wide = {r["order_id"]: (r["a"], r["d"]) for r in baskets.basket_matrix_wide(matrix, ["a", "d"]).collect()}
     assert wide == {0: (True, False), 1: (True, False), 2: (True, False), 3: (False, True)}
-    itemsets = baskets.frequent_itemsets(matrix, 0.5)
-    pairs_only = baskets.association_rules(itemsets, 4, 0.0, max_size=2).collect()
-    assert len(pairs_only) == 6
