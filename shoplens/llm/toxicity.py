@@ -24,6 +24,8 @@ TRAINING_ROWS = 20_000
 WORDS_PER_CATEGORY = 150
 #: a word must occur in so many training documents
 MIN_DOCUMENTS = 5
+#: and its share of the category must lie so many standard deviations from the average
+MIN_SURPRISE = 5
 FOLDS = 3
 #: from here on a text is treated as having the category; a few telling words in a long text
 #: score lower than one half, texts without any far lower than this
@@ -128,7 +130,7 @@ def learn_chain(
     for y in named:
         rate = (total[y] + 0.5) / (total["n"] + 1)
         surprise = F.abs(F.col(y) - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-        best = counts.orderBy(F.desc(surprise), "word").limit(WORDS_PER_CATEGORY)
+        best = counts.where(surprise >= MIN_SURPRISE).orderBy(F.desc(surprise), "word").limit(WORDS_PER_CATEGORY)
         telling.update(r["word"] for r in best.select("word").collect())
     places = {w: i for i, w in enumerate(sorted(telling))}
     held = F.array_intersect("of.words", F.array(*map(F.lit, places)).cast("array<string>"))
