@@ -23,9 +23,9 @@ TRAINING_ROWS = 20_000
 #: telling words kept for each category
 WORDS_PER_CATEGORY = 150
 #: a word must occur in so many training documents
-MIN_DOCUMENTS = 5
+MIN_DOCUMENTS = 3
 #: and its share of the category must lie so many standard deviations from the average
-MIN_SURPRISE = 5
+MIN_SURPRISE = 4
 FOLDS = 3
 #: from here on a text is treated as having the category; a few telling words in a long text
 #: score lower than one half, texts without any far lower than this
