@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import shutil
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import shoplens
 from shoplens.session import checkpoint_dir
 
 #: UTF-8 bytes of text that a task works on at once; one longer text is worked on alone.
 SLICE_BYTES = 4 << 20
 
 
+@functools.lru_cache(maxsize=1)
+def _share_package(application: str) -> None:
+    """Sends this package to the Python workers of the running application, once."""
+    package = Path(shoplens.__file__).parent
+    if package.is_dir():
+        archive = f"{tempfile.mkdtemp()}/{package.name}"
+        path = shutil.make_archive(archive, "zip", package.parent, package.name)
+        SparkSession.active().sparkContext.addPyFile(path)
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
+    _share_package(spark.sparkContext.applicationId)
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
