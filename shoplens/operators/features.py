@@ -3,10 +3,10 @@
 Lines dated before the cutoff (see :func:`shoplens.operators.staging.observation_bounds`) are
 history; lines on or after it are the 91-date label window. A single pass rolls lines up to
 ``(user, order, side)`` and then to users, producing the history features, the future spend
-and the churn label together, so no per-user join is needed. Returns count whenever
-``returned_at`` is set, even after the cutoff. The features are true values by default;
-``line_weighted=True`` multiplies ``monetary`` and ``return_rate`` by the user's number of
-history lines, which reproduces figures computed through a user-level fan-out join.
+and the churn label together; only the finished row of a buyer meets the user table. Returns
+count whenever ``returned_at`` is set, even after the cutoff. The features are true values by
+default; ``line_weighted=True`` multiplies ``monetary`` and ``return_rate`` by the user's number
+of history lines, which reproduces figures computed through a user-level fan-out join.
 """
 
 from __future__ import annotations
@@ -74,21 +74,23 @@ def future_spend(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame
 
 
 def churn_clv_features(
-    lines: DataFrame, bounds: DataFrame | None = None, line_weighted: bool = False
+    lines: DataFrame,
+    users: DataFrame,
+    bounds: DataFrame | None = None,
+    line_weighted: bool = False,
 ) -> DataFrame:
     """The model mart: history features per user with ``clv_next_90d`` (0 without future
     lines) and ``churned_next_90d`` (1 without future lines).
 
-    Users with no history line (first seen on or after the cutoff) are absent.
+    Users with no history line (first seen on or after the cutoff) are absent, and so are
+    buyers without a row in ``users``, which gives the profile attributes.
     """
     if bounds is None:
         bounds = observation_bounds(lines)
     tagged = lines.crossJoin(F.broadcast(bounds.select("cutoff"))).withColumn(
         "is_history", utc_date("order_created_at") < F.col("cutoff")
     )
-    # Profile attributes are constant per buyer, so they ride along as grouping keys (text in
-    # an aggregation buffer would force a sort-based aggregate).
-    orders = tagged.groupBy("user_id", *PROFILE_COLUMNS, "order_id", "is_history").agg(
+    orders = tagged.groupBy("user_id", "order_id", "is_history").agg(
         F.min("order_created_at").alias("order_date"),
         F.sum("sale_price").alias("order_value"),
         F.bool_or(F.col("returned_at").isNotNull()).alias("has_return"),
@@ -97,7 +99,7 @@ def churn_clv_features(
     )
     hist = F.col("is_history")
     order_day = utc_date("order_date")
-    per_user = orders.groupBy("user_id", *PROFILE_COLUMNS).agg(
+    per_user = orders.groupBy("user_id").agg(
         F.count_if(hist).alias("frequency"),
         F.sum(F.when(hist, F.col("order_value"))).alias("monetary"),
         F.avg(F.when(hist, F.col("order_value"))).alias("avg_order_value"),
@@ -110,7 +112,8 @@ def churn_clv_features(
         F.sum(F.when(~hist, F.col("order_value"))).alias("future_value"),
     ).where(F.col("frequency") >= 1)
     weight = F.col("history_lines") if line_weighted else F.lit(1)
-    anchored = per_user.crossJoin(F.broadcast(bounds.select("cutoff")))
+    profiles = users.select(F.col("id").alias("user_id"), *PROFILE_COLUMNS)
+    anchored = per_user.join(profiles, "user_id").crossJoin(F.broadcast(bounds.select("cutoff")))
     return anchored.select(
         "user_id",
         "country",
@@ -136,9 +139,11 @@ def churn_clv_features(
     )
 
 
-def customer_features(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def customer_features(
+    lines: DataFrame, users: DataFrame, bounds: DataFrame | None = None
+) -> DataFrame:
     """History features and profile attributes per user with at least one history line."""
-    return churn_clv_features(lines, bounds).select(*FEATURE_COLUMNS)
+    return churn_clv_features(lines, users, bounds).select(*FEATURE_COLUMNS)
 
 
 def complete_features(features: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import days_between, utc_date
 from shoplens.functions.ranking import ntile_of_position, stacked_positions
-from shoplens.operators.staging import observation_bounds, order_rollup
+from shoplens.operators.staging import observation_bounds, order_rollup, registered
 
 #: Segment labels with their display rank on the dashboard (1 = shown first):
 #: high value active, new or promising, general, dormant or low value, high value at risk.
@@ -32,13 +32,16 @@ DORMANT = "沉睡/低价值用户"
 GENERAL = "一般用户"
 
 
-def rfm_metrics(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def rfm_metrics(
+    lines: DataFrame, bounds: DataFrame | None = None, users: DataFrame | None = None
+) -> DataFrame:
     """Per buyer over all valid history: frequency (orders), monetary (spend), recency_days
     (latest order date to the date of ``max_date``), tenure_days (first to latest order date)
     and return_rate (orders with a return / orders).
 
     ``bounds`` is the one-row frame of :func:`shoplens.operators.staging.observation_bounds`
-    (computed from ``lines`` when not given).
+    (computed from ``lines`` when not given). ``users`` names the registered users when
+    ``lines`` may hold others; the check runs on the finished row of each buyer.
     """
     if bounds is None:
         bounds = observation_bounds(lines)
@@ -55,6 +58,8 @@ def rfm_metrics(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
         F.max("order_day").alias("last_day"),
         F.count_if("order_has_return").alias("returning_orders"),
     )
+    if users is not None:
+        per_user = registered(per_user, users)
     anchored = per_user.crossJoin(F.broadcast(bounds.select(utc_date("max_date").alias("max_day"))))
     return anchored.select(
         "user_id",
@@ -110,9 +115,11 @@ def rfm_segment(r: str = "r_score", f: str = "f_score", m: str = "m_score"):
     )
 
 
-def rfm_user_features(lines: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
-    """The RFM mart: metrics, scores and segment per buyer."""
-    scored = rfm_scores(rfm_metrics(lines, bounds))
+def rfm_user_features(
+    lines: DataFrame, bounds: DataFrame | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """The RFM mart: metrics, scores and segment per buyer (see :func:`rfm_metrics`)."""
+    scored = rfm_scores(rfm_metrics(lines, bounds, users))
     return scored.select(
         "user_id",
         "frequency",

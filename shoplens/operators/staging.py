@@ -5,7 +5,12 @@ identified by its ``id`` (rows sharing an id are copies), so repeats are removed
 validity filter (status present, not exactly ``Cancelled``) is applied before the repeats are
 removed, so it reaches the Parquet scan. Dimension joins are plain equi-joins: Spark
 broadcasts a side only when its measured size is under the broadcast threshold and otherwise
-shuffles both sides, with adaptive skew splitting for the buyer who holds a tenth of all lines.
+shuffles both sides.
+
+One buyer holds a tenth of all lines. Results per buyer therefore start from :func:`sale_lines`,
+which know nothing of the buyer, and look users up only after the lines are rolled up
+(:func:`registered`, :func:`buyer_months`, :func:`buyer_spend`): joined earlier, all lines of that
+buyer would meet in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import utc_date
+from shoplens.functions.dates import utc_date, utc_month
 
 #: Status that makes a line not count as a sale (compared exactly).
 CANCELLED_STATUS = "Cancelled"
@@ -134,6 +139,58 @@ def valid_order_lines(
     return enrich_order_lines(kept, products, users, remove_repeats)
 
 
+def sale_lines(
+    order_items: DataFrame, products: DataFrame, remove_repeats: bool = True
+) -> DataFrame:
+    """Lines that count as sales with their product's category, before any look at the buyer.
+
+    Lines of unknown products are dropped; lines of unknown buyers are still there.
+    See :func:`enrich_order_lines` for ``remove_repeats``.
+    """
+    kept = order_items.where(is_valid_status(F.col("status")))
+    lines = distinct_lines(kept) if remove_repeats else kept
+    categories = products.select(F.col("id").alias("product_id"), "category")
+    return lines.join(categories, "product_id").select(
+        F.col("id").alias("order_item_id"),
+        "order_id",
+        "user_id",
+        F.col("created_at").alias("order_created_at"),
+        "returned_at",
+        "sale_price",
+        "category",
+    )
+
+
+def registered(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``user_id`` is a registered user.
+
+    An inner join (user ids are unique), because Spark moves a semi-join below the roll-up that
+    made the rows, back to the single lines.
+    """
+    return rows.join(users.select(F.col("id").alias("user_id")), "user_id").select(rows.columns)
+
+
+def buyer_months(sales: DataFrame, users: DataFrame) -> DataFrame:
+    """The first sale of every registered buyer in each UTC month, with the traffic source.
+
+    Stands in for the lines wherever only the months matter in which somebody bought.
+    """
+    first = sales.groupBy("user_id", utc_month("order_created_at").alias("month")).agg(
+        F.min("order_created_at").alias("order_created_at")
+    )
+    buyers = users.select(F.col("id").alias("user_id"), "traffic_source")
+    return first.drop("month").join(buyers, "user_id")
+
+
+def buyer_spend(sales: DataFrame, users: DataFrame, *by: str) -> DataFrame:
+    """Summed ``sale_price`` of every registered buyer (and ``by`` column), with the country.
+
+    Stands in for the lines wherever only buyers and revenue are counted.
+    """
+    spend = sales.groupBy("user_id", *by).agg(F.sum("sale_price").alias("sale_price"))
+    return spend.join(users.select(F.col("id").alias("user_id"), "country"), "user_id")
+
+
 def quarantine_order_items(
     order_items: DataFrame, products: DataFrame, users: DataFrame
 ) -> DataFrame:
@@ -193,21 +250,13 @@ def observation_bounds(lines: DataFrame, horizon_days: int = 90) -> DataFrame:
     return latest.select("max_date", F.date_sub(utc_date("max_date"), horizon_days).alias("cutoff"))
 
 
-def latest_sale_bounds(
-    order_items: DataFrame, products: DataFrame, users: DataFrame, horizon_days: int = 90
-) -> DataFrame:
-    """:func:`observation_bounds` straight from the raw tables.
+def latest_sale_bounds(sales: DataFrame, users: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """:func:`observation_bounds` of :func:`sale_lines`, from the latest sale of each buyer.
 
-    A maximum does not change when a line is repeated, so repeats are not removed, and the
-    product and buyer checks are semi-joins: one pass over the lines with no shuffle of them.
+    A maximum does not change when a line is repeated, so ``sales`` may hold repeats.
     """
-    known = (
-        order_items.where(is_valid_status(F.col("status")))
-        .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-        .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    )
-    return observation_bounds(known.select(F.col("created_at").alias("order_created_at")),
-                              horizon_days)
+    latest = sales.groupBy("user_id").agg(F.max("order_created_at").alias("order_created_at"))
+    return observation_bounds(registered(latest, users), horizon_days)
 
 
 def dedupe_web_events(web_events: DataFrame) -> DataFrame:

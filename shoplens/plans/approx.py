@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import approx, rfm
-from shoplens.plans.inputs import cutoff_bounds, valid_lines, valid_lines_with_repeats
+from shoplens.operators import approx
+from shoplens.plans.inputs import valid_lines, valid_lines_with_repeats
+from shoplens.plans.rfm import rfm_metrics
 from shoplens.sources.tables import read_source
 
 
@@ -26,6 +27,4 @@ def approx_distinct_sessions_by_channel(spark: SparkSession, location: str) -> D
 
 def approx_rfm_score_bounds(spark: SparkSession, location: str) -> DataFrame:
     """Approximate quintile boundaries of recency, frequency and monetary value."""
-    return approx.approx_score_bounds(
-        rfm.rfm_metrics(valid_lines(spark, location), cutoff_bounds(spark, location))
-    )
+    return approx.approx_score_bounds(rfm_metrics(spark, location))

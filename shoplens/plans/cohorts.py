@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cohorts
-from shoplens.plans.inputs import valid_lines_with_repeats
+from shoplens.plans.inputs import buyer_months
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
 from shoplens.sources.files import export_csv
@@ -66,22 +66,22 @@ FROM cnt JOIN sizes ON cnt.cohort_month = sizes.cohort_month
 
 def first_order_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Each buyer's acquisition cohort: the month of the first valid purchase."""
-    return cohorts.first_order_cohorts(valid_lines_with_repeats(spark, location))
+    return cohorts.first_order_cohorts(buyer_months(spark, location))
 
 
 def monthly_activity(spark: SparkSession, location: str) -> DataFrame:
     """Which buyers were active in which calendar months."""
-    return cohorts.monthly_activity(valid_lines_with_repeats(spark, location))
+    return cohorts.monthly_activity(buyer_months(spark, location))
 
 
 def cohort_sizes(spark: SparkSession, location: str) -> DataFrame:
     """Buyers acquired per cohort month."""
-    return cohorts.cohort_sizes(cohorts.first_order_cohorts(valid_lines_with_repeats(spark, location)))
+    return cohorts.cohort_sizes(cohorts.first_order_cohorts(buyer_months(spark, location)))
 
 
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Cohort retention rows (not written)."""
-    return cohorts.cohort_retention(valid_lines_with_repeats(spark, location))
+    return cohorts.cohort_retention(buyer_months(spark, location))
 
 
 def build_cohort_retention_mart(
@@ -95,7 +95,7 @@ def build_cohort_retention_mart(
 
 def cohort_retention_by_traffic_source(spark: SparkSession, location: str) -> DataFrame:
     """Cohort retention split by the buyer's acquisition traffic source."""
-    return cohorts.cohort_retention(valid_lines_with_repeats(spark, location), by=["traffic_source"])
+    return cohorts.cohort_retention(buyer_months(spark, location), by=["traffic_source"])
 
 
 def export_cohort_retention_csv(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import reports
-from shoplens.plans.inputs import valid_lines, valid_lines_with_repeats
+from shoplens.operators import reports, staging
+from shoplens.plans.inputs import buyer_months, sales, users
 from shoplens.plans.rfm import CANONICAL_COUNTRY_SQL_CTE
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
@@ -65,7 +65,9 @@ TOP_CATEGORIES_PLUS_OTHER_SQL = _top_plus_other_sql("categories", "category")
 
 def country_distribution(spark: SparkSession, location: str) -> DataFrame:
     """Buyers and GMV per raw country (not written)."""
-    return reports.country_distribution(valid_lines(spark, location))
+    return reports.country_distribution(
+        staging.buyer_spend(sales(spark, location), users(spark, location))
+    )
 
 
 def build_country_distribution_mart(
@@ -79,7 +81,9 @@ def build_country_distribution_mart(
 
 def category_distribution(spark: SparkSession, location: str) -> DataFrame:
     """Buyers and GMV per raw category (not written)."""
-    return reports.category_distribution(valid_lines(spark, location))
+    return reports.category_distribution(
+        staging.buyer_spend(sales(spark, location), users(spark, location), "category")
+    )
 
 
 def build_category_distribution_mart(
@@ -92,8 +96,8 @@ def build_category_distribution_mart(
 
 
 def monthly_active_users(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct buyers per calendar month (not written); repeats cannot change a set."""
-    return reports.monthly_active_users(valid_lines_with_repeats(spark, location))
+    """Distinct buyers per calendar month (not written)."""
+    return reports.monthly_active_users(buyer_months(spark, location))
 
 
 def build_monthly_active_users_mart(

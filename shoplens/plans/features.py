@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import features, metrics, reports, splits
-from shoplens.plans.inputs import cutoff_bounds, valid_lines
+from shoplens.operators import features, metrics, reports, splits, staging
+from shoplens.plans.distributions import country_distribution
+from shoplens.plans.inputs import cutoff_bounds, sales, users, valid_lines
 from shoplens.plans.rfm import RFM_MART_SQL_CTES, rfm_mart
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
@@ -254,14 +255,13 @@ SELECT (SELECT AVG(churned_next_90d) FROM fmart) AS churn_rate,
 """
 
 
-def _lines(spark: SparkSession, location: str) -> DataFrame:
-    return valid_lines(spark, location)
-
-
 def feature_mart(spark: SparkSession, location: str, line_weighted: bool = False) -> DataFrame:
     """The churn and spend feature rows (not written)."""
     return features.churn_clv_features(
-        _lines(spark, location), cutoff_bounds(spark, location), line_weighted=line_weighted
+        sales(spark, location),
+        users(spark, location),
+        cutoff_bounds(spark, location),
+        line_weighted=line_weighted,
     )
 
 
@@ -272,17 +272,20 @@ def complete_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def split_at_cutoff(spark: SparkSession, location: str) -> DataFrame:
     """Each valid line labelled history or future relative to the churn cutoff."""
-    return features.split_at_cutoff(_lines(spark, location), cutoff_bounds(spark, location))
+    return features.split_at_cutoff(valid_lines(spark, location), cutoff_bounds(spark, location))
 
 
 def customer_features(spark: SparkSession, location: str) -> DataFrame:
     """History features and profile attributes per user."""
-    return features.customer_features(_lines(spark, location), cutoff_bounds(spark, location))
+    return features.customer_features(
+        sales(spark, location), users(spark, location), cutoff_bounds(spark, location)
+    )
 
 
 def future_spend(spark: SparkSession, location: str) -> DataFrame:
     """Spend per user from the cutoff on (the regression target)."""
-    return features.future_spend(_lines(spark, location), cutoff_bounds(spark, location))
+    spend = features.future_spend(sales(spark, location), cutoff_bounds(spark, location))
+    return staging.registered(spend, users(spark, location))
 
 
 def build_churn_clv_features_mart(
@@ -388,9 +391,8 @@ def segment_churn_crosstab(spark: SparkSession, location: str) -> DataFrame:
 
 def headline_insights(spark: SparkSession, location: str) -> DataFrame:
     """The dashboard headline numbers."""
-    lines = _lines(spark, location)
     return reports.headline_insights(
         rfm_mart(spark, location),
-        features.churn_clv_features(lines, cutoff_bounds(spark, location)),
-        reports.country_distribution(lines),
+        feature_mart(spark, location),
+        country_distribution(spark, location),
     )

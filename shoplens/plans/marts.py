@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import baskets, cohorts, features, funnel, reports, rfm, staging
-from shoplens.plans.inputs import valid_lines
+from shoplens.plans import inputs
 from shoplens.session import output_path
 from shoplens.sources.marts import MART_NAMES, mart_target, read_mart, write_mart
 from shoplens.sources.tables import read_source
@@ -18,20 +18,27 @@ from shoplens.functions.literals import literal_frame
 log = logging.getLogger(__name__)
 
 
-def _builders(spark: SparkSession, location: str, lines: DataFrame, bounds: DataFrame):
-    order_baskets = baskets.order_category_baskets(lines)
+def _builders(
+    spark: SparkSession, location: str, sales: DataFrame, users: DataFrame, bounds: DataFrame
+):
+    order_baskets = baskets.order_category_baskets(staging.registered(sales, users))
+    months = staging.buyer_months(sales, users)
     return {
-        "rfm_user_features": lambda: rfm.rfm_user_features(lines, bounds),
-        "cohort_retention": lambda: cohorts.cohort_retention(lines),
+        "rfm_user_features": lambda: rfm.rfm_user_features(sales, bounds, users),
+        "cohort_retention": lambda: cohorts.cohort_retention(months),
         "purchase_funnel": lambda: funnel.purchase_funnel(
             funnel.session_flags(read_source(spark, location, "web_events"))
         ),
         "category_pairs": lambda: baskets.category_pairs(order_baskets),
         "order_category_baskets": lambda: order_baskets,
-        "ml_churn_clv_features": lambda: features.churn_clv_features(lines, bounds),
-        "country_distribution": lambda: reports.country_distribution(lines),
-        "category_distribution": lambda: reports.category_distribution(lines),
-        "monthly_active_users": lambda: reports.monthly_active_users(lines),
+        "ml_churn_clv_features": lambda: features.churn_clv_features(sales, users, bounds),
+        "country_distribution": lambda: reports.country_distribution(
+            staging.buyer_spend(sales, users)
+        ),
+        "category_distribution": lambda: reports.category_distribution(
+            staging.buyer_spend(sales, users, "category")
+        ),
+        "monthly_active_users": lambda: reports.monthly_active_users(months),
     }
 
 
@@ -44,8 +51,8 @@ def refresh_all_marts(
 ) -> DataFrame:
     """Rebuild the marts (all nine, or only those named in ``marts``), each replaced whole.
 
-    ``target`` is a root folder or a catalog namespace (created when missing). The valid
-    lines are computed once and kept in memory while the marts are built; up to
+    ``target`` is a root folder or a catalog namespace (created when missing). The sales
+    (seven columns) are computed once and kept in memory while the marts are built; up to
     ``parallelism`` marts are built at the same time (Spark runs their jobs side by side).
     Every mart is a deterministic function of the raw tables, so a run stopped part way and
     started again ends with the same marts. Returns one ``(mart, row_count)`` row per mart.
@@ -55,10 +62,11 @@ def refresh_all_marts(
     unknown = sorted(set(wanted) - set(MART_NAMES))
     if unknown:
         raise ValueError(f"unknown marts: {unknown}")
-    lines = valid_lines(spark, location).persist()
-    bounds = staging.observation_bounds(lines).persist()
+    sales = inputs.sales(spark, location).persist()
+    users = inputs.users(spark, location)
+    bounds = staging.latest_sale_bounds(sales, users).persist()
     try:
-        builders = _builders(spark, location, lines, bounds)
+        builders = _builders(spark, location, sales, users, bounds)
 
         def rebuild(name: str) -> tuple[str, int]:
             destination = mart_target(target, name)
@@ -72,5 +80,5 @@ def refresh_all_marts(
             counts = list(pool.map(rebuild, chosen))
     finally:
         bounds.unpersist()
-        lines.unpersist()
+        sales.unpersist()
     return literal_frame(spark, counts, "mart string, row_count bigint")

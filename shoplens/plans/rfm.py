@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import reports, rfm
-from shoplens.plans.inputs import cutoff_bounds, valid_lines
+from shoplens.plans.inputs import cutoff_bounds, sales, users
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import output_path
 from shoplens.sources.files import export_csv
@@ -135,7 +135,9 @@ FROM g
 
 
 def _metrics(spark: SparkSession, location: str) -> DataFrame:
-    return rfm.rfm_metrics(valid_lines(spark, location), cutoff_bounds(spark, location))
+    return rfm.rfm_metrics(
+        sales(spark, location), cutoff_bounds(spark, location), users(spark, location)
+    )
 
 
 def rfm_metrics(spark: SparkSession, location: str) -> DataFrame:
@@ -160,7 +162,9 @@ def rfm_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def rfm_mart(spark: SparkSession, location: str) -> DataFrame:
     """The RFM mart rows (not written)."""
-    return rfm.rfm_user_features(valid_lines(spark, location), cutoff_bounds(spark, location))
+    return rfm.rfm_user_features(
+        sales(spark, location), cutoff_bounds(spark, location), users(spark, location)
+    )
 
 
 def build_rfm_mart(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

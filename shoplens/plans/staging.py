@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import staging
-from shoplens.plans.inputs import cutoff_bounds, enriched_lines, valid_lines
+from shoplens.plans.inputs import cutoff_bounds, enriched_lines, sales, users, valid_lines
 from shoplens.session import output_path
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source, source_table_report
@@ -145,7 +145,9 @@ def quarantine_order_items(
 
 def order_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Valid lines rolled up to one row per (user, order)."""
-    return staging.order_rollup(valid_lines(spark, location))
+    return staging.registered(
+        staging.order_rollup(sales(spark, location)), users(spark, location)
+    )
 
 
 def observation_bounds(spark: SparkSession, location: str) -> DataFrame:

@@ -58,10 +58,12 @@ def test_segment_summary_keeps_empty_segment(lines):
     assert at_risk["users"] is None and at_risk["gmv"] is None
 
 
-def test_features_true_and_line_weighted(lines):
-    true = {r["user_id"]: r for r in features.churn_clv_features(lines).collect()}
+def test_features_true_and_line_weighted(spark, lines):
+    users = shop_tables(spark)[2]
+    true = {r["user_id"]: r for r in features.churn_clv_features(lines, users).collect()}
     weighted = {
-        r["user_id"]: r for r in features.churn_clv_features(lines, line_weighted=True).collect()
+        r["user_id"]: r
+        for r in features.churn_clv_features(lines, users, line_weighted=True).collect()
     }
     expected = {
         1: (2, 60.0, 180.0, 30.0, 22, 65, 1.5, 0.5, 1.5, 40.0, 0),
@@ -166,7 +168,7 @@ def test_future_prices_do_not_leak_into_features(spark):
 
     def feats(items):
         lines = staging.valid_order_lines(items, products, users)
-        return {r["user_id"]: r for r in features.churn_clv_features(lines).collect()}
+        return {r["user_id"]: r for r in features.churn_clv_features(lines, users).collect()}
 
     before, after = feats(order_items), feats(bumped)
     assert set(before) == set(after)
@@ -189,7 +191,7 @@ def test_no_valid_lines_gives_empty_results(spark):
     cancelled = order_items.withColumn("status", F.lit("Cancelled"))
     lines = staging.valid_order_lines(cancelled, products, users)
     assert rfm.rfm_user_features(lines).count() == 0
-    assert features.churn_clv_features(lines).count() == 0
+    assert features.churn_clv_features(lines, users).count() == 0
     assert cohorts.cohort_retention(lines).count() == 0
     summary = reports.segment_summary(rfm.rfm_user_features(lines)).collect()
     assert len(summary) == 5 and all(r["users"] is None for r in summary)

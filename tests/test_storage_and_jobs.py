@@ -159,6 +159,41 @@ def test_plans_stay_in_the_jvm_and_distributed(spark):
     assert "ReadSchema: struct<id:bigint,user_id:bigint,product_id:bigint,status:string,sale_price:double>" in text
 
 
+def _joins_of_lines_with_users(plan) -> list[str]:
+    """The side with the order lines of every join of order lines with users in a logical plan."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    found = [side for child in children for side in _joins_of_lines_with_users(child)]
+    if plan.nodeName() == "Join":
+        left, right = (child.toString() for child in children)
+        if "inventory_item_id" in left and "street_address" in right and "inventory_item_id" not in right:
+            found.append(left)
+    return found
+
+
+def test_lines_are_rolled_up_before_users_are_joined(spark):
+    from shoplens.plans import cohorts as cohort_jobs
+    from shoplens.plans import features as feature_jobs
+    from shoplens.plans import staging as staging_jobs
+
+    jobs = [
+        rfm_jobs.rfm_metrics,
+        feature_jobs.feature_mart,
+        feature_jobs.future_spend,
+        cohort_jobs.first_order_cohorts,
+        cohort_jobs.cohort_retention_by_traffic_source,
+        staging_jobs.order_rollup,
+        distributions.country_distribution,
+        distributions.category_distribution,
+        distributions.monthly_active_users,
+    ]
+    for job in jobs:
+        plan = job(spark, _sample("sf0.001"))._jdf.queryExecution().optimizedPlan()
+        sides = _joins_of_lines_with_users(plan)
+        assert sides, job.__name__
+        for side in sides:
+            assert "Aggregate [user_id#" in side, job.__name__
+
+
 def test_quarantine_writes_both_sides_and_reasons(spark, scratch):
     from shoplens.plans import staging as staging_jobs
 
