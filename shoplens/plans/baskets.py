@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from shoplens.operators import baskets
 from shoplens.plans.inputs import valid_lines_with_repeats
 from shoplens.plans.staging import VALID_LINES_SQL
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 
@@ -80,7 +80,7 @@ def build_order_category_baskets_mart(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Write the distinct categories of each order as ``order_category_baskets``."""
-    target = target or output_path(spark, "marts", "order_category_baskets")
+    target = target or shop_path(spark, location, "marts", "order_category_baskets")
     write_mart(_baskets(spark, location), target)
     return read_mart(spark, target)
 
@@ -89,7 +89,7 @@ def build_category_pairs_mart(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Write orders per unordered co-bought category pair as ``category_pairs``."""
-    target = target or output_path(spark, "marts", "category_pairs")
+    target = target or shop_path(spark, location, "marts", "category_pairs")
     write_mart(baskets.category_pairs(_baskets(spark, location)), target)
     return read_mart(spark, target)
 
@@ -113,7 +113,7 @@ def export_category_affinity_matrix(
     spark: SparkSession, location: str, path: str | None = None
 ) -> DataFrame:
     """Write the lift table mirrored in both directions as one CSV; return its rows."""
-    path = path or output_path(spark, "exports", "category_affinity_matrix")
+    path = path or shop_path(spark, location, "exports", "category_affinity_matrix")
     rows = baskets.category_affinity_matrix(category_lift(spark, location))
     export_csv(rows.orderBy("category_a", "category_b"), path, single_file=True)
     return rows
@@ -167,7 +167,7 @@ def mine_basket_rules(
 ) -> DataFrame:
     """The market-basket job: write the basket mart, mine itemsets and rules from it, write
     the rules (by lift descending) as CSV and return the rules read back from that file."""
-    output = output or output_path(spark)
+    output = output or shop_path(spark, location)
     mart = f"{output}/marts/order_category_baskets"
     write_mart(_baskets(spark, location), mart)
     matrix = baskets.basket_matrix(read_mart(spark, mart)).persist()

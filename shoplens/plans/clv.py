@@ -10,7 +10,7 @@ from shoplens.operators import clv
 from shoplens.operators.clv import BgNbdParams, GammaGammaParams
 from shoplens.plans.features import FEATURE_SQL_CTES
 from shoplens.plans.features import complete_rows
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.marts import write_mart
 from shoplens.functions.literals import literal_frame
 
@@ -97,7 +97,7 @@ def fit_probabilistic_clv(
 ) -> DataFrame:
     """The lifetime-value job: fit both models on the complete feature rows, value every user
     for three months, and write the fitted parameters and the value summary as reports."""
-    output = output or output_path(spark, "reports")
+    output = output or shop_path(spark, location, "reports")
     inputs = clv.clv_inputs(complete_rows(spark, location)).persist()
     bg = clv.fit_bgnbd(inputs, penalizer)
     gg = clv.fit_gamma_gamma(inputs, penalizer)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import cohorts
 from shoplens.plans.inputs import buyer_months
 from shoplens.plans.staging import VALID_LINES_SQL
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.files import export_csv
 from shoplens.sources.marts import read_mart, write_mart
 
@@ -88,7 +88,7 @@ def build_cohort_retention_mart(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Build the cohort retention mart and write it as ``cohort_retention``, replacing it."""
-    target = target or output_path(spark, "marts", "cohort_retention")
+    target = target or shop_path(spark, location, "marts", "cohort_retention")
     write_mart(cohort_retention(spark, location), target)
     return read_mart(spark, target)
 
@@ -102,7 +102,7 @@ def export_cohort_retention_csv(
     spark: SparkSession, location: str, path: str | None = None
 ) -> DataFrame:
     """Write the retention rows as one CSV file ordered by cohort and offset; return them."""
-    path = path or output_path(spark, "exports", "cohort_retention")
+    path = path or shop_path(spark, location, "exports", "cohort_retention")
     rows = cohort_retention(spark, location).orderBy("cohort_month", "months_since_signup")
     export_csv(rows, path, single_file=True)
     return rows

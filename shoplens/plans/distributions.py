@@ -1,4 +1,7 @@
-"""Overview marts (buyers and GMV per country, per category, per month) and their reports."""
+"""Overview marts (buyers and GMV per country, per category, per month) and their reports.
+
+The top lists take ``mart``, where the saved distribution lies; without it they build it first.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from shoplens.operators import reports, staging
 from shoplens.plans.inputs import buyer_months, sales, users
 from shoplens.plans.rfm import CANONICAL_COUNTRY_SQL_CTE
 from shoplens.plans.staging import VALID_LINES_SQL
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.files import export_csv
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source
@@ -74,7 +77,7 @@ def build_country_distribution_mart(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Write buyers and GMV per raw country as ``country_distribution``."""
-    target = target or output_path(spark, "marts", "country_distribution")
+    target = target or shop_path(spark, location, "marts", "country_distribution")
     write_mart(country_distribution(spark, location), target)
     return read_mart(spark, target)
 
@@ -90,7 +93,7 @@ def build_category_distribution_mart(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Write buyers and GMV per raw category as ``category_distribution``."""
-    target = target or output_path(spark, "marts", "category_distribution")
+    target = target or shop_path(spark, location, "marts", "category_distribution")
     write_mart(category_distribution(spark, location), target)
     return read_mart(spark, target)
 
@@ -104,7 +107,7 @@ def build_monthly_active_users_mart(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Write distinct buyers per calendar month as ``monthly_active_users``."""
-    target = target or output_path(spark, "marts", "monthly_active_users")
+    target = target or shop_path(spark, location, "marts", "monthly_active_users")
     write_mart(monthly_active_users(spark, location), target)
     return read_mart(spark, target)
 
@@ -118,17 +121,23 @@ def export_country_gmv_map(
     spark: SparkSession, location: str, path: str | None = None
 ) -> DataFrame:
     """Write buyers and GMV per canonical country (by buyers descending) as one CSV file."""
-    path = path or output_path(spark, "exports", "country_gmv_map")
+    path = path or shop_path(spark, location, "exports", "country_gmv_map")
     rows = reports.country_gmv_map(country_distribution(spark, location))
     export_csv(rows, path, single_file=True)
     return rows
 
 
-def top_countrys_plus_other(spark: SparkSession, location: str) -> DataFrame:
+def top_countrys_plus_other(
+    spark: SparkSession, location: str, mart: str | None = None
+) -> DataFrame:
     """Top nine countries by buyers, the rest summed into one "other" row."""
-    return reports.top_n_plus_other(country_distribution(spark, location), "country")
+    rows = read_mart(spark, mart) if mart else country_distribution(spark, location)
+    return reports.top_n_plus_other(rows, "country")
 
 
-def top_categorys_plus_other(spark: SparkSession, location: str) -> DataFrame:
+def top_categorys_plus_other(
+    spark: SparkSession, location: str, mart: str | None = None
+) -> DataFrame:
     """Top nine categories by buyers, the rest summed into one "other" row."""
-    return reports.top_n_plus_other(category_distribution(spark, location), "category")
+    rows = read_mart(spark, mart) if mart else category_distribution(spark, location)
+    return reports.top_n_plus_other(rows, "category")

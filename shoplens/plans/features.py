@@ -10,7 +10,7 @@ from shoplens.plans.distributions import country_distribution
 from shoplens.plans.inputs import cutoff_bounds, sales, users, valid_lines
 from shoplens.plans.rfm import RFM_MART_SQL_CTES, rfm_mart
 from shoplens.plans.staging import VALID_LINES_SQL
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.functions.literals import literal_frame
 
@@ -292,7 +292,7 @@ def build_churn_clv_features_mart(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Write the feature mart as ``ml_churn_clv_features``, replacing it whole."""
-    target = target or output_path(spark, "marts", "ml_churn_clv_features")
+    target = target or shop_path(spark, location, "marts", "ml_churn_clv_features")
     write_mart(feature_mart(spark, location), target)
     return read_mart(spark, target)
 

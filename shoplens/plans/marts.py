@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import baskets, cohorts, features, funnel, reports, rfm, staging
 from shoplens.plans import inputs
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.marts import MART_NAMES, mart_target, read_mart, write_mart
 from shoplens.sources.tables import read_source
 from shoplens.functions.literals import literal_frame
@@ -57,7 +57,7 @@ def refresh_all_marts(
     Every mart is a deterministic function of the raw tables, so a run stopped part way and
     started again ends with the same marts. Returns one ``(mart, row_count)`` row per mart.
     """
-    target = target or output_path(spark, "marts")
+    target = target or shop_path(spark, location, "marts")
     wanted = list(MART_NAMES) if marts is None else list(marts)
     unknown = sorted(set(wanted) - set(MART_NAMES))
     if unknown:

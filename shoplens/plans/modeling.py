@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.literals import literal_frame
 from shoplens.operators import metrics, modeling, splits
 from shoplens.plans.features import complete_rows
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.files import load_model, path_exists, save_model
 from shoplens.sources.marts import read_mart, write_mart
 
@@ -22,7 +22,7 @@ SPEND_MODEL = "spend_regressor"
 
 def _models_dir(spark: SparkSession, models: str | None, location: str) -> str:
     """Models trained on the shop at ``location`` live in their own folder by default."""
-    return models or output_path(spark, "models", hashlib.sha1(location.encode()).hexdigest()[:12])
+    return models or shop_path(spark, location, "models")
 
 
 def encode_features(spark: SparkSession, location: str) -> DataFrame:
@@ -50,7 +50,7 @@ def train_churn_classifier(
     and average precision.
     """
     models = _models_dir(spark, models, location)
-    reports = reports or output_path(spark, "reports", CHURN_MODEL)
+    reports = reports or shop_path(spark, location, "reports", CHURN_MODEL)
     label = "churned_next_90d"
     split = splits.seeded_split(complete_rows(spark, location), label)
     weights = splits.class_weight_table(split, label)
@@ -83,7 +83,7 @@ def train_spend_regressor(
     """Train the next-90-day spend regressor on the holdout training rows, report MAE and R²
     on the test rows, save encoder and model together, and return the test predictions."""
     models = _models_dir(spark, models, location)
-    reports = reports or output_path(spark, "reports", SPEND_MODEL)
+    reports = reports or shop_path(spark, location, "reports", SPEND_MODEL)
     split = splits.seeded_split(complete_rows(spark, location))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -111,14 +111,25 @@ def _load_or_train(spark: SparkSession, location: str, models: str, name: str, t
 
 
 def score_customers(
-    spark: SparkSession, location: str, models: str | None = None, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    models: str | None = None,
+    output: str | None = None,
+    user_ids: list[int] | None = None,
 ) -> DataFrame:
     """Score every complete user with the saved churn and spend pipelines (training them
-    first when none is saved) and write the scored table."""
+    first when none is saved) and write the scored table.
+
+    With ``user_ids``, only those users are scored and nothing is written.
+    """
     models = _models_dir(spark, models, location)
     churn = _load_or_train(spark, location, models, CHURN_MODEL, train_churn_classifier)
     spend = _load_or_train(spark, location, models, SPEND_MODEL, train_spend_regressor)
-    scored = modeling.score_customers(complete_rows(spark, location), churn, spend)
-    target = output or output_path(spark, "marts", "customer_scores")
+    rows = complete_rows(spark, location)
+    if user_ids is not None:
+        chosen = literal_frame(spark, [(int(u),) for u in user_ids], "user_id bigint").distinct()
+        return modeling.score_customers(rows.join(chosen, "user_id", "left_semi"), churn, spend)
+    scored = modeling.score_customers(rows, churn, spend)
+    target = output or shop_path(spark, location, "marts", "customer_scores")
     write_mart(scored, target)
     return read_mart(spark, target)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import staging
 from shoplens.plans.inputs import cutoff_bounds, enriched_lines, sales, users, valid_lines
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source, source_table_report
 
@@ -118,7 +118,7 @@ def quarantine_order_items(
     Writes ``<output>/order_items_passing``, ``<output>/order_items_quarantine`` and the
     quarantined line count per reason as ``<output>/quarantine_reasons``.
     """
-    output = output or output_path(spark, "quarantine")
+    output = output or shop_path(spark, location, "quarantine")
     checked = staging.line_checks(
         read_source(spark, location, "order_items"),
         read_source(spark, location, "products"),
@@ -157,6 +157,6 @@ def observation_bounds(spark: SparkSession, location: str) -> DataFrame:
 
 def dedupe_web_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the clickstream without collector retries and return it."""
-    target = output or output_path(spark, "web_events_deduped")
+    target = output or shop_path(spark, location, "web_events_deduped")
     write_mart(staging.dedupe_web_events(read_source(spark, location, "web_events")), target)
     return read_mart(spark, target)

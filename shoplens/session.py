@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -68,3 +69,8 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`output_root`."""
     return "/".join([output_root(spark), *parts])
+
+
+def shop_path(spark: SparkSession, location: str, *parts: str) -> str:
+    """A path below :func:`output_root` for results of the raw tables at ``location`` alone."""
+    return output_path(spark, hashlib.sha1(location.encode()).hexdigest()[:12], *parts)

@@ -16,8 +16,6 @@ cluster use a disk-backed state store (RocksDB) for it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.dates import utc_month
 from shoplens.operators.funnel import FUNNEL_STEPS, with_funnel_rates
 from shoplens.operators.staging import is_valid_status
-from shoplens.session import output_path
+from shoplens.session import shop_path
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import SOURCE_SCHEMAS, read_source, table_path
 
@@ -61,9 +59,8 @@ def _valid_lines_stream(spark: SparkSession, location: str) -> DataFrame:
 
 def _paths(spark: SparkSession, location: str, name: str, output: str | None,
            checkpoint: str | None) -> tuple[str, str]:
-    source_key = hashlib.sha1(location.encode()).hexdigest()[:12]
-    output = output or output_path(spark, "live_marts", source_key, name)
-    checkpoint = checkpoint or output_path(spark, "live_marts", source_key, "_checkpoints", name)
+    output = output or shop_path(spark, location, "live_marts", name)
+    checkpoint = checkpoint or shop_path(spark, location, "live_marts", "_checkpoints", name)
     return output, checkpoint
 
 

@@ -194,6 +194,32 @@ def test_lines_are_rolled_up_before_users_are_joined(spark):
             assert "Aggregate [user_id#" in side, job.__name__
 
 
+def test_reports_read_saved_marts(spark, scratch):
+    from shoplens.plans import funnel as funnel_jobs
+
+    location, saved = _sample("sf0.001"), os.path.join(scratch, "saved")
+    builders = {
+        rfm_jobs.build_rfm_mart: [rfm_jobs.segment_summary, rfm_jobs.overview_kpis, rfm_jobs.rfm_quadrants],
+        funnel_jobs.build_purchase_funnel_mart: [funnel_jobs.funnel_stages, funnel_jobs.top_funnel_channels],
+        distributions.build_country_distribution_mart: [distributions.top_countrys_plus_other],
+        distributions.build_category_distribution_mart: [distributions.top_categorys_plus_other],
+    }
+    for build, reports in builders.items():
+        mart = f"{saved}/{build.__name__}"
+        build(spark, location, mart)
+        for report in reports:
+            rows = report(spark, location, mart=mart)
+            assert all(saved in file for file in rows.inputFiles()), report.__name__
+            assert_same_rows(rows.toPandas(), report(spark, location).toPandas())
+
+
+def test_shops_do_not_share_default_outputs(spark):
+    one = distributions.build_country_distribution_mart(spark, _sample("sf0.001"))
+    before = one.count(), sorted(one.inputFiles())
+    distributions.build_country_distribution_mart(spark, _sample("sf0.01"))
+    assert (one.count(), sorted(one.inputFiles())) == before
+
+
 def test_quarantine_writes_both_sides_and_reasons(spark, scratch):
     from shoplens.plans import staging as staging_jobs
 
