@@ -41,7 +41,11 @@ def _report(spark: SparkSession, reports: str, name: str, df: DataFrame) -> Data
 
 
 def train_churn_classifier(
-    spark: SparkSession, location: str, models: str | None = None, reports: str | None = None
+    spark: SparkSession,
+    location: str,
+    models: str | None = None,
+    reports: str | None = None,
+    settings: modeling.BoostingSettings = modeling.CHURN_SETTINGS,
 ) -> DataFrame:
     """Train the class-weighted churn classifier on the stratified training rows, evaluate it
     on the test rows, save encoder and model together, and return the test predictions.
@@ -56,7 +60,7 @@ def train_churn_classifier(
     weights = splits.class_weight_table(split, label)
     train = split.where(F.col("split") == "train").join(F.broadcast(weights), label)
     test = split.where(F.col("split") == "test")
-    model = modeling.train_churn_model(train)
+    model = modeling.train_churn_model(train, settings=settings)
     save_model(model, f"{models}/{CHURN_MODEL}")
     predictions = modeling.churn_scores(model, test).select(
         "user_id", "churned_next_90d", "churn_probability", "predicted_churn"
@@ -78,7 +82,11 @@ def train_churn_classifier(
 
 
 def train_spend_regressor(
-    spark: SparkSession, location: str, models: str | None = None, reports: str | None = None
+    spark: SparkSession,
+    location: str,
+    models: str | None = None,
+    reports: str | None = None,
+    settings: modeling.BoostingSettings = modeling.SPEND_SETTINGS,
 ) -> DataFrame:
     """Train the next-90-day spend regressor on the holdout training rows, report MAE and R²
     on the test rows, save encoder and model together, and return the test predictions."""
@@ -87,7 +95,7 @@ def train_spend_regressor(
     split = splits.seeded_split(complete_rows(spark, location))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = modeling.train_spend_model(train)
+    model = modeling.train_spend_model(train, settings=settings)
     save_model(model, f"{models}/{SPEND_MODEL}")
     predictions = modeling.spend_predictions(model, test).select(
         "user_id", "clv_next_90d", "predicted_spend"

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import metrics, modeling, splits
 from shoplens.sources.files import load_model, save_model
+from tests.conftest import data_dir
 
 
 def _planted(spark, n=600, seed=4):
@@ -127,3 +130,38 @@ def test_sample_is_sorted_and_seeded(spark, seed):
     first = [r["user_id"] for r in splits.sample_customers(rows, 50, seed).collect()]
     again = [r["user_id"] for r in splits.sample_customers(rows.repartition(5), 50, seed).collect()]
     assert first == again == sorted(first) and len(first) == 50
+
+
+def test_training_and_scoring_jobs(spark, scratch):
+    from dataclasses import replace
+
+    from shoplens.plans import features as feature_jobs
+    from shoplens.plans import modeling as model_jobs
+
+    location, models = os.path.join(data_dir(), "sf0.001"), f"{scratch}/job_models"
+    churn = model_jobs.train_churn_classifier(
+        spark, location, models, f"{scratch}/churn_reports",
+        settings=replace(modeling.CHURN_SETTINGS, rounds=3),
+    )
+    spend = model_jobs.train_spend_regressor(
+        spark, location, models, f"{scratch}/spend_reports",
+        settings=replace(modeling.SPEND_SETTINGS, rounds=3),
+    )
+    tested = {r["user_id"]: r for r in churn.collect()}
+    assert 0 <= spark.read.parquet(f"{scratch}/churn_reports/roc_auc").first()["roc_auc"] <= 1
+    assert spark.read.parquet(f"{scratch}/spend_reports/regression_metrics").first()["rows"] == spend.count()
+
+    everyone = {
+        r["user_id"]: r
+        for r in model_jobs.score_customers(spark, location, models, f"{scratch}/scores").collect()
+    }
+    complete = {r["user_id"] for r in feature_jobs.complete_rows(spark, location).collect()}
+    assert set(everyone) == complete and set(tested) < complete
+    for user, row in tested.items():
+        assert everyone[user]["churn_probability"] == pytest.approx(row["churn_probability"])
+    assert all(r["predicted_churn"] == (r["churn_probability"] >= 0.5) for r in everyone.values())
+
+    chosen = sorted(complete)[:2]
+    some = model_jobs.score_customers(spark, location, models, user_ids=[*chosen, chosen[0], -1])
+    assert {r["user_id"]: r for r in some.collect()} == {u: everyone[u] for u in chosen}
+    assert some.count() == 2
