@@ -1,8 +1,9 @@
 """Mart storage: each mart is fully replaced on every build.
 
 A target is either a catalog table name (``db.table``) or a storage path. Catalog targets
-create their namespace when missing; path targets are folders of Parquet files. Overwrite is
-all-or-nothing per run: a rerun after an interrupted run leaves the same mart behind.
+create their namespace when missing; path targets are folders of Parquet files. Overwriting
+deletes the old files before the new ones appear, so readers see a short gap; a rerun after an
+interrupted run leaves the same mart behind.
 """
 
 from __future__ import annotations
