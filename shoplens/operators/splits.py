@@ -57,12 +57,12 @@ def stratified_split(
     seed: int = 42,
 ) -> DataFrame:
     """80/20 split keeping class proportions: ``user_id, <label>, split``."""
-    return seeded_split(features, label, test_fraction, seed).select("user_id", label, "split")
+    return seeded_split(features.select("user_id", label), label, test_fraction, seed)
 
 
 def holdout_split(features: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Plain 80/20 split by the same seeded ranking: ``user_id, split``."""
-    return seeded_split(features, None, test_fraction, seed).select("user_id", "split")
+    return seeded_split(features.select("user_id"), None, test_fraction, seed)
 
 
 def class_balance(split: DataFrame, label: str = "churned_next_90d") -> DataFrame:
