@@ -15,7 +15,8 @@ Sorting all suffixes would move each text fifty times over. Three exact shortcut
 
 Documents travel in blocks of a few megabytes. A block sends one sorted list of distinct hashes
 to each bucket, where the lists of all blocks are compared, and gets back a mark for each hash.
-So a passage that a third of all documents share costs a bucket one entry for each block.
+So a passage that a third of all documents share costs a bucket one entry for each block. Buckets
+that would get an empty list get none, so the lists grow with the text, not with its square.
 """
 
 from __future__ import annotations
@@ -156,7 +157,7 @@ class Distinct:
         self.limits = np.searchsorted(bucket[self.order], np.arange(self.buckets + 1))
 
     def lists(self, block: int, kind: int) -> Iterator[tuple]:
-        for bucket in range(self.buckets):
+        for bucket in np.flatnonzero(np.diff(self.limits)).tolist():
             part = self.order[self.limits[bucket] : self.limits[bucket + 1]]
             if kind == FILED:  # half of each hash is enough to rule strings out
                 yield bucket, block, kind, (self.values[part] >> np.uint64(8)).astype(np.uint32).tobytes(), None
