@@ -10,9 +10,11 @@ from the itemsets so that consequents of any size appear.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
 from shoplens.functions.literals import literal_frame
+from shoplens.operators.staging import registered
 
 #: Rule columns in output order.
 RULE_COLUMNS = (
@@ -273,3 +275,45 @@ def top_rules(rules: DataFrame, k: int = 30) -> DataFrame:
     return rules.orderBy(
         F.col("lift").desc(), _items_text("antecedents"), _items_text("consequents")
     ).limit(k)
+
+
+def strongest_partners(baskets: DataFrame) -> DataFrame:
+    """For each category the one it is bought with most above chance, ties by name.
+
+    Lifts of one category rank like ``co_purchase_orders / n_orders`` of the partner, a decimal
+    quotient exact for up to three billion orders, while rounded lifts could make up ties.
+    """
+    pairs = category_affinity_matrix(category_lift(baskets))
+    partners = category_order_counts(baskets).select(F.col("category").alias("category_b"), "n_orders")
+    strength = F.col("co_purchase_orders").cast("decimal(19,0)") / F.col("n_orders").cast("decimal(19,0)")
+    rank = F.struct(-strength, F.col("category_b").alias("partner"), "co_purchase_orders", "lift")
+    best = pairs.join(partners, "category_b").groupBy(F.col("category_a").alias("category")).agg(
+        F.min(rank).alias("best")
+    )
+    return best.select("category", "best.partner", "best.co_purchase_orders", "best.lift")
+
+
+def recommend_categories(
+    sales: DataFrame, users: DataFrame, rules: DataFrame, k: int = 3
+) -> DataFrame:
+    """The ``k`` categories that rules suggest most strongly to each buyer, best first.
+
+    A rule with one consequent applies to buyers who own all its antecedents and not the
+    consequent. Rules meet each distinct set of owned categories once, whatever the number of
+    buyers who own it, and through one of the antecedents, so sets and rules without a common
+    category are never compared.
+    """
+    owned = sales.where("category IS NOT NULL").groupBy("user_id").agg(
+        F.sort_array(F.collect_set("category")).alias("owned")
+    )
+    owned = registered(owned, users)
+    usable = rules.where(F.size("consequents") == 1).select(
+        "antecedents", F.col("antecedents")[0].alias("known"), F.col("consequents")[0].alias("category"), "lift"
+    )
+    known = owned.select("owned").distinct().select("owned", F.explode("owned").alias("known"))
+    applies = (F.size(F.array_except("antecedents", "owned")) == 0) & ~F.array_contains("owned", F.col("category"))
+    offers = known.join(usable, "known").where(applies).groupBy("owned", "category").agg(F.max("lift").alias("lift"))
+    best = Window.partitionBy("owned").orderBy(F.round("lift", 9).desc(), "category")
+    ranked = offers.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= k)
+    lists = ranked.groupBy("owned").agg(F.collect_list(F.struct("rank", "category", "lift")).alias("offers"))
+    return owned.join(lists, "owned").select("user_id", F.inline("offers"))

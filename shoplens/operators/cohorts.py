@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import utc_month
+from shoplens.functions.dates import days_between, utc_date, utc_month
 
 
 def first_order_cohorts(lines: DataFrame) -> DataFrame:
@@ -87,3 +87,26 @@ def cohort_matrix(retention: DataFrame, offsets: Sequence[int] | None = None) ->
         .agg(F.max("retention_rate"))
         .orderBy("cohort_month")
     )
+
+
+def first_order_conversion(sales: DataFrame, users: DataFrame) -> DataFrame:
+    """Per traffic source and UTC month of sign-up: users, how many of them ever bought, and the
+    mean number of days from sign-up to their first order (negative if they ordered before)."""
+    first = sales.groupBy("user_id").agg(F.min("order_created_at").alias("first_order"))
+    signups = users.select(
+        F.col("id").alias("user_id"),
+        "traffic_source",
+        utc_month("created_at").alias("signup_month"),
+        utc_date("created_at").alias("signup_day"),
+    )
+    waited = days_between(utc_date("first_order"), F.col("signup_day"))
+    return (
+        signups.join(first, "user_id", "left")
+        .groupBy("traffic_source", "signup_month")
+        .agg(
+            F.count(F.lit(1)).alias("signups"),
+            F.count("first_order").alias("buyers"),
+            (F.count("first_order") / F.count(F.lit(1))).alias("conversion_rate"),
+            F.avg(waited).alias("avg_days_to_first_order"),
+        )
+    )

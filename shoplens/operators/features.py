@@ -149,3 +149,32 @@ def customer_features(
 def complete_features(features: DataFrame) -> DataFrame:
     """Feature rows where none of the eleven model inputs is null."""
     return features.dropna(subset=list(MODEL_INPUTS))
+
+
+def browsing_features(events: DataFrame, customers: DataFrame, bounds: DataFrame) -> DataFrame:
+    """What each of the ``customers`` did on the site before the cutoff, signed in.
+
+    A cart is abandoned if its session has no purchase, in whatever order. Events are rolled up
+    per session first. Customers without events have zero counts and no last visit.
+    """
+    # retries repeat whole rows, so distinct rows over the needed columns are distinct events
+    signed_in = events.where("user_id IS NOT NULL").select(
+        "id", "user_id", "session_id", "event_type", "created_at"
+    )
+    days_ago = days_between(F.col("cutoff"), utc_date("created_at"))
+    known = signed_in.distinct().crossJoin(F.broadcast(bounds.select("cutoff")))
+    known = known.withColumn("days_ago", days_ago).where("days_ago > 0")
+    sessions = known.groupBy("user_id", "session_id").agg(
+        F.count_if(F.col("event_type") == "product").alias("views"),
+        (F.count_if(F.col("event_type") == "cart") > 0).alias("cart"),
+        (F.count_if(F.col("event_type") == "purchase") > 0).alias("purchase"),
+        F.min("days_ago").alias("days_ago"),
+    )
+    visits = sessions.groupBy("user_id").agg(
+        F.count("session_id").alias("sessions"),
+        F.sum("views").alias("product_views"),
+        F.count_if(F.col("cart") & ~F.col("purchase")).alias("abandoned_carts"),
+        F.min("days_ago").alias("days_since_last_visit"),
+    )
+    counts = ["sessions", "product_views", "abandoned_carts"]
+    return customers.select("user_id").join(visits, "user_id", "left").fillna(0, counts)

@@ -8,12 +8,16 @@ empty groups keep their rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.dates import utc_month
 from shoplens.functions.ranking import exact_quantiles_many
 from shoplens.operators.rfm import SEGMENT_DISPLAY_ORDER
+from shoplens.operators.staging import registered
 from shoplens.functions.literals import literal_frame
 
 #: Countries stored under two spellings, mapped to one canonical name (exact match only).
@@ -52,6 +56,23 @@ def monthly_active_users(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))
 
 
+def revenue_by_month(sales: DataFrame, users: DataFrame) -> DataFrame:
+    """Buyers, orders and GMV per UTC calendar month with at least one sale.
+
+    ``sales`` are rolled up per buyer and month before the look at the registered ``users``; as
+    an order has one buyer, its months can be counted there. An order with lines in two months
+    counts in both.
+    """
+    per_buyer = sales.groupBy("user_id", utc_month("order_created_at").alias("month")).agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("sale_price").alias("gmv")
+    )
+    return registered(per_buyer, users).groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.sum("orders").alias("orders"),
+        F.sum("gmv").cast("double").alias("gmv"),
+    )
+
+
 def overview_kpis(rfm: DataFrame) -> DataFrame:
     """One row: users, GMV, order value (GMV / orders) and the unweighted mean return rate."""
     return rfm.agg(
@@ -291,3 +312,22 @@ def headline_insights(rfm: DataFrame, features: DataFrame, countries: DataFrame)
         "top_country",
         F.col("top_country_users").cast("bigint"),
     )
+
+
+def long_form(report: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """One row per row of ``report`` and numeric column outside its ``keys``.
+
+    ``item`` is the row's key as text: the parts joined by ``|``, the items of an array by ``,``.
+    It is empty without keys and null if the only key is null.
+    """
+    kinds = {f.name: f.dataType for f in report.schema}
+    parts = [
+        F.array_join(k, ",") if isinstance(kinds[k], T.ArrayType) else F.col(k).cast("string")
+        for k in keys
+    ]
+    item = parts[0] if len(parts) == 1 else F.concat_ws("|", *(F.coalesce(p, F.lit("")) for p in parts))
+    measures = [c for c, kind in kinds.items() if isinstance(kind, T.NumericType) and c not in keys]
+    values = F.array(
+        *(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures)
+    )
+    return report.select(F.lit(name).alias("report"), item.alias("item"), F.inline(values))

@@ -8,7 +8,7 @@ need exact global ranks; they come from range-sorted positions (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import days_between, utc_date
@@ -133,3 +133,25 @@ def rfm_user_features(
         "rfm_total",
         rfm_segment().alias("user_segment"),
     )
+
+
+def segment_migration(sales: DataFrame, bounds: DataFrame, users: DataFrame) -> DataFrame:
+    """Buyers by their segment at the cutoff and their segment now, with the share of the former.
+
+    The earlier segments are those of a shop that knew only the sales before the cutoff; buyers
+    without such sales have a null ``previous_segment``, which is a group of its own.
+    """
+    cutoff = F.broadcast(bounds.select("cutoff"))
+    history = sales.crossJoin(cutoff).where(utc_date("order_created_at") < F.col("cutoff"))
+    midnight = F.timestamp_seconds(F.unix_date("cutoff").cast("bigint") * 86_400)
+    before = rfm_user_features(history, bounds.select(midnight.alias("max_date")), users)
+    before = before.select("user_id", F.col("user_segment").alias("previous_segment"))
+    now = rfm_user_features(sales, bounds, users)
+    now = now.select("user_id", F.col("user_segment").alias("current_segment"))
+    moves = (
+        now.join(before, "user_id", "left")
+        .groupBy("previous_segment", "current_segment")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    started = F.sum("users").over(Window.partitionBy("previous_segment"))
+    return moves.withColumn("share", F.col("users") / started)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators import baskets
-from shoplens.plans.inputs import valid_lines_with_repeats
+from shoplens.plans.inputs import sales, users, valid_lines_with_repeats
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
 from shoplens.sources.files import export_csv, read_csv
@@ -62,6 +62,17 @@ SELECT * FROM lift
 UNION ALL SELECT category_b, category_a, co_purchase_orders, lift FROM lift
 """
 
+#: Reference SQL: the strongest partner of each category by lift.
+CATEGORY_TOP_PARTNERS_SQL = f"""
+WITH {_BASKET_CTES},
+mirrored AS (SELECT * FROM lift
+         UNION ALL SELECT category_b, category_a, co_purchase_orders, lift FROM lift)
+SELECT category_a AS category, category_b AS partner, co_purchase_orders, lift
+FROM mirrored JOIN counts ON category_b = category
+QUALIFY ROW_NUMBER() OVER (
+  PARTITION BY category_a ORDER BY co_purchase_orders / n_orders DESC, category_b) = 1
+"""
+
 #: Reference SQL: share of orders with exactly one category.
 SINGLE_CATEGORY_ORDER_SHARE_SQL = f"""
 WITH {_BASKET_CTES}
@@ -119,6 +130,11 @@ def export_category_affinity_matrix(
     return rows
 
 
+def category_affinity_top_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's strongest co-purchase partner by lift."""
+    return baskets.strongest_partners(_baskets(spark, location))
+
+
 def single_category_order_share(spark: SparkSession, location: str) -> DataFrame:
     """Share of orders holding exactly one category."""
     return baskets.single_category_order_share(basket_matrix(spark, location))
@@ -149,6 +165,18 @@ def top_rules(spark: SparkSession, location: str, k: int = 30) -> DataFrame:
     return baskets.top_rules(association_rules(spark, location), k)
 
 
+def recommend_categories(
+    spark: SparkSession, location: str, k: int = 3, rules: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` categories to offer each buyer next, by ``rules`` or newly mined ones."""
+    return baskets.recommend_categories(
+        sales(spark, location, remove_repeats=False),
+        users(spark, location),
+        association_rules(spark, location) if rules is None else rules,
+        k,
+    )
+
+
 #: Schema of the exported rules file.
 RULES_SCHEMA = (
     "antecedents array<string>, consequents array<string>, antecedent_support double, "

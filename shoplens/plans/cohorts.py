@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cohorts
-from shoplens.plans.inputs import buyer_months
+from shoplens.plans.inputs import buyer_months, sales, users
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
 from shoplens.sources.files import export_csv
@@ -63,6 +63,19 @@ FROM cnt JOIN sizes ON cnt.cohort_month = sizes.cohort_month
  AND cnt.traffic_source IS NOT DISTINCT FROM sizes.traffic_source
 """
 
+#: Reference SQL: sign-ups and first orders per traffic source and month of sign-up.
+FIRST_ORDER_CONVERSION_SQL = f"""
+WITH {VALID_LINES_SQL},
+joined AS (
+  SELECT traffic_source, CAST(timezone('UTC', created_at) AS DATE) AS day,
+         (SELECT MIN(line_date) FROM valid WHERE valid.user_id = shop_users.id) AS first_day
+  FROM shop_users)
+SELECT traffic_source, DATE_TRUNC('month', day)::DATE AS signup_month, COUNT(*) AS signups,
+       COUNT(first_day) AS buyers, COUNT(first_day) / COUNT(*) AS conversion_rate,
+       AVG(first_day - day) AS avg_days_to_first_order
+FROM joined GROUP BY 1, 2
+"""
+
 
 def first_order_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Each buyer's acquisition cohort: the month of the first valid purchase."""
@@ -111,3 +124,9 @@ def export_cohort_retention_csv(
 def cohort_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Retention as a table: one row per cohort month, one column per month offset."""
     return cohorts.cohort_matrix(cohort_retention(spark, location))
+
+
+def first_order_conversion(spark: SparkSession, location: str) -> DataFrame:
+    """How many sign-ups of each month and traffic source became buyers, and how fast."""
+    lines = sales(spark, location, remove_repeats=False)
+    return cohorts.first_order_conversion(lines, users(spark, location))

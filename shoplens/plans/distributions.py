@@ -35,6 +35,14 @@ CATEGORY_DISTRIBUTION_SQL = f"WITH {_DIST_CTES} SELECT * FROM categories"
 #: Reference SQL: distinct buyers per month.
 MONTHLY_ACTIVE_USERS_SQL = f"WITH {_DIST_CTES} SELECT * FROM mau"
 
+#: Reference SQL: buyers, orders and GMV per month.
+REVENUE_BY_MONTH_SQL = f"""
+WITH {VALID_LINES_SQL}
+SELECT DATE_TRUNC('month', line_date)::DATE AS month, COUNT(DISTINCT user_id) AS active_users,
+       COUNT(DISTINCT order_id) AS orders, SUM(sale_price) AS gmv
+FROM valid GROUP BY 1
+"""
+
 #: Reference SQL: canonical country per user.
 CANONICAL_COUNTRIES_SQL = f"WITH {CANONICAL_COUNTRY_SQL_CTE} SELECT * FROM canon"
 
@@ -112,6 +120,11 @@ def build_monthly_active_users_mart(
     return read_mart(spark, target)
 
 
+def revenue_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Buyers, orders and revenue per calendar month."""
+    return reports.revenue_by_month(sales(spark, location), users(spark, location))
+
+
 def canonical_countries(spark: SparkSession, location: str) -> DataFrame:
     """Canonical country name per registered user."""
     return reports.canonical_countries(read_source(spark, location, "shop_users"))

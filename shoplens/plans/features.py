@@ -12,6 +12,7 @@ from shoplens.plans.rfm import RFM_MART_SQL_CTES, rfm_mart
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
 from shoplens.sources.marts import read_mart, write_mart
+from shoplens.sources.tables import read_source
 from shoplens.functions.literals import literal_frame
 
 #: DuckDB CTEs after the valid lines: time split, features, mart, complete rows, splits.
@@ -255,6 +256,25 @@ SELECT (SELECT AVG(churned_next_90d) FROM fmart) AS churn_rate,
 """
 
 
+#: Reference SQL: browsing behaviour before the cutoff.
+BROWSING_FEATURES_SQL = f"""
+WITH {FEATURE_SQL_CTES},
+seen AS (
+  SELECT DISTINCT id, user_id, session_id, event_type,
+         CAST(timezone('UTC', created_at) AS DATE) AS day
+  FROM web_events WHERE CAST(timezone('UTC', created_at) AS DATE) < (SELECT cutoff FROM bounds)),
+buying AS (SELECT DISTINCT user_id, session_id FROM seen
+           WHERE event_type = 'purchase' AND user_id IS NOT NULL)
+SELECT user_id, COUNT(DISTINCT s.session_id) AS sessions,
+       COUNT(*) FILTER (WHERE s.event_type = 'product') AS product_views,
+       COUNT(DISTINCT s.session_id) FILTER (
+         WHERE s.event_type = 'cart' AND (user_id, s.session_id) NOT IN (FROM buying)
+       ) AS abandoned_carts,
+       CAST((SELECT cutoff FROM bounds) - MAX(s.day) AS BIGINT) AS days_since_last_visit
+FROM fmart LEFT JOIN seen s USING (user_id) GROUP BY user_id
+"""
+
+
 def feature_mart(spark: SparkSession, location: str, line_weighted: bool = False) -> DataFrame:
     """The churn and spend feature rows (not written)."""
     return features.churn_clv_features(
@@ -297,6 +317,21 @@ def build_churn_clv_features_mart(
     return read_mart(spark, target)
 
 
+def build_browsing_features_mart(
+    spark: SparkSession, location: str, target: str | None = None
+) -> DataFrame:
+    """Write what every customer of the feature mart did on the site before the cutoff as
+    ``browsing_features``, replacing it whole."""
+    target = target or shop_path(spark, location, "marts", "browsing_features")
+    rows = features.browsing_features(
+        read_source(spark, location, "web_events"),
+        feature_mart(spark, location),
+        cutoff_bounds(spark, location),
+    )
+    write_mart(rows, target)
+    return read_mart(spark, target)
+
+
 def churn_clv_features_line_weighted(spark: SparkSession, location: str) -> DataFrame:
     """The feature mart with monetary and return rate multiplied by the history line count."""
     return feature_mart(spark, location, line_weighted=True)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import utc_date
 from shoplens.functions.literals import literal_frame
-from shoplens.operators import metrics, modeling, splits
+from shoplens.operators import features, metrics, modeling, splits
 from shoplens.plans.features import complete_rows
-from shoplens.session import shop_path
+from shoplens.plans.inputs import cutoff_bounds, sales, users
+from shoplens.session import checkpoint_dir, shop_path
 from shoplens.sources.files import load_model, path_exists, save_model
 from shoplens.sources.marts import read_mart, write_mart
 
@@ -18,6 +23,8 @@ log = logging.getLogger(__name__)
 
 CHURN_MODEL = "churn_classifier"
 SPEND_MODEL = "spend_regressor"
+#: the label window: the cutoff and the 90 days after it
+QUARTER = timedelta(days=91)
 
 
 def _models_dir(spark: SparkSession, models: str | None, location: str) -> str:
@@ -141,3 +148,68 @@ def score_customers(
     target = output or shop_path(spark, location, "marts", "customer_scores")
     write_mart(scored, target)
     return read_mart(spark, target)
+
+
+def backtest_churn_model(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    folds: int = 4,
+    settings: modeling.BoostingSettings = modeling.CHURN_SETTINGS,
+    parallelism: int = 2,
+) -> DataFrame:
+    """Test the churn model as it is used: train on the past, predict the quarter after it.
+
+    Fold ``k`` predicts who buys nothing in the 91 days from ``k`` quarters before the churn
+    cutoff on, with a model trained one quarter earlier; neither sees later sales. The scored
+    users of all folds are written to ``output``, and the measures are taken from there. They
+    are null for a fold whose training users are all churned or all retained.
+    """
+    output = output or shop_path(spark, location, "reports", "churn_backtest")
+    lines, buyers = sales(spark, location), users(spark, location)
+    last = cutoff_bounds(spark, location).first()["cutoff"]
+    cutoffs = [last and last - QUARTER * k for k in range(folds + 1)]
+    label = "churned_next_90d"
+    checkpoint_dir(spark)
+
+    def snapshot(cutoff: date | None) -> DataFrame:
+        """Complete feature rows as of ``cutoff``, stored as two folds use them."""
+        bounds = literal_frame(spark, [(cutoff,)], "cutoff date")
+        end = F.lit(cutoff and cutoff + QUARTER).cast("date")
+        known = lines.where(utc_date("order_created_at") < end)
+        return features.complete_features(features.churn_clv_features(known, buyers, bounds)).checkpoint()
+
+    def scored(fold: tuple[date | None, DataFrame, DataFrame]) -> tuple[int, DataFrame]:
+        """Number of training users, and the test users with their probabilities."""
+        cutoff, test, train = fold
+        size, classes = train.agg(F.count(F.lit(1)), F.count_distinct(label)).first()
+        if classes < 2:
+            rows = test.withColumn("churn_probability", F.lit(None).cast("double"))
+        else:
+            weights = splits.class_weight_table(train.withColumn("split", F.lit("train")), label)
+            model = modeling.train_churn_model(train.join(F.broadcast(weights), label), settings=settings)
+            rows = modeling.churn_scores(model, test)
+        day = F.lit(cutoff).cast("date").alias("test_cutoff")
+        return size, rows.select(day, "user_id", label, "churn_probability")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        snapshots = list(pool.map(snapshot, cutoffs))
+        done = list(pool.map(scored, zip(cutoffs, snapshots, snapshots[1:])))
+    write_mart(reduce(DataFrame.unionByName, (rows for _, rows in done)), output)
+    saved = read_mart(spark, output)
+
+    def measures(cutoff: date | None, train_users: int) -> tuple:
+        test = saved.where(F.col("test_cutoff") == F.lit(cutoff).cast("date"))
+        known = test.where("churn_probability IS NOT NULL").select(
+            F.col(label).alias("label"), F.col("churn_probability").alias("score")
+        )
+        size, rate = test.agg(F.count(F.lit(1)), F.avg(label)).first()
+        ranked = metrics.roc_auc(known).first()[0], metrics.average_precision(known).first()[0]
+        return cutoff, train_users, size, rate, *ranked
+
+    return literal_frame(
+        spark,
+        [measures(cutoff, size) for cutoff, (size, _) in zip(cutoffs, done)],
+        "test_cutoff date, train_users bigint, test_users bigint, churn_rate double, "
+        "roc_auc double, average_precision double",
+    )

@@ -228,3 +228,10 @@ def segment_revenue_by_country(
 ) -> DataFrame:
     """Buyers and revenue per canonical country and RFM segment."""
     return reports.segment_revenue_by_country(_rfm_detail(spark, location, None, mart))
+
+
+def rfm_segment_migration(spark: SparkSession, location: str) -> DataFrame:
+    """How buyers moved between segments since the churn cutoff, new buyers included."""
+    return rfm.segment_migration(
+        sales(spark, location), cutoff_bounds(spark, location), users(spark, location)
+    )

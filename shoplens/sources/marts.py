@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.sources.files import path_exists
+
 #: The nine marts the refresh job maintains.
 MART_NAMES = (
     "rfm_user_features",
@@ -52,3 +54,10 @@ def mart_target(root: str, name: str) -> str:
     if _is_table_name(root):
         return f"{root}.{name}"
     return f"{root.rstrip('/')}/{name}"
+
+
+def mart_exists(spark: SparkSession, target: str) -> bool:
+    """Whether a mart was written completely at ``target``."""
+    if _is_table_name(target):
+        return spark.catalog.tableExists(target)
+    return path_exists(spark, f"{target}/_SUCCESS")

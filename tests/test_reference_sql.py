@@ -76,6 +76,10 @@ CASES = [
     (distributions.export_country_gmv_map, distributions.COUNTRY_GMV_MAP_SQL),
     (distributions.top_countrys_plus_other, distributions.TOP_COUNTRIES_PLUS_OTHER_SQL),
     (distributions.top_categorys_plus_other, distributions.TOP_CATEGORIES_PLUS_OTHER_SQL),
+    (distributions.revenue_by_month, distributions.REVENUE_BY_MONTH_SQL),
+    (cohorts.first_order_conversion, cohorts.FIRST_ORDER_CONVERSION_SQL),
+    (baskets.category_affinity_top_pairs, baskets.CATEGORY_TOP_PARTNERS_SQL),
+    (features.build_browsing_features_mart, features.BROWSING_FEATURES_SQL),
     (streaming.stream_monthly_active_users, distributions.MONTHLY_ACTIVE_USERS_SQL),
     (streaming.stream_country_gmv, distributions.COUNTRY_DISTRIBUTION_SQL),
     (streaming.stream_purchase_funnel, funnel.PURCHASE_FUNNEL_SQL),
