@@ -127,7 +127,7 @@ def export_category_affinity_matrix(
     path = path or shop_path(spark, location, "exports", "category_affinity_matrix")
     rows = baskets.category_affinity_matrix(category_lift(spark, location))
     export_csv(rows.orderBy("category_a", "category_b"), path, single_file=True)
-    return rows
+    return read_csv(spark, path, rows.schema)
 
 
 def category_affinity_top_pairs(spark: SparkSession, location: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shoplens.operators import cohorts
 from shoplens.plans.inputs import buyer_months, sales, users
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
-from shoplens.sources.files import export_csv
+from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 
 _COHORT_CTES = f"""
@@ -118,7 +118,7 @@ def export_cohort_retention_csv(
     path = path or shop_path(spark, location, "exports", "cohort_retention")
     rows = cohort_retention(spark, location).orderBy("cohort_month", "months_since_signup")
     export_csv(rows, path, single_file=True)
-    return rows
+    return read_csv(spark, path, rows.schema)
 
 
 def cohort_matrix(spark: SparkSession, location: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shoplens.plans.inputs import buyer_months, sales, users
 from shoplens.plans.rfm import CANONICAL_COUNTRY_SQL_CTE
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
-from shoplens.sources.files import export_csv
+from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source
 
@@ -137,7 +137,7 @@ def export_country_gmv_map(
     path = path or shop_path(spark, location, "exports", "country_gmv_map")
     rows = reports.country_gmv_map(country_distribution(spark, location))
     export_csv(rows, path, single_file=True)
-    return rows
+    return read_csv(spark, path, rows.schema)
 
 
 def top_countrys_plus_other(

@@ -12,7 +12,7 @@ from shoplens.operators import reports, rfm
 from shoplens.plans.inputs import cutoff_bounds, sales, users
 from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
-from shoplens.sources.files import export_csv
+from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source
 
@@ -220,7 +220,7 @@ def export_rfm_user_detail(
     path = path or shop_path(spark, location, "exports", "rfm_user_detail")
     detail = _rfm_detail(spark, location, country, mart)
     export_csv(detail, path)
-    return detail
+    return read_csv(spark, path, detail.schema)
 
 
 def segment_revenue_by_country(

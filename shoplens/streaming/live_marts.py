@@ -10,12 +10,19 @@ through ``foreachBatch``, replacing the output mart on each batch, which makes a
 batch harmless; the checkpoint keeps source progress and de-duplication state, so a restart
 neither loses nor double counts rows.
 
+One buyer and one crawler session each hold about a tenth of the rows, and streaming
+de-duplication shuffles every row by its key. So repeated keys are dropped within each task
+first (:func:`_combined`), and such a key reaches its task once for some thousand rows.
+
 De-duplication state grows with the distinct keys (line ids, buyer-months, sessions); on a
 cluster use a disk-backed state store (RocksDB) for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +64,17 @@ def _valid_lines_stream(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _combined(rows: DataFrame) -> DataFrame:
+    """``rows`` without those that repeat another one close by in the same task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def _paths(spark: SparkSession, location: str, name: str, output: str | None,
            checkpoint: str | None) -> tuple[str, str]:
     output = output or shop_path(spark, location, "live_marts", name)
@@ -88,8 +106,9 @@ def start_monthly_active_users(
     output, checkpoint = _paths(spark, location, "monthly_active_users", output, checkpoint)
     pairs = _valid_lines_stream(spark, location).select(
         utc_month("created_at").alias("month"), "user_id"
-    ).dropDuplicates(["month", "user_id"])
-    counts = pairs.groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    first_seen = _combined(pairs).dropDuplicates(["month", "user_id"])
+    counts = first_seen.groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))
     return _start(counts, output, checkpoint, lambda b: b, until_caught_up,
                   "monthly_active_users")
 
@@ -125,7 +144,7 @@ def start_country_gmv(
             )
         ),
     )
-    first_seen = keyed.dropDuplicates(["kind", "line_id", "country", "buyer"])
+    first_seen = _combined(keyed).dropDuplicates(["kind", "line_id", "country", "buyer"])
     totals = first_seen.groupBy("country").agg(
         F.count_if(F.col("kind") == "buyer").cast("bigint").alias("users"),
         F.sum(F.when(F.col("kind") == "line", F.col("gmv"))).cast("double").alias("gmv"),
@@ -158,7 +177,7 @@ def start_purchase_funnel(
         "browser",
         F.explode(F.array(F.lit("sessions"), step_mark)).alias("mark"),
     ).where(F.col("mark").isNotNull())
-    first_seen = marks.dropDuplicates(["session_id", "traffic_source", "browser", "mark"])
+    first_seen = _combined(marks).dropDuplicates(["session_id", "traffic_source", "browser", "mark"])
     count_cols = ["sessions"] + [f"sessions_{flag}" for flag, _ in FUNNEL_STEPS]
     counts = first_seen.groupBy("traffic_source", "browser").agg(
         *[F.count_if(F.col("mark") == c).alias(c) for c in count_cols]

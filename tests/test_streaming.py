@@ -19,6 +19,7 @@ from shoplens.streaming import (
     stream_monthly_active_users,
     stream_purchase_funnel,
 )
+from shoplens.streaming.live_marts import _combined
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -73,3 +74,13 @@ def test_live_marts_equal_batch_marts(spark, arriving_shop, scratch):
     for job, batch in jobs:
         got = job(spark, root, output=f"{out}/{job.__name__}", checkpoint=f"{out}/ck/{job.__name__}")
         assert_same_rows(got.toPandas(), batch().toPandas())
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    rows = spark.range(0, 40_000, 1, 4).selectExpr(
+        "IF(id % 10 < 9, 'crawler', CAST(id AS STRING)) AS session", "IF(id % 2 = 0, NULL, 1.5) AS mark"
+    )
+    combined = _combined(rows)
+    assert combined.distinct().exceptAll(rows.distinct()).count() == 0
+    assert combined.distinct().count() == rows.distinct().count()
+    assert combined.where("session = 'crawler'").count() <= 16
