@@ -20,8 +20,9 @@ from shoplens.llm.frames import stored
 
 #: vectors that the codebooks are fitted on, chosen by a hash of their ids
 CODEBOOK_ROWS = 20_000
-#: codewords of each half at most
-MAX_CODEWORDS = 128
+#: codewords of each half at most; enough for 268 million vectors of one label in cells of one
+#: block each, and cells of more vectors are cut into several blocks
+MAX_CODEWORDS = 512
 #: vectors of a cell that are compared as one block
 BLOCK_VECTORS = 1024
 
@@ -61,9 +62,11 @@ def codeword_bounds(halves: np.ndarray, codebook: np.ndarray) -> tuple[np.ndarra
 
 def visited_cells(first: np.ndarray, second: np.ndarray, reach: float) -> np.ndarray:
     """Cells of the grid in the order of their bounds, as far as the sum is within ``reach``."""
-    sums = (first[:, None] + second[None, :]).ravel()
+    rows, columns = np.flatnonzero(first <= reach), np.flatnonzero(second <= reach)
+    sums = (first[rows][:, None] + second[columns]).ravel()
+    cells = (rows[:, None] * len(second) + columns).ravel()
     order = np.argsort(sums, kind="stable")
-    return order[: np.searchsorted(sums[order], reach, side="right")]
+    return cells[order[: np.searchsorted(sums[order], reach, side="right")]]
 
 
 def _place(codebooks: tuple[np.ndarray, np.ndarray], reach: float):
