@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from shoplens.operators import baskets
 from shoplens.plans.inputs import sales, users, valid_lines_with_repeats
 from shoplens.plans.staging import VALID_LINES_SQL
-from shoplens.session import shop_path
+from shoplens.session import checkpoint_dir, shop_path
 from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 
@@ -141,7 +141,8 @@ def single_category_order_share(spark: SparkSession, location: str) -> DataFrame
 
 
 def _itemsets_and_count(spark: SparkSession, location: str, min_support: float):
-    matrix = basket_matrix(spark, location).persist()
+    checkpoint_dir(spark)
+    matrix = basket_matrix(spark, location).checkpoint()
     n = matrix.count()
     return baskets.frequent_itemsets(matrix, min_support, n_baskets=n), n
 
