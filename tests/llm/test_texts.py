@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import bpe, chat, contamination, language, quality, toxicity
 
 
@@ -73,6 +74,13 @@ def test_language_of_held_out_texts(spark):
     assert {r["language"]["lang_pred"] for r in nothing} == {"und"}
 
 
+def test_corpus_without_named_languages_is_kept(spark):
+    rows = [(1, "tho nen ing"), (2, "中文"), (3, None), (4, " 12 !\n"), (5, "")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "CAST(NULL AS string) AS lang")
+    kept = corpus_pipeline.keep_identified_languages(spark, frame, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(1, "tho nen ing", None), (2, "中文", None)]
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(7)
     good = [_text(rng, "tho nen ing er que", 80) + "." for _ in range(150)]
