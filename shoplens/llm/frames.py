@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,20 +83,24 @@ def with_text_results(
     text: str,
     into: str,
     fields: T.StructType,
-    start: Callable[[], Callable[[list[bytes | None]], Sequence[Sequence]]],
+    start: Callable[[], Callable[..., Sequence[Sequence]]],
     keep_text: bool = True,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """``frame`` plus a struct column ``into`` computed in Python from each whole text.
 
     ``start`` is called once per task and returns the function that turns a list of UTF-8 texts
-    (or None) into one sequence of values per field. No row is shuffled.
+    (or None), and a list for each of the expressions ``also``, into one sequence of values per
+    field. No row is shuffled. A column that is named as ``into`` is replaced.
     """
-    kept = [c for c in frame.columns if keep_text or c != text]
+    kept = [c for c in frame.columns if c.lower() != into.lower() and (keep_text or c != text)]
     source = frame.select(
         F.col(f"`{text}`").cast("binary").alias("t"),
+        *(column.alias(f"a{i}") for i, column in enumerate(also)),
         *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)),
     )
-    carried = source.drop("t").schema
+    inputs = 1 + len(also)
+    carried = source.schema[inputs:]
     schema = T.StructType(
         [*carried, *(T.StructField(f"r{i}", f.dataType) for i, f in enumerate(fields))]
     )
@@ -108,9 +112,9 @@ def with_text_results(
         types = [to_arrow_type(f.dataType) for f in fields]
         for batch in batches:
             for part in text_slices(batch, 0):
-                results = work(part.column(0).to_pylist())
+                results = work(*(column.to_pylist() for column in part.columns[:inputs]))
                 arrays = [pa.array(r, type=t) for r, t in zip(results, types)]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *arrays], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[inputs:], *arrays], names=schema.names)
 
     done = source.mapInArrow(run, schema)
     return done.select(

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, contamination, embeddings, language, lines, passages, quality, simhash, toxicity
+from shoplens.llm import (
+    bpe,
+    contamination,
+    embeddings,
+    infilling,
+    language,
+    lines,
+    passages,
+    quality,
+    simhash,
+    toxicity,
+)
 from shoplens.llm.frames import read_table
 
 
@@ -95,3 +106,19 @@ def documents_without_repeated_passages(spark: SparkSession, location: str) -> D
     """How much of every document earlier ones already have, and a checksum of the rest."""
     documents = read_table(spark, location, "documents")
     return passages.remove_repeated_passages(documents, keep_text=False).drop("kept")
+
+
+def infilling_documents(spark: SparkSession, location: str) -> DataFrame:
+    """How every document was rearranged for infilling, with checksums of the output and the text back."""
+    documents = read_table(spark, location, "documents").select("doc_id", "text")
+    made = infilling.rearrange_documents(documents, keep_text=False).select("doc_id", "infilling.*")
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
