@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    bit_slices,
     bpe,
     contamination,
     embeddings,
@@ -23,7 +24,7 @@ from shoplens.llm import (
     simhash,
     toxicity,
 )
-from shoplens.llm.frames import read_table
+from shoplens.llm.frames import read_table, stored
 
 
 def word_vocabulary() -> str:
@@ -122,3 +123,10 @@ def infilling_documents(spark: SparkSession, location: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth embedding."""
+    vectors = read_table(spark, location, "embeddings").select("vec_id", "embedding")
+    index = stored(bit_slices.build_index(vectors))
+    return bit_slices.search_index(index, vectors.where(F.col("vec_id") % 50 == 0), k=5)
