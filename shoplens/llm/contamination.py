@@ -10,22 +10,18 @@ with a document are tiled against it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.frames import stored, unused_name, with_text_results
+from shoplens.llm.frames import stored, text_blocks, unused_name, with_text_results
 
 #: shortest run of words that counts as a piece
 MIN_WORDS = 5
 #: share of an item's words that the pieces must cover
 MIN_COVERAGE = 0.8
-#: characters of benchmark text sent to the executors at once; a larger benchmark takes several
-#: passes over the documents
-BLOCK_CHARS = 8_000_000
 
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -133,19 +129,6 @@ class Items:
         return max(coverage.values()), sorted(i for i, c in coverage.items() if c >= least)
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of at most ``BLOCK_CHARS`` characters, or of one longer item."""
-    block, size = [], 0
-    rows = benchmark.select(F.col(item).cast("long").alias("i"), F.col(text).alias("t")).dropna()
-    for row in rows.distinct().toLocalIterator():
-        if block and size + len(row["t"]) > BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-        block.append((row["i"], row["t"]))
-        size += len(row["t"])
-    yield block
-
-
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -160,9 +143,10 @@ def find_leaks(
     ``items`` are the ids of the items covered by ``min_coverage`` or more, ``coverage`` is the
     largest share of any item. Null texts cover nothing. Items without id or text, and items of
     fewer than five words, are never found. An empty benchmark leaves every document clean.
+    A larger benchmark takes several passes over the documents. A column named as ``into`` is replaced.
     """
     frame, so_far = documents, None
-    for block in _blocks(benchmark, item, item_text):
+    for block in text_blocks(benchmark, item, item_text):
         if so_far:
             frame = stored(frame)
         name = unused_name(frame, "leaks_of_block")
@@ -185,4 +169,4 @@ def find_leaks(
             )
             frame = frame.withColumn(so_far, both).drop(name)
         so_far = so_far or name
-    return frame.withColumnRenamed(so_far, into)
+    return frame.drop(into).withColumnRenamed(so_far, into)

@@ -51,6 +51,26 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+#: characters of a table's texts that are held by the driver and sent to the executors at once
+BLOCK_CHARS = 8_000_000
+
+
+def text_blocks(table: DataFrame, key: str, text: str) -> Iterator[list[tuple[int, str]]]:
+    """Distinct keys and texts in blocks of at most ``BLOCK_CHARS`` characters, or of one longer text.
+
+    Rows without a key or text are left out. An empty table gives one empty block.
+    """
+    block, size = [], 0
+    rows = table.select(F.col(key).cast("long").alias("i"), F.col(text).alias("t")).dropna()
+    for row in rows.distinct().toLocalIterator():
+        if block and size + len(row["t"]) > BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+        block.append((row["i"], row["t"]))
+        size += len(row["t"])
+    yield block
+
+
 #: rows of a few numbers each that may be copied to every executor, some tens of megabytes
 BROADCAST_ROWS = 500_000
 

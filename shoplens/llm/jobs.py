@@ -18,6 +18,7 @@ from shoplens.llm import (
     embeddings,
     infilling,
     language,
+    lexical_search,
     lines,
     passages,
     quality,
@@ -130,3 +131,9 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     vectors = read_table(spark, location, "embeddings").select("vec_id", "embedding")
     index = stored(bit_slices.build_index(vectors))
     return bit_slices.search_index(index, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item by their terms."""
+    documents = read_table(spark, location, "documents").select("doc_id", "text")
+    return lexical_search.rank_documents(documents, read_table(spark, location, "benchmark"))

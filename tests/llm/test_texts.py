@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplens.llm import bpe, chat, contamination, language, quality, toxicity
+from shoplens.llm import bpe, chat, contamination, frames, language, quality, toxicity
 
 
 def test_chat_round_trip(spark):
@@ -124,8 +124,8 @@ def test_reordered_leaks_are_found(spark, monkeypatch):
         "too short": [],
     }
     frame = spark.createDataFrame([(t,) for t in [*cases, None]], "text string")
-    for size in (contamination.BLOCK_CHARS, 20):  # all items at once, and one block for each
-        monkeypatch.setattr(contamination, "BLOCK_CHARS", size)
+    for size in (frames.BLOCK_CHARS, 20):  # all items at once, and one block for each
+        monkeypatch.setattr(frames, "BLOCK_CHARS", size)
         found = {r["text"]: r["leaks"]["items"] for r in contamination.find_leaks(frame, benchmark).collect()}
         assert found == cases | {None: []}
     clean = contamination.find_leaks(frame, benchmark.limit(0)).select("leaks.coverage").distinct().collect()
