@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import shutil
 import tempfile
@@ -45,10 +46,26 @@ def stored(frame: DataFrame) -> DataFrame:
     Later stages read the files, so a lost executor costs no recomputation of what went before.
     The files stay until the checkpoint folder is cleaned.
     """
-    spark = frame.sparkSession
-    path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    return _written(frame, f"{checkpoint_dir(frame.sparkSession)}/{uuid.uuid4().hex}")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def passing_storage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`stored` whose files are deleted when the block ends.
+
+    What is needed later must be stored outside before that.
+    """
+    folder = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 #: characters of a table's texts that are held by the driver and sent to the executors at once
