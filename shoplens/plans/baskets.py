@@ -10,77 +10,12 @@ from pyspark.sql import types as T
 
 from shoplens.operators import baskets
 from shoplens.plans.inputs import sales, users, valid_lines_with_repeats
-from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import checkpoint_dir, shop_path
 from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 
 log = logging.getLogger(__name__)
 
-_BASKET_CTES = f"""
-{VALID_LINES_SQL},
-baskets AS (SELECT DISTINCT order_id, category FROM valid),
-pairs AS (
-  SELECT a.category AS category_a, b.category AS category_b,
-         COUNT(DISTINCT a.order_id) AS co_purchase_orders
-  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.category < b.category
-  GROUP BY 1, 2),
-counts AS (
-  SELECT category, COUNT(*) AS n_orders,
-         (SELECT COUNT(DISTINCT order_id) FROM baskets) AS total_orders
-  FROM baskets WHERE category IS NOT NULL GROUP BY category),
-lift AS (
-  SELECT p.category_a, p.category_b, p.co_purchase_orders,
-         p.co_purchase_orders::DOUBLE * ca.total_orders / (ca.n_orders::DOUBLE * cb.n_orders)
-           AS lift
-  FROM pairs p JOIN counts ca ON p.category_a = ca.category
-  JOIN counts cb ON p.category_b = cb.category),
-matrix AS (
-  SELECT order_id, list_sort(list(DISTINCT category)) AS categories
-  FROM baskets WHERE category IS NOT NULL GROUP BY order_id)
-"""
-
-#: Reference SQL: the order-category basket mart.
-ORDER_CATEGORY_BASKETS_SQL = f"WITH {_BASKET_CTES} SELECT * FROM baskets"
-
-#: Reference SQL: the category pair mart.
-CATEGORY_PAIRS_SQL = f"WITH {_BASKET_CTES} SELECT * FROM pairs"
-
-#: Reference SQL: one sorted category set per order.
-BASKET_MATRIX_SQL = f"WITH {_BASKET_CTES} SELECT * FROM matrix"
-
-#: Reference SQL: orders per category and the total order count.
-CATEGORY_ORDER_COUNTS_SQL = f"WITH {_BASKET_CTES} SELECT * FROM counts"
-
-#: Reference SQL: lift of every co-bought pair.
-CATEGORY_LIFT_SQL = f"WITH {_BASKET_CTES} SELECT * FROM lift"
-
-#: Reference SQL: the lift table in both directions.
-CATEGORY_AFFINITY_MATRIX_SQL = f"""
-WITH {_BASKET_CTES}
-SELECT * FROM lift
-UNION ALL SELECT category_b, category_a, co_purchase_orders, lift FROM lift
-"""
-
-#: Reference SQL: the strongest partner of each category by lift.
-CATEGORY_TOP_PARTNERS_SQL = f"""
-WITH {_BASKET_CTES},
-mirrored AS (SELECT * FROM lift
-         UNION ALL SELECT category_b, category_a, co_purchase_orders, lift FROM lift)
-SELECT category_a AS category, category_b AS partner, co_purchase_orders, lift
-FROM mirrored JOIN counts ON category_b = category
-QUALIFY ROW_NUMBER() OVER (
-  PARTITION BY category_a ORDER BY co_purchase_orders / n_orders DESC, category_b) = 1
-"""
-
-#: Reference SQL: share of orders with exactly one category.
-SINGLE_CATEGORY_ORDER_SHARE_SQL = f"""
-WITH {_BASKET_CTES}
-SELECT COUNT(*) AS orders, COUNT(*) FILTER (WHERE len(categories) = 1) AS single_category_orders,
-       COUNT(*) FILTER (WHERE len(categories) = 1) / COUNT(*) AS share
-FROM matrix
-"""
-
 
 def _baskets(spark: SparkSession, location: str) -> DataFrame:
     # Baskets are sets of (order, category): repeated lines cannot change them.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import clv
 from shoplens.operators.clv import BgNbdParams, GammaGammaParams
-from shoplens.plans.features import FEATURE_SQL_CTES
 from shoplens.plans.features import complete_rows
 from shoplens.session import shop_path
 from shoplens.sources.marts import write_mart
@@ -21,22 +20,6 @@ FIXED_BGNBD = BgNbdParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
 #: Fixed Gamma-Gamma parameters for valuing users without a fit.
 FIXED_GAMMA_GAMMA = GammaGammaParams(p=6.25, q=3.74, gamma=15.44)
 
-#: Reference SQL: lifetime-value inputs.
-CLV_INPUTS_SQL = f"""
-WITH {FEATURE_SQL_CTES}
-SELECT user_id, GREATEST(frequency - 1, 0)::BIGINT AS x, tenure_days AS t_x,
-       (recency_days + tenure_days)::BIGINT AS t_obs, avg_order_value AS m
-FROM complete WHERE avg_order_value > 0
-"""
-
-#: Reference SQL: expected order value at the fixed Gamma-Gamma parameters.
-EXPECTED_ORDER_VALUE_SQL = f"""
-WITH {FEATURE_SQL_CTES},
-i AS (SELECT user_id, GREATEST(frequency - 1, 0) AS x, avg_order_value AS m
-      FROM complete WHERE avg_order_value > 0)
-SELECT user_id, 6.25 * (15.44 + m * x) / (6.25 * x + 3.74 - 1) AS expected_order_value FROM i
-"""
-
 
 def clv_inputs(spark: SparkSession, location: str) -> DataFrame:
     """Per-user repeat count, purchase span, observation time and mean order value."""

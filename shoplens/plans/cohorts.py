@@ -10,72 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cohorts
 from shoplens.plans.inputs import buyer_months, sales, users
-from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
 from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 
-_COHORT_CTES = f"""
-{VALID_LINES_SQL},
-act AS (SELECT DISTINCT user_id, traffic_source, DATE_TRUNC('month', line_date)::DATE AS activity_month
-        FROM valid),
-coh AS (SELECT user_id, MIN(activity_month) AS cohort_month FROM act GROUP BY user_id)
-"""
-
-#: Reference SQL: each buyer's cohort month.
-FIRST_ORDER_COHORTS_SQL = f"WITH {_COHORT_CTES} SELECT user_id, cohort_month FROM coh"
-
-#: Reference SQL: distinct buyer-months.
-MONTHLY_ACTIVITY_SQL = f"WITH {_COHORT_CTES} SELECT DISTINCT user_id, activity_month FROM act"
-
-#: Reference SQL: buyers per cohort month.
-COHORT_SIZES_SQL = f"""
-WITH {_COHORT_CTES} SELECT cohort_month, COUNT(*) AS cohort_users FROM coh GROUP BY cohort_month
-"""
-
-#: Reference SQL: the cohort retention mart.
-COHORT_RETENTION_SQL = f"""
-WITH {_COHORT_CTES},
-sizes AS (SELECT cohort_month, COUNT(*) AS cohort_users FROM coh GROUP BY cohort_month),
-pairs AS (SELECT DISTINCT user_id, activity_month FROM act),
-cnt AS (
-  SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.activity_month) AS BIGINT)
-           AS months_since_signup, COUNT(*) AS active_users
-  FROM pairs a JOIN coh c USING (user_id) GROUP BY 1, 2)
-SELECT cnt.cohort_month, months_since_signup, active_users, cohort_users,
-       active_users / cohort_users AS retention_rate
-FROM cnt JOIN sizes USING (cohort_month)
-"""
-
-#: Reference SQL: cohort retention split by the buyer's traffic source.
-COHORT_RETENTION_BY_SOURCE_SQL = f"""
-WITH {_COHORT_CTES},
-sizes AS (SELECT a.traffic_source, c.cohort_month, COUNT(DISTINCT user_id) AS cohort_users
-          FROM act a JOIN coh c USING (user_id) GROUP BY 1, 2),
-cnt AS (
-  SELECT a.traffic_source, c.cohort_month,
-         CAST(datediff('month', c.cohort_month, a.activity_month) AS BIGINT) AS months_since_signup,
-         COUNT(DISTINCT user_id) AS active_users
-  FROM act a JOIN coh c USING (user_id) GROUP BY 1, 2, 3)
-SELECT cnt.traffic_source, cnt.cohort_month, months_since_signup, active_users, cohort_users,
-       active_users / cohort_users AS retention_rate
-FROM cnt JOIN sizes ON cnt.cohort_month = sizes.cohort_month
- AND cnt.traffic_source IS NOT DISTINCT FROM sizes.traffic_source
-"""
-
-#: Reference SQL: sign-ups and first orders per traffic source and month of sign-up.
-FIRST_ORDER_CONVERSION_SQL = f"""
-WITH {VALID_LINES_SQL},
-joined AS (
-  SELECT traffic_source, CAST(timezone('UTC', created_at) AS DATE) AS day,
-         (SELECT MIN(line_date) FROM valid WHERE valid.user_id = shop_users.id) AS first_day
-  FROM shop_users)
-SELECT traffic_source, DATE_TRUNC('month', day)::DATE AS signup_month, COUNT(*) AS signups,
-       COUNT(first_day) AS buyers, COUNT(first_day) / COUNT(*) AS conversion_rate,
-       AVG(first_day - day) AS avg_days_to_first_order
-FROM joined GROUP BY 1, 2
-"""
-
 
 def first_order_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Each buyer's acquisition cohort: the month of the first valid purchase."""

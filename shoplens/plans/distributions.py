@@ -9,70 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import reports, staging
 from shoplens.plans.inputs import buyer_months, sales, users
-from shoplens.plans.rfm import CANONICAL_COUNTRY_SQL_CTE
-from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
 from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source
 
-_DIST_CTES = f"""
-{VALID_LINES_SQL},
-countries AS (SELECT country, COUNT(DISTINCT user_id) AS users, SUM(sale_price) AS gmv
-              FROM valid GROUP BY country),
-categories AS (SELECT category, COUNT(DISTINCT user_id) AS users, SUM(sale_price) AS gmv
-               FROM valid GROUP BY category),
-mau AS (SELECT DATE_TRUNC('month', line_date)::DATE AS month, COUNT(DISTINCT user_id) AS active_users
-        FROM valid GROUP BY 1)
-"""
-
-#: Reference SQL: buyers and GMV per raw country.
-COUNTRY_DISTRIBUTION_SQL = f"WITH {_DIST_CTES} SELECT * FROM countries"
-
-#: Reference SQL: buyers and GMV per raw category.
-CATEGORY_DISTRIBUTION_SQL = f"WITH {_DIST_CTES} SELECT * FROM categories"
-
-#: Reference SQL: distinct buyers per month.
-MONTHLY_ACTIVE_USERS_SQL = f"WITH {_DIST_CTES} SELECT * FROM mau"
-
-#: Reference SQL: buyers, orders and GMV per month.
-REVENUE_BY_MONTH_SQL = f"""
-WITH {VALID_LINES_SQL}
-SELECT DATE_TRUNC('month', line_date)::DATE AS month, COUNT(DISTINCT user_id) AS active_users,
-       COUNT(DISTINCT order_id) AS orders, SUM(sale_price) AS gmv
-FROM valid GROUP BY 1
-"""
-
-#: Reference SQL: canonical country per user.
-CANONICAL_COUNTRIES_SQL = f"WITH {CANONICAL_COUNTRY_SQL_CTE} SELECT * FROM canon"
-
-#: Reference SQL: buyers and GMV per canonical country.
-COUNTRY_GMV_MAP_SQL = f"""
-WITH {_DIST_CTES}
-SELECT CASE country WHEN 'Brasil' THEN 'Brazil' WHEN 'Deutschland' THEN 'Germany'
-       ELSE country END AS country, SUM(users)::BIGINT AS users, SUM(gmv) AS gmv
-FROM countries WHERE country IS NOT NULL GROUP BY 1
-"""
-
-
-def _top_plus_other_sql(table: str, dim: str) -> str:
-    return f"""
-WITH {_DIST_CTES},
-ranked AS (SELECT {dim}, users,
-                  ROW_NUMBER() OVER (ORDER BY users DESC, {dim} ASC NULLS LAST) AS rn
-           FROM {table})
-SELECT {dim}, users FROM ranked WHERE rn <= 9
-UNION ALL
-SELECT '其他', SUM(users)::BIGINT FROM ranked WHERE rn > 9 HAVING COUNT(*) > 0
-"""
-
-
-#: Reference SQL: top nine countries by buyers plus an "other" row.
-TOP_COUNTRIES_PLUS_OTHER_SQL = _top_plus_other_sql("countries", "country")
-
-#: Reference SQL: top nine categories by buyers plus an "other" row.
-TOP_CATEGORIES_PLUS_OTHER_SQL = _top_plus_other_sql("categories", "category")
-
 
 def country_distribution(spark: SparkSession, location: str) -> DataFrame:
     """Buyers and GMV per raw country (not written)."""

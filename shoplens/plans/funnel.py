@@ -9,64 +9,6 @@ from shoplens.session import shop_path
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source
 
-_FUNNEL_CTES = """
-flags AS (
-  SELECT session_id, traffic_source, browser,
-         COALESCE(BOOL_OR(event_type = 'product'), false) AS viewed_product,
-         COALESCE(BOOL_OR(event_type = 'cart'), false) AS added_to_cart,
-         COALESCE(BOOL_OR(event_type = 'purchase'), false) AS purchased
-  FROM web_events GROUP BY session_id, traffic_source, browser),
-funnel AS (
-  SELECT traffic_source, browser, COUNT(*) AS sessions,
-         COUNT(*) FILTER (WHERE viewed_product) AS sessions_viewed_product,
-         COUNT(*) FILTER (WHERE added_to_cart) AS sessions_added_to_cart,
-         COUNT(*) FILTER (WHERE purchased) AS sessions_purchased
-  FROM flags GROUP BY traffic_source, browser),
-mart AS (
-  SELECT *,
-    CASE WHEN sessions_viewed_product = 0 THEN NULL
-         ELSE sessions_added_to_cart / sessions_viewed_product END AS view_to_cart_rate,
-    CASE WHEN sessions_added_to_cart = 0 THEN NULL
-         ELSE sessions_purchased / sessions_added_to_cart END AS cart_to_purchase_rate,
-    CASE WHEN sessions = 0 THEN NULL ELSE sessions_purchased / sessions END
-      AS overall_conversion_rate
-  FROM funnel),
-by_source AS (
-  SELECT traffic_source, SUM(sessions)::BIGINT AS sessions,
-         SUM(sessions_viewed_product)::BIGINT AS sessions_viewed_product,
-         SUM(sessions_added_to_cart)::BIGINT AS sessions_added_to_cart,
-         SUM(sessions_purchased)::BIGINT AS sessions_purchased
-  FROM mart WHERE traffic_source IS NOT NULL GROUP BY traffic_source)
-"""
-
-#: Reference SQL: per-session step flags.
-SESSION_FLAGS_SQL = f"WITH {_FUNNEL_CTES} SELECT * FROM flags"
-
-#: Reference SQL: the purchase funnel mart.
-PURCHASE_FUNNEL_SQL = f"WITH {_FUNNEL_CTES} SELECT * FROM mart"
-
-#: Reference SQL: funnel counts per traffic source.
-FUNNEL_BY_SOURCE_SQL = f"WITH {_FUNNEL_CTES} SELECT * FROM by_source"
-
-#: Reference SQL: overall funnel stages.
-FUNNEL_STAGES_SQL = f"""
-WITH {_FUNNEL_CTES},
-t AS (SELECT COALESCE(SUM(sessions), 0) AS s, COALESCE(SUM(sessions_viewed_product), 0) AS v,
-             COALESCE(SUM(sessions_added_to_cart), 0) AS c,
-             COALESCE(SUM(sessions_purchased), 0) AS p FROM by_source)
-SELECT 1::BIGINT AS stage_order, 'sessions' AS stage, s::BIGINT AS sessions FROM t
-UNION ALL SELECT 2, 'viewed_product', v::BIGINT FROM t
-UNION ALL SELECT 3, 'added_to_cart', c::BIGINT FROM t
-UNION ALL SELECT 4, 'purchased', p::BIGINT FROM t
-"""
-
-#: Reference SQL: the twenty channels with most sessions.
-TOP_FUNNEL_CHANNELS_SQL = f"""
-WITH {_FUNNEL_CTES}
-SELECT * FROM mart
-ORDER BY sessions DESC, traffic_source ASC NULLS LAST, browser ASC NULLS LAST LIMIT 20
-"""
-
 
 def _events(spark: SparkSession, location: str) -> DataFrame:
     return read_source(spark, location, "web_events")

@@ -10,133 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import reports, rfm
 from shoplens.plans.inputs import cutoff_bounds, sales, users
-from shoplens.plans.staging import VALID_LINES_SQL
 from shoplens.session import shop_path
 from shoplens.sources.files import export_csv, read_csv
 from shoplens.sources.marts import read_mart, write_mart
 from shoplens.sources.tables import read_source
 
-def _fifth(order: str) -> str:
-    """SQL for the fifth (1 to 5) of a row in ``order``; the first fifths take the remainder."""
-    place = f"(row_number() OVER (ORDER BY {order}) - 1)"
-    few, extra = "(count(*) OVER () // 5)", "(count(*) OVER () % 5)"
-    return (
-        f"CAST(CASE WHEN {place} < {extra} * ({few} + 1) THEN {place} // ({few} + 1)"
-        f" ELSE {extra} + ({place} - {extra} * ({few} + 1)) // greatest({few}, 1) END + 1 AS BIGINT)"
-    )
-
-
-#: DuckDB CTEs giving ``metrics``, ``fifths`` and ``mart`` (the RFM mart) after the valid lines.
-#: Segments are the first matching row of a table of score ranges.
-RFM_MART_SQL_CTES = f"""
-{VALID_LINES_SQL},
-metrics AS (
-  SELECT user_id, count(*) AS frequency, sum(list_sum(prices)) AS monetary,
-         CAST((SELECT max_day FROM bounds) - max(list_min(days)) AS BIGINT) AS recency_days,
-         CAST(max(list_min(days)) - min(list_min(days)) AS BIGINT) AS tenure_days,
-         avg(CAST(list_contains(sent_back, true) AS DOUBLE)) AS return_rate
-  FROM (SELECT user_id, list(sale_price) AS prices, list(returned_at IS NOT NULL) AS sent_back,
-               list(CAST(timezone('UTC', order_created_at) AS DATE)) AS days
-        FROM valid GROUP BY user_id, order_id)
-  GROUP BY user_id
-),
-fifths AS (
-  SELECT *, {_fifth("recency_days DESC, user_id")} AS r_score,
-         {_fifth("frequency, user_id")} AS f_score,
-         {_fifth("round(monetary, 6), user_id")} AS m_score
-  FROM metrics
-),
-segments(place, r_low, r_high, f_low, f_high, m_low, label) AS (
-  VALUES (1, 4, 5, 4, 5, 4, '高价值活跃用户'), (2, 1, 2, 4, 5, 4, '高价值流失预警'),
-         (3, 4, 5, 1, 2, 1, '新用户/潜力用户'), (4, 1, 2, 1, 2, 1, '沉睡/低价值用户'),
-         (5, 1, 5, 1, 5, 1, '一般用户')
-),
-mart AS (
-  SELECT user_id, frequency, monetary, recency_days, tenure_days, return_rate,
-         r_score, f_score, m_score, r_score + f_score + m_score AS rfm_total,
-         (SELECT min_by(label, place) FROM segments
-          WHERE r_score BETWEEN r_low AND r_high AND f_score BETWEEN f_low AND f_high
-            AND m_score >= m_low) AS user_segment
-  FROM fifths
-)
-"""
-
-#: Reference SQL: per-buyer RFM metrics.
-RFM_METRICS_SQL = f"WITH {RFM_MART_SQL_CTES} SELECT * FROM metrics"
-
-#: Reference SQL: RFM quintile scores.
-RFM_SCORES_SQL = f"""
-WITH {RFM_MART_SQL_CTES}
-SELECT user_id, recency_days, frequency, monetary, r_score, f_score, m_score,
-       r_score + f_score + m_score AS rfm_total
-FROM fifths
-"""
-
-#: Reference SQL: the RFM mart.
-RFM_MART_SQL = f"WITH {RFM_MART_SQL_CTES} SELECT * FROM mart"
-
-#: Reference SQL: segment summary in display order, empty segments kept.
-SEGMENT_SUMMARY_SQL = f"""
-WITH {RFM_MART_SQL_CTES},
-segs(display_rank, user_segment) AS (VALUES
-  (1, '高价值活跃用户'), (2, '新用户/潜力用户'), (3, '一般用户'),
-  (4, '沉睡/低价值用户'), (5, '高价值流失预警')),
-agg AS (SELECT user_segment, COUNT(*) AS users, SUM(monetary) AS gmv,
-               AVG(return_rate) AS avg_return_rate FROM mart GROUP BY user_segment)
-SELECT CAST(s.display_rank AS BIGINT) AS display_rank, s.user_segment, a.users,
-       a.users / (SELECT COUNT(*) FROM mart) AS user_share, a.gmv, a.avg_return_rate
-FROM segs s LEFT JOIN agg a USING (user_segment)
-ORDER BY display_rank
-"""
-
-#: Reference SQL: overview KPIs.
-OVERVIEW_KPIS_SQL = f"""
-WITH {RFM_MART_SQL_CTES}
-SELECT COUNT(*) AS users, SUM(monetary) AS gmv, SUM(monetary) / SUM(frequency) AS avg_order_value,
-       AVG(return_rate) AS avg_return_rate
-FROM mart
-"""
-
-#: Reference SQL: quadrants at the median frequency and monetary value.
-RFM_QUADRANTS_SQL = f"""
-WITH {RFM_MART_SQL_CTES},
-med AS (SELECT MEDIAN(frequency) AS mf, MEDIAN(monetary) AS mm FROM mart),
-lv AS (
-  SELECT user_id, frequency, monetary,
-         CASE WHEN frequency > mf THEN 'high' ELSE 'low' END AS frequency_level,
-         CASE WHEN monetary > mm THEN 'high' ELSE 'low' END AS monetary_level
-  FROM mart, med)
-SELECT *, frequency_level || '_' || monetary_level AS quadrant FROM lv
-"""
-
-#: DuckDB CTE ``canon``: canonical country per user.
-CANONICAL_COUNTRY_SQL_CTE = """
-canon AS (
-  SELECT id AS user_id, country AS raw_country,
-         CASE country WHEN 'Brasil' THEN 'Brazil' WHEN 'Deutschland' THEN 'Germany'
-              ELSE country END AS country
-  FROM shop_users)
-"""
-
-#: Reference SQL: RFM rows with canonical country.
-RFM_USER_DETAIL_SQL = f"""
-WITH {RFM_MART_SQL_CTES}, {CANONICAL_COUNTRY_SQL_CTE}
-SELECT m.user_id, c.country, m.frequency, m.monetary, m.recency_days, m.tenure_days,
-       m.return_rate, m.user_segment
-FROM mart m LEFT JOIN canon c USING (user_id)
-"""
-
-#: Reference SQL: buyers and revenue per canonical country and segment.
-SEGMENT_REVENUE_BY_COUNTRY_SQL = f"""
-WITH {RFM_MART_SQL_CTES}, {CANONICAL_COUNTRY_SQL_CTE},
-g AS (
-  SELECT c.country, m.user_segment, COUNT(*) AS users, SUM(m.monetary) AS gmv
-  FROM mart m LEFT JOIN canon c USING (user_id) GROUP BY c.country, m.user_segment)
-SELECT country, user_segment, users, gmv,
-       users / SUM(users) OVER (PARTITION BY country) AS share_of_country_users
-FROM g
-"""
-
 
 def _metrics(spark: SparkSession, location: str) -> DataFrame:
     return rfm.rfm_metrics(

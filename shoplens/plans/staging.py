@@ -15,84 +15,6 @@ from shoplens.sources.tables import read_source, source_table_report
 
 log = logging.getLogger(__name__)
 
-#: DuckDB CTEs giving ``valid``: valid enriched order lines (exact repeats once).
-VALID_LINES_SQL = """
-enriched AS (
-  SELECT l.id AS order_item_id, l.order_id, l.user_id, l.product_id,
-         l.status AS order_item_status, l.created_at AS order_created_at,
-         l.shipped_at, l.delivered_at, l.returned_at, l.sale_price,
-         p.category, p.department, p.brand, p.cost AS product_cost, p.retail_price,
-         u.country, u.state, u.city, u.age, u.gender, u.traffic_source,
-         u.created_at AS user_signup_at
-  FROM (SELECT DISTINCT * FROM order_items) l
-  JOIN products p ON l.product_id = p.id
-  JOIN shop_users u ON l.user_id = u.id
-),
-valid AS (
-  SELECT *, CAST(timezone('UTC', order_created_at) AS DATE) AS line_date
-  FROM enriched
-  WHERE order_item_status IS NOT NULL AND order_item_status <> 'Cancelled'
-),
-bounds AS (
-  SELECT MAX(order_created_at) AS max_date,
-         CAST(timezone('UTC', MAX(order_created_at)) AS DATE) - 90 AS cutoff,
-         CAST(timezone('UTC', MAX(order_created_at)) AS DATE) AS max_day
-  FROM valid
-)
-"""
-
-#: Reference SQL: row counts of the four raw tables.
-SOURCE_TABLE_REPORT_SQL = """
-SELECT 'order_items' AS table_name, (SELECT COUNT(*) FROM order_items) AS total_rows,
-       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM order_items)) AS distinct_rows
-UNION ALL SELECT 'products', (SELECT COUNT(*) FROM products),
-       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM products))
-UNION ALL SELECT 'shop_users', (SELECT COUNT(*) FROM shop_users),
-       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM shop_users))
-UNION ALL SELECT 'web_events', (SELECT COUNT(*) FROM web_events),
-       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM web_events))
-"""
-
-_ENRICHED_SELECT = (
-    "SELECT order_item_id, order_id, user_id, product_id, order_item_status, order_created_at, "
-    "shipped_at, delivered_at, returned_at, sale_price, category, department, brand, "
-    "product_cost, retail_price, country, state, city, age, gender, traffic_source, "
-    "user_signup_at FROM "
-)
-
-#: Reference SQL: enriched order lines, cancelled ones included.
-ENRICHED_LINES_SQL = f"WITH {VALID_LINES_SQL} {_ENRICHED_SELECT} enriched"
-
-#: Reference SQL: valid enriched order lines.
-VALID_ORDER_LINES_SQL = f"WITH {VALID_LINES_SQL} {_ENRICHED_SELECT} valid"
-
-#: Reference SQL: raw lines failing a check, with the first failing reason.
-QUARANTINED_LINES_SQL = """
-SELECT l.id AS order_item_id, l.order_id, l.user_id,
-       CASE WHEN p.id IS NULL THEN 'unknown_product'
-            WHEN u.id IS NULL THEN 'unknown_user'
-            ELSE 'null_status' END AS reason
-FROM (SELECT DISTINCT * FROM order_items) l
-LEFT JOIN products p ON l.product_id = p.id
-LEFT JOIN shop_users u ON l.user_id = u.id
-WHERE p.id IS NULL OR u.id IS NULL OR l.status IS NULL
-"""
-
-#: Reference SQL: one row per (user, order) of valid lines.
-ORDER_ROLLUP_SQL = f"""
-WITH {VALID_LINES_SQL}
-SELECT user_id, order_id, MIN(order_created_at) AS order_date, SUM(sale_price) AS order_value,
-       BOOL_OR(returned_at IS NOT NULL) AS order_has_return,
-       COUNT(DISTINCT category) AS categories_in_order
-FROM valid GROUP BY user_id, order_id
-"""
-
-#: Reference SQL: latest valid line and the churn cutoff.
-OBSERVATION_BOUNDS_SQL = f"WITH {VALID_LINES_SQL} SELECT max_date, cutoff FROM bounds"
-
-#: Reference SQL: clickstream with exact repeats once.
-DEDUPED_EVENTS_SQL = "SELECT DISTINCT * FROM web_events"
-
 
 def load_source_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read the four raw tables with declared schemas (failing on a missing or mistyped

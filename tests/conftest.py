@@ -9,14 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-SHOP_TABLES = ("order_items", "products", "shop_users", "web_events")
-
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -47,15 +44,6 @@ def spark(scratch):
     session.stop()
 
 
-def duck_over(location: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the shop tables of ``location`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in SHOP_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
-    return con
-
-
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
