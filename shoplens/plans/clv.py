@@ -10,7 +10,7 @@ from shoplens.operators import clv
 from shoplens.operators.clv import BgNbdParams, GammaGammaParams
 from shoplens.plans.features import complete_rows
 from shoplens.session import shop_path
-from shoplens.sources.marts import write_mart
+from shoplens.sources.marts import write_report
 from shoplens.functions.literals import literal_frame
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def fit_probabilistic_clv(
         [("bgnbd", k, v) for k, v in bg.items()] + [("gamma_gamma", k, v) for k, v in gg.items()],
         "model string, parameter string, value double",
     )
-    write_mart(params, f"{output}/clv_parameters")
+    write_report(params, f"{output}/clv_parameters")
     if gg["p"] is None:
         values = inputs.selectExpr(
             "user_id", "CAST(NULL AS DOUBLE) AS clv_unclipped", "CAST(NULL AS DOUBLE) AS clv"
@@ -101,10 +101,10 @@ def fit_probabilistic_clv(
             GammaGammaParams(gg["p"], gg["q"], gg["gamma"]),
         )
     target = f"{output}/clv_values"
-    write_mart(values, target)
+    write_report(values, target)
     values = spark.read.parquet(target)
     summary = clv.clv_summary(values)
-    write_mart(summary, f"{output}/clv_summary")
+    write_report(summary, f"{output}/clv_summary")
     log.info("lifetime value summary: %s", summary.first())
     inputs.unpersist()
     return values

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import baskets, funnel, reports
 from shoplens.plans.marts import refresh_all_marts
 from shoplens.session import shop_path
-from shoplens.sources.marts import MART_NAMES, mart_exists, mart_target, read_mart, write_mart
+from shoplens.sources.marts import MART_NAMES, mart_exists, mart_target, read_mart, write_report
 
 #: key columns of every report
 REPORT_KEYS = {
@@ -72,6 +72,6 @@ def refresh_dashboard_tables(
     numbers = []
     for name, table in tables.items():
         target = mart_target(output, name)
-        write_mart(table, target)
+        write_report(table, target)
         numbers.append(reports.long_form(read_mart(spark, target), name, REPORT_KEYS[name]))
     return reduce(DataFrame.unionByName, numbers)

@@ -17,7 +17,7 @@ from shoplens.plans.features import complete_rows
 from shoplens.plans.inputs import cutoff_bounds, sales, users
 from shoplens.session import checkpoint_dir, shop_path
 from shoplens.sources.files import load_model, path_exists, save_model
-from shoplens.sources.marts import read_mart, write_mart
+from shoplens.sources.marts import read_mart, write_report
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def encode_features(spark: SparkSession, location: str) -> DataFrame:
 
 def _report(spark: SparkSession, reports: str, name: str, df: DataFrame) -> DataFrame:
     target = f"{reports}/{name}"
-    write_mart(df, target)
+    write_report(df, target)
     saved = read_mart(spark, target)
     for row in saved.collect():
         log.info("%s: %s", name, row.asDict())
@@ -73,7 +73,7 @@ def train_churn_classifier(
         "user_id", "churned_next_90d", "churn_probability", "predicted_churn"
     )
     target = f"{reports}/test_predictions"
-    write_mart(predictions, target)
+    write_report(predictions, target)
     predictions = read_mart(spark, target)
     scored = predictions.select(
         F.col("churned_next_90d").alias("label"),
@@ -108,7 +108,7 @@ def train_spend_regressor(
         "user_id", "clv_next_90d", "predicted_spend"
     )
     target = f"{reports}/test_predictions"
-    write_mart(predictions, target)
+    write_report(predictions, target)
     predictions = read_mart(spark, target)
     quality = metrics.regression_metrics(
         predictions.select(F.col("clv_next_90d").alias("y"), F.col("predicted_spend").alias("prediction"))
@@ -146,7 +146,7 @@ def score_customers(
         return modeling.score_customers(rows.join(chosen, "user_id", "left_semi"), churn, spend)
     scored = modeling.score_customers(rows, churn, spend)
     target = output or shop_path(spark, location, "marts", "customer_scores")
-    write_mart(scored, target)
+    write_report(scored, target)
     return read_mart(spark, target)
 
 
@@ -195,7 +195,7 @@ def backtest_churn_model(
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         snapshots = list(pool.map(snapshot, cutoffs))
         done = list(pool.map(scored, zip(cutoffs, snapshots, snapshots[1:])))
-    write_mart(reduce(DataFrame.unionByName, (rows for _, rows in done)), output)
+    write_report(reduce(DataFrame.unionByName, (rows for _, rows in done)), output)
     saved = read_mart(spark, output)
 
     def measures(cutoff: date | None, train_users: int) -> tuple:

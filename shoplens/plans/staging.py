@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import staging
 from shoplens.plans.inputs import cutoff_bounds, enriched_lines, sales, users, valid_lines
 from shoplens.session import shop_path
-from shoplens.sources.marts import read_mart, write_mart
+from shoplens.sources.marts import read_mart, write_report
 from shoplens.sources.tables import read_source, source_table_report
 
 log = logging.getLogger(__name__)
@@ -46,17 +46,17 @@ def quarantine_order_items(
         read_source(spark, location, "products"),
         read_source(spark, location, "shop_users"),
     )
-    write_mart(
+    write_report(
         checked.where(F.col("reason").isNull()).drop("reason"), f"{output}/order_items_passing"
     )
-    write_mart(
+    write_report(
         checked.where(F.col("reason").isNotNull()).select(
             "order_item_id", "order_id", "user_id", "reason"
         ),
         f"{output}/order_items_quarantine",
     )
     quarantined = read_mart(spark, f"{output}/order_items_quarantine")
-    write_mart(
+    write_report(
         quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")),
         f"{output}/quarantine_reasons",
     )
@@ -80,5 +80,5 @@ def observation_bounds(spark: SparkSession, location: str) -> DataFrame:
 def dedupe_web_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the clickstream without collector retries and return it."""
     target = output or shop_path(spark, location, "web_events_deduped")
-    write_mart(staging.dedupe_web_events(read_source(spark, location, "web_events")), target)
+    write_report(staging.dedupe_web_events(read_source(spark, location, "web_events")), target)
     return read_mart(spark, target)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators.modeling import CHURN_SETTINGS, SPEND_SETTINGS
-from shoplens.plans import baskets, clv, customers, dashboard, marts, modeling, rfm
-from tests.conftest import assert_same_rows, data_dir, duck_over
+from shoplens.plans import baskets, clv, customers, dashboard, marts, modeling, rfm, staging
+from tests.conftest import data_dir
+from tests.shop_rows import Shop
 
 FAST = 5
 
@@ -30,32 +33,28 @@ def models(spark, scratch, location):
     return folder
 
 
-def test_segment_moves_equal_two_marts(spark, location):
-    con = duck_over(location)
-    con.execute(f"CREATE TABLE now AS {rfm.RFM_MART_SQL}")
-    cutoff = con.execute(f"WITH {rfm.VALID_LINES_SQL} SELECT cutoff FROM bounds").fetchone()[0]
-    # recency counted to another day moves all buyers alike, so the scores stay the same
-    con.execute(
-        "CREATE OR REPLACE VIEW order_items AS SELECT * FROM "
-        f"read_parquet('{location}/order_items.parquet') "
-        f"WHERE CAST(timezone('UTC', created_at) AS DATE) < DATE '{cutoff}'"
+def test_segment_moves_equal_two_marts(spark, location, tmp_path):
+    cutoff = staging.observation_bounds(spark, location).first()["cutoff"]
+    for table in ("products", "shop_users", "web_events"):
+        os.symlink(f"{location}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    earlier = spark.read.parquet(f"{location}/order_items.parquet").where(F.to_date("created_at") < F.lit(cutoff))
+    earlier.write.parquet(f"{tmp_path}/order_items.parquet")
+    now, before = (
+        {r["user_id"]: r["user_segment"] for r in rfm.rfm_mart(spark, folder).collect()} for folder in (location, str(tmp_path))
     )
-    con.execute(f"CREATE TABLE before AS {rfm.RFM_MART_SQL}")
-    expected = con.execute("""
-        SELECT b.user_segment AS previous_segment, n.user_segment AS current_segment, COUNT(*) AS users,
-               COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY b.user_segment) AS share
-        FROM now n LEFT JOIN before b USING (user_id) GROUP BY 1, 2""").df()
-    assert expected["previous_segment"].isna().any()
-    assert_same_rows(rfm.rfm_segment_migration(spark, location).toPandas(), expected)
+    moves = Counter((before.get(user), segment) for user, segment in now.items())
+    total = Counter(before.get(user) for user in now)
+    expected = {(old, new): (n, pytest.approx(n / total[old])) for (old, new), n in moves.items()}
+    assert total[None]
+    found = rfm.rfm_segment_migration(spark, location)
+    assert found.columns == ["previous_segment", "current_segment", "users", "share"]
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == expected
 
 
 def test_offers_equal_trying_every_rule_on_every_buyer(spark, location):
     rules = baskets.association_rules(spark, location).persist()
-    con = duck_over(location)
-    owned = con.execute(
-        f"WITH {rfm.VALID_LINES_SQL} SELECT user_id, list(DISTINCT category) FROM valid "
-        "WHERE category IS NOT NULL GROUP BY user_id"
-    ).fetchall()
+    bought = Shop(location).by("user_id").items()
+    owned = [(user, {x["category"] for x in lines} - {None}) for user, lines in bought]
     single = [(set(r.antecedents), r.consequents[0], r.lift) for r in rules.collect() if len(r.consequents) == 1]
     expected = set()
     for user, categories in owned:

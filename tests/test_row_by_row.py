@@ -11,14 +11,12 @@ import statistics
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import pyarrow.parquet as pq
 import pytest
 
 from shoplens import streaming
 from shoplens.plans import baskets, clv, cohorts, distributions, features, funnel, rfm, staging
 from tests.conftest import data_dir
-
-UTC = dt.timezone.utc
+from tests.shop_rows import UTC, Shop, day_of
 
 
 def _value(value):
@@ -33,45 +31,8 @@ def _rows(found) -> Counter:
     return Counter(tuple(map(_value, r)) for r in found)
 
 
-def _day(moment: dt.datetime) -> dt.date:
-    return moment.astimezone(UTC).date() if moment.tzinfo else moment.date()
-
-
 def _month(moment: dt.datetime) -> dt.date:
-    return _day(moment).replace(day=1)
-
-
-class Shop:
-    """The raw tables as lists of dicts, and what the reports are made of."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        read = {
-            t: pq.read_table(f"{folder}/{t}.parquet").to_pylist()
-            for t in ("order_items", "products", "shop_users", "web_events")
-        }
-        self.users = {u["id"]: u for u in read["shop_users"]}
-        self.products = {p["id"]: p for p in read["products"]}
-        self.events = list({e["id"]: e for e in read["web_events"]}.values())
-        self.items = {line["id"]: line for line in read["order_items"]}
-        self.lines = [
-            line
-            for line in self.items.values()
-            if line["status"] not in (None, "Cancelled")
-            and line["user_id"] in self.users
-            and line["product_id"] in self.products
-        ]
-        for line in self.lines:
-            line["category"] = self.products[line["product_id"]]["category"]
-            line["country"] = self.users[line["user_id"]]["country"]
-        self.latest = max(line["created_at"] for line in self.lines)
-        self.cutoff = _day(self.latest) - dt.timedelta(days=90)
-
-    def by(self, *keys, lines=None) -> dict:
-        groups = defaultdict(list)
-        for line in self.lines if lines is None else lines:
-            groups[tuple(line[k] for k in keys) if len(keys) > 1 else line[keys[0]]].append(line)
-        return groups
+    return day_of(moment).replace(day=1)
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +50,7 @@ def test_staging(spark, shop):
     assert (_value(bounds["max_date"]), bounds["cutoff"]) == (_value(shop.latest), shop.cutoff)
     assert staging.dedupe_web_events(spark, shop.folder).count() == len(shop.events)
     split = features.split_at_cutoff(spark, shop.folder).select("order_item_id", "side").collect()
-    sides = ((x["id"], "history" if _day(x["created_at"]) < shop.cutoff else "future") for x in shop.lines)
+    sides = ((x["id"], "history" if day_of(x["created_at"]) < shop.cutoff else "future") for x in shop.lines)
     assert _rows(split) == _rows(sides)
 
 
@@ -118,7 +79,7 @@ def test_cohorts(spark, shop):
     orders = {u: min(x["created_at"] for x in lines) for u, lines in shop.by("user_id").items()}
     for u, user in shop.users.items():
         signed[user["traffic_source"], _month(user["created_at"])].append(
-            (_day(orders[u]) - _day(user["created_at"])).days if u in orders else None
+            (day_of(orders[u]) - day_of(user["created_at"])).days if u in orders else None
         )
     want = []
     for (source, month), waits in signed.items():
@@ -194,14 +155,14 @@ def test_distributions(spark, shop):
 
 
 def test_features_and_their_reports(spark, shop):
-    history = [x for x in shop.lines if _day(x["created_at"]) < shop.cutoff]
-    future = shop.by("user_id", lines=[x for x in shop.lines if _day(x["created_at"]) >= shop.cutoff])
+    history = [x for x in shop.lines if day_of(x["created_at"]) < shop.cutoff]
+    future = shop.by("user_id", lines=[x for x in shop.lines if day_of(x["created_at"]) >= shop.cutoff])
     spend = {u: sum(x["sale_price"] for x in lines) for u, lines in future.items()}
     assert _rows(features.future_spend(spark, shop.folder).collect()) == _rows(spend.items())
     mart = {}
     for u, lines in shop.by("user_id", lines=history).items():
         orders = shop.by("order_id", lines=lines).values()
-        days = [_day(min(x["created_at"] for x in o)) for o in orders]
+        days = [day_of(min(x["created_at"] for x in o)) for o in orders]
         total, n = sum(x["sale_price"] for x in lines), len(orders)
         mart[u] = {
             "frequency": n,
@@ -281,12 +242,12 @@ def test_browsing_features(spark, shop):
     known = {r[0] for r in features.build_churn_clv_features_mart(spark, shop.folder).select("user_id").collect()}
     visits = defaultdict(lambda: defaultdict(list))
     for e in shop.events:
-        if e["user_id"] in known and _day(e["created_at"]) < shop.cutoff:
+        if e["user_id"] in known and day_of(e["created_at"]) < shop.cutoff:
             visits[e["user_id"]][e["session_id"]].append(e)
     want = []
     for u in known:
         kinds = [[e["event_type"] for e in s] for s in visits[u].values()]
-        last = [(shop.cutoff - _day(e["created_at"])).days for s in visits[u].values() for e in s]
+        last = [(shop.cutoff - day_of(e["created_at"])).days for s in visits[u].values() for e in s]
         carts = sum("cart" in k and "purchase" not in k for k in kinds)
         want.append((u, len(kinds), sum(k.count("product") for k in kinds), carts, min(last, default=None)))
     assert _rows(features.build_browsing_features_mart(spark, shop.folder).collect()) == _rows(want)
