@@ -127,15 +127,15 @@ def link_embeddings(
     counts the other vectors linked directly, ``component_id`` is the smallest key that can be
     reached over links, and ``kept`` marks that one vector of each group.
 
-    Linked with nothing are: null and zero vectors, vectors with null or non-finite components
-    or fewer than two, and rows with a null key or label. Vectors of different length are never
+    Linked with nothing are: null, empty and zero vectors, vectors with null or non-finite
+    components, and rows with a null key or label. Vectors of different length are never
     linked. Repeated rows count once; vectors that share a key count as one in a group. Equal
     vectors are compared once, whatever their number.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     usable = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     long = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")) > 0
-    usable = usable & (F.size("vector") > 1) & long
+    usable = usable & long
     valid = rows.dropna().where(usable).distinct()
     points = stored(valid.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     shapes = points.groupBy(F.size("vector").alias("length")).agg(F.count("*")).collect()
