@@ -2,8 +2,9 @@
 
 Each half of the unit vectors has its own codebook; the pairs of codewords form a grid of cells,
 and every vector lies in the cell of its two nearest codewords. From a vector the cells are
-visited from near to far, until no cell left can hold a vector close enough. Vectors of visited
-cells are then compared in full, so no link is missed and none is false.
+visited from near to far, until the wanted share of its links is reached. How far that is gets
+measured: a sample of vectors is compared with all others. Vectors of visited cells are then
+compared in full, so no link is false.
 """
 
 from __future__ import annotations
@@ -25,6 +26,14 @@ CODEBOOK_ROWS = 20_000
 MAX_CODEWORDS = 512
 #: vectors of a cell that are compared as one block
 BLOCK_VECTORS = 1024
+#: share of the links of a vector that the visited cells hold, on average
+TARGET_RECALL = 0.999
+#: vectors that are compared with all others to measure how far to go
+PROBES = 2000
+#: probes that must have links; with fewer, made-up partners at the least cosine are measured
+LINKED_PROBES = 30
+#: steps in which the distance to go is measured
+STEPS = 256
 
 
 def fit_codebook(halves: np.ndarray, size: int) -> np.ndarray:
@@ -69,6 +78,85 @@ def visited_cells(first: np.ndarray, second: np.ndarray, reach: float) -> np.nda
     return cells[order[: np.searchsorted(sums[order], reach, side="right")]]
 
 
+def _needed_steps(probes: pd.DataFrame, codebooks: tuple[np.ndarray, np.ndarray], least: float):
+    """Counts the links of each probe by the steps needed to visit the other vector's cell."""
+    split = codebooks[0].shape[1]
+    sought = _unit_vectors(probes["vector"])
+    labels, ids = probes["label"].to_numpy(), probes["id"].to_numpy()
+    bounds = codeword_bounds(sought[:, :split], codebooks[0])[1], codeword_bounds(sought[:, split:], codebooks[1])[1]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(len(probes) * (STEPS + 1), np.int64)
+        for frame in frames:
+            for start in range(0, len(frame), BLOCK_VECTORS):
+                part = frame.iloc[start : start + BLOCK_VECTORS]
+                unit = _unit_vectors(part["vector"])
+                linked = (sought @ unit.T >= least) & (labels[:, None] == part["label"].to_numpy())
+                probe, other = np.nonzero(linked & (ids[:, None] != part["id"].to_numpy()))
+                first = _distances(unit[:, :split], codebooks[0]).argmin(axis=1)
+                second = _distances(unit[:, split:], codebooks[1]).argmin(axis=1)
+                steps = _steps(bounds[0][probe, first[other]] + bounds[1][probe, second[other]], least)
+                counts += np.bincount(probe * (STEPS + 1) + steps, minlength=len(counts))
+        some = np.flatnonzero(counts)
+        yield pd.DataFrame({"probe": some // (STEPS + 1), "step": some % (STEPS + 1), "links": counts[some]})
+
+    return run
+
+
+def _unit_vectors(vectors: pd.Series) -> np.ndarray:
+    unit = np.stack(vectors.to_numpy()).astype(float)
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True)
+
+
+def full_reach(least: float) -> float:
+    """The squared distance of unit vectors whose cosine is ``least``: no link lies beyond it."""
+    return 2 - 2 * least + 1e-6
+
+
+def _steps(bound: np.ndarray, least: float) -> np.ndarray:
+    """Step at which a cell with the given bound is visited; the first steps are the finest."""
+    return np.ceil(np.sqrt(np.minimum(bound / full_reach(least), 1)) * STEPS).astype(int)
+
+
+def planted_steps(unit: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], least: float) -> np.ndarray:
+    """Steps needed from each vector to a partner made up at cosine ``least`` in a random direction."""
+    aside = np.random.default_rng(0).normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    partner = least * unit + np.sqrt(max(1 - least**2, 0)) * aside
+    split, bound = codebooks[0].shape[1], 0
+    for half, codebook in zip((slice(None, split), slice(split, None)), codebooks):
+        own = _distances(partner[:, half], codebook).argmin(axis=1)
+        bound = bound + codeword_bounds(unit[:, half], codebook)[1][np.arange(len(unit)), own]
+    return _steps(bound, least)
+
+
+def measured_reach(
+    points: DataFrame,
+    probes: pd.DataFrame,
+    codebooks: tuple[np.ndarray, np.ndarray],
+    least: float,
+    recall: float,
+) -> float:
+    """How far to visit cells so that vectors find the share ``recall`` of their links on average.
+
+    Every probe counts alike, whether it has one link or a million.
+    """
+    if recall >= 1:
+        return full_reach(least)
+    schema = "probe long, step long, links long"
+    counted = points.select("label", "id", "vector").mapInPandas(_needed_steps(probes, codebooks, least), schema)
+    rows = counted.groupBy("probe", "step").agg(F.sum("links").alias("links")).toPandas()
+    links = np.zeros((len(probes), STEPS + 1))
+    links[rows["probe"], rows["step"]] = rows["links"]
+    links = links[links.sum(axis=1) > 0]
+    if len(links) < LINKED_PROBES:
+        planted = planted_steps(_unit_vectors(probes["vector"]), codebooks, least)
+        links = np.bincount(planted, minlength=STEPS + 1)[None, :]
+    found = (links.cumsum(axis=1) / links.sum(axis=1, keepdims=True)).mean(axis=0)
+    return full_reach(least) * (np.argmax(found >= recall - 1e-12) / STEPS) ** 2
+
+
 def _place(codebooks: tuple[np.ndarray, np.ndarray], reach: float):
     """Adds to each vector its unit vector, its cell and the cells to visit."""
 
@@ -76,8 +164,7 @@ def _place(codebooks: tuple[np.ndarray, np.ndarray], reach: float):
         for frame in frames:
             if frame.empty:
                 continue
-            unit = np.stack(frame["vector"].to_numpy()).astype(float)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            unit = _unit_vectors(frame["vector"])
             split = codebooks[0].shape[1]
             own1, bound1 = codeword_bounds(unit[:, :split], codebooks[0])
             own2, bound2 = codeword_bounds(unit[:, split:], codebooks[1])
@@ -120,6 +207,7 @@ def link_embeddings(
     vector: str = "embedding",
     label: str = "label",
     least: float = 0.93,
+    recall: float = TARGET_RECALL,
 ) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
@@ -127,6 +215,9 @@ def link_embeddings(
     counts the other vectors linked directly, ``component_id`` is the smallest key that can be
     reached over links, and ``kept`` marks that one vector of each group.
 
+    ``recall`` is the share of its links that a vector finds, on average over all vectors; with 1
+    none is missed, but then most of a label is compared with most of it.
+
     Linked with nothing are: null, empty and zero vectors, vectors with null or non-finite
     components, and rows with a null key or label. Vectors of different length are never
     linked. Repeated rows count once; vectors that share a key count as one in a group. Equal
@@ -142,7 +233,7 @@ def link_embeddings(
 
     found = None
     for length, _ in sorted(shapes):
-        some = _links_of_length(points.where(F.size("vector") == length), length, least)
+        some = _links_of_length(points.where(F.size("vector") == length), length, least, recall)
         found = some if found is None else found.unionByName(some)
     if found is None:
         found = rows.sparkSession.createDataFrame([], "a bigint, b bigint, links bigint")
@@ -166,18 +257,19 @@ def link_embeddings(
     )
 
 
-def _links_of_length(points: DataFrame, length: int, least: float) -> DataFrame:
+def _links_of_length(points: DataFrame, length: int, least: float, recall: float) -> DataFrame:
     """Links among distinct vectors of one length: ``a``, a linked ``b`` and a count for ``a``."""
     largest = points.groupBy("label").count().agg(F.max("count")).first()[0]
     size = int(np.clip(np.ceil(np.sqrt(largest / BLOCK_VECTORS)), 1, MAX_CODEWORDS))
-    sample = points.orderBy(F.xxhash64("id"), "id").limit(CODEBOOK_ROWS).select("vector").toPandas()
-    unit = np.stack(sample["vector"].to_numpy()).astype(float)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    sample = points.orderBy(F.xxhash64("id"), "id").limit(CODEBOOK_ROWS)
+    sample = sample.select("label", "id", "vector").toPandas()
+    unit = _unit_vectors(sample["vector"])
     size = min(size, len(unit))
     halves = unit[:, : length // 2], unit[:, length // 2 :]
     codebooks = fit_codebook(halves[0], size), fit_codebook(halves[1], size)
 
-    reach = 2 - 2 * least + 1e-6
+    # a single cell needs no measuring
+    reach = measured_reach(points, sample.head(PROBES), codebooks, least, recall) if size > 1 else 0
     schema = "label int, id bigint, copies bigint, vector array<double>, cell bigint, visits array<bigint>"
     schema = schema.replace("label int", f"label {points.schema['label'].dataType.simpleString()}")
     placed = points.select("label", "id", "copies", "vector").mapInPandas(_place(codebooks, reach), schema)
