@@ -158,7 +158,10 @@ def measured_reach(
 
 
 def _place(codebooks: tuple[np.ndarray, np.ndarray], reach: float):
-    """Adds to each vector its unit vector, its cell and the cells to visit."""
+    """Adds to each vector its unit vector, its cell and the cells to visit.
+
+    Of two cells only the vectors of the later one visit the other, so no pair is met twice.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -170,31 +173,27 @@ def _place(codebooks: tuple[np.ndarray, np.ndarray], reach: float):
             own2, bound2 = codeword_bounds(unit[:, split:], codebooks[1])
             frame["vector"] = list(unit)
             frame["cell"] = own1 * len(codebooks[1]) + own2
-            frame["visits"] = [visited_cells(a, b, reach) for a, b in zip(bound1, bound2)]
+            visits = (visited_cells(a, b, reach) for a, b in zip(bound1, bound2))
+            frame["visits"] = [cells[cells <= own] for cells, own in zip(visits, frame["cell"])]
             yield frame
 
     return run
 
 
 def _compare(least: float):
-    """Counts links within a pair of blocks and ties linked vectors together."""
+    """Counts links of a block's vectors among each other and with visitors, and ties linked ones together."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["side", "id"], ignore_index=True)
-        split = int((frame["side"] == 0).sum())
+        frame = frame.sort_values(["visitor", "id"], ignore_index=True)
+        split = int((~frame["visitor"]).sum())
         unit = np.stack(frame["vector"].to_numpy())
         ids, copies = frame["id"].to_numpy(), frame["copies"].to_numpy()
-        if split == len(frame):
-            linked = unit @ unit.T >= least
-            np.fill_diagonal(linked, False)
-            links = linked @ copies
-            left, right = np.nonzero(linked)
-        else:
-            linked = unit[:split] @ unit[split:].T >= least
-            links = np.r_[linked @ copies[split:], copies[:split] @ linked]
-            left, right = np.nonzero(linked)
-            right = right + split
-        root = local_roots(len(frame), left, right)
+        linked = np.triu(unit[:split] @ unit.T >= least, 1)
+        if frame["slice"][0] > 0:
+            linked[:, :split] = False
+        links = copies[:split] @ linked
+        links[:split] += linked @ copies
+        root = local_roots(len(frame), *np.nonzero(linked))
         some = links > 0
         return pd.DataFrame({"a": ids[some], "b": ids[root[some]], "links": links[some]})
 
@@ -276,15 +275,19 @@ def _links_of_length(points: DataFrame, length: int, least: float, recall: float
     placed = stored(placed)
     cells = stored(placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts")))
     placed = placed.join(cells, ["label", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-
-    ways = placed.select("label", "cell", "part", F.explode("visits").alias("to")).distinct()
-    others = cells.select("label", F.col("cell").alias("to"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to_part"))
-    ways = ways.join(others, ["label", "to"])
-    here, there = F.struct("cell", "part"), F.struct(F.col("to").alias("cell"), F.col("to_part").alias("part"))
-    pairs = stored(ways.select("label", F.least(here, there).alias("x"), F.greatest(here, there).alias("y")).distinct())
-
-    held = placed.select("label", F.struct("cell", "part").alias("block"), "id", "copies", "vector")
-    left = held.join(pairs.withColumn("block", F.col("x")), ["label", "block"]).withColumn("side", F.lit(0))
-    right = held.join(pairs.where("x != y").withColumn("block", F.col("y")), ["label", "block"])
-    both = left.unionByName(right.withColumn("side", F.lit(1))).drop("block")
-    return both.groupBy("label", "x", "y").applyInPandas(_compare(least), "a bigint, b bigint, links bigint")
+    placed = placed.drop("parts")
+
+    # a vector visits the earlier blocks of its own cell, and all blocks of the other cells
+    to = cells.select("label", F.col("cell").alias("to"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to_part"))
+    visitors = placed.withColumn("to", F.explode("visits")).drop("visits").join(to, ["label", "to"])
+    visitors = visitors.where(F.struct("to", "to_part") < F.struct("cell", "part")).drop("cell", "part")
+    visitors = visitors.withColumnsRenamed({"to": "cell", "to_part": "part"})
+    block = ["label", "cell", "part"]
+    slices = stored(visitors.groupBy(*block).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("slices")))
+
+    visitors = visitors.join(slices, block).withColumn("slice", F.pmod(F.xxhash64("id", F.lit("visitor")), "slices"))
+    last = F.coalesce(F.col("slices"), F.lit(1)) - 1
+    hosts = placed.drop("visits").join(slices, block, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), last)))
+    both = hosts.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
+    groups = both.drop("slices").groupBy(*block, "slice")
+    return groups.applyInPandas(_compare(least), "a bigint, b bigint, links bigint")
