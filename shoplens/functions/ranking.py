@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.selection import smallest_values
 from shoplens.session import checkpoint_dir
 
 _LOCAL_BITS = 33
@@ -176,57 +177,44 @@ def ntile_of_position(position: Column, n_rows: Column, tiles: int) -> Column:
 def exact_quantiles_many(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float]
 ) -> dict[str, dict[float, float | None]]:
-    """Quantiles of several columns with one sort: ``{column: {p: value}}``.
+    """Quantiles of several columns, found together without a sort: ``{column: {p: value}}``.
 
     Each column's quantiles ignore its nulls and interpolate linearly between the order
-    statistics around position ``p * (n - 1)``. The columns are stacked as ``(index, value)``
-    rows and sorted together; only the at most ``2 * len(probs)`` order statistics needed
-    per column reach the driver.
+    statistics around position ``p * (n - 1)``. ``df`` is read several times, so store it first
+    if it is costly to compute.
     """
-    names = list(columns)
-    stacked = (
-        df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(i).alias("_sl_i"), F.col(c).cast("double").alias("_sl_v"))
-                        for i, c in enumerate(names)
-                    ]
-                )
-            ).alias("_sl_s")
+    stacked = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("group"), F.col(c).cast("double").alias("value"))
+                    for i, c in enumerate(columns)
+                ]
+            )
         )
-        .select("_sl_s._sl_i", "_sl_s._sl_v")
-        .where(F.col("_sl_v").isNotNull())
-    )
-    ranked, _ = positions_and_count(stacked, [F.col("_sl_i"), F.col("_sl_v")], "_sl_pos")
-    sizes = {r["_sl_i"]: r["n"] for r in stacked.groupBy("_sl_i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    start, wanted = 0, {}
-    for i, name in enumerate(names):
-        n = sizes.get(i, 0)
-        for p in probs:
-            if n == 0:
-                wanted[(name, p)] = None
-                continue
-            exact = p * (n - 1)
-            lo = int(exact // 1)
-            hi = min(lo + 1, n - 1)
-            wanted[(name, p)] = (start + lo, start + hi, exact - lo)
-        start += n
-    positions = sorted({i for w in wanted.values() if w for i in w[:2]})
-    picked = {
-        row["_sl_pos"]: row["_sl_v"]
-        for row in ranked.where(F.col("_sl_pos").isin(positions)).collect()
-    } if positions else {}
-    out: dict[str, dict[float, float | None]] = {name: {} for name in names}
-    for (name, p), w in wanted.items():
-        if w is None:
-            out[name][p] = None
-        else:
-            lo, hi, frac = w
-            out[name][p] = picked[lo] + frac * (picked[hi] - picked[lo]) if frac else picked[lo]
+    ).where(F.col("value").isNotNull())
+    sizes = {}
+
+    def around(n: int) -> set[int]:
+        return {i for p in probs for i in _neighbours(p, n)[:2]}
+
+    found = smallest_values(stacked, around, sizes)
+    out: dict[str, dict[float, float | None]] = {name: dict.fromkeys(probs) for name in columns}
+    for i, name in enumerate(columns):
+        for p in probs if i in found else ():
+            low, high, part = _neighbours(p, sizes[i])
+            first, second = found[i][low].value, found[i][high].value
+            out[name][p] = first + part * (second - first) if part else first
     return out
 
 
+def _neighbours(p: float, n: int) -> tuple[int, int, float]:
+    """The two ranks around quantile ``p`` of ``n`` values, and how far it lies between them."""
+    exact = p * (n - 1)
+    low = int(exact)
+    return low, min(low + 1, n - 1), exact - low
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> dict[float, float]:
     """Quantiles of ``value_col`` (nulls ignored) by linear interpolation between order
     statistics at position ``p * (n - 1)``. Returns ``{p: value}``; ``None`` values when empty.

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from shoplens.functions import special
 from shoplens.functions.literals import literal_frame
 from shoplens.functions.ranking import exact_quantiles
+from shoplens.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -185,6 +186,8 @@ def probabilistic_clv(
 def clv_summary(clv: DataFrame, column: str = "clv") -> DataFrame:
     """One row: count, mean, sample deviation, min, quartiles (linear interpolation), max and
     the share of users valued at exactly zero."""
+    checkpoint_dir(clv.sparkSession)
+    clv = clv.select(column).checkpoint()
     quartiles = exact_quantiles(clv, column, [0.25, 0.5, 0.75])
     stats = clv.agg(
         F.count(column).alias("count"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.dates import utc_month
 from shoplens.functions.ranking import exact_quantiles_many
+from shoplens.session import checkpoint_dir
 from shoplens.operators.rfm import SEGMENT_DISPLAY_ORDER
 from shoplens.operators.staging import registered
 from shoplens.functions.literals import literal_frame
@@ -123,6 +124,8 @@ def rfm_quadrants(rfm: DataFrame) -> DataFrame:
     Medians are exact (mean of the two middle values for an even count); a value equal to the
     median counts as low.
     """
+    checkpoint_dir(rfm.sparkSession)
+    rfm = rfm.select("user_id", "frequency", "monetary").checkpoint()
     medians = exact_quantiles_many(rfm, ["frequency", "monetary"], [0.5])
     med_f, med_m = medians["frequency"][0.5], medians["monetary"][0.5]
 

@@ -2,26 +2,26 @@
 
 Splits rank users by a seeded MD5 of their id, so they do not depend on partitioning or on
 row order, and take the first ``ceil(fraction * n)`` of each stratum as the test set. The
-ranking is an exact global sort (:func:`shoplens.functions.ranking.with_positions`); the
-stratum sizes and start positions are tables with one row per class.
+last test row of each stratum is selected by counting, without a sort
+(:func:`shoplens.functions.selection.smallest_values`).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import seeded_md5
-from shoplens.functions.ranking import with_positions
+from shoplens.functions.selection import smallest_values
 from shoplens.functions.text import decimal_text
 from shoplens.operators.features import MODEL_INPUTS
-
-
-def _test_count(n: Column, fraction: float) -> Column:
-    exact = n.cast("decimal(38,0)") * F.lit(str(fraction)).cast("decimal(38,18)")
-    return F.ceil(exact).cast("bigint")
+from shoplens.session import checkpoint_dir
 
 
 def seeded_split(
@@ -33,21 +33,36 @@ def seeded_split(
 ) -> DataFrame:
     """Add ``split`` ('test' or 'train') to ``df``.
 
-    Within each value of ``strata`` (or over all rows), rows are ranked by the lower-case hex
-    MD5 of ``"<seed>:<key>"``, ties by ``key``; the first ``ceil(test_fraction * n)`` are test.
+    Within each value of ``strata`` (few classes; over all rows if not given), rows are ranked by
+    the lower-case hex MD5 of ``"<seed>:<key>"``, null keys first; the first
+    ``ceil(test_fraction * n)`` are test. Rows that share a key stay on the same side. ``df`` is
+    checkpointed as it is, without a shuffle, so give it only the columns that are needed.
     """
+    checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint()
     group = F.col(strata) if strata else F.lit(0)
-    keyed = df.withColumn("_stratum", group).withColumn("_h", seeded_md5(seed, key))
-    ranked = with_positions(keyed, [F.col("_stratum"), F.col("_h"), F.col(key)], "_pos")
-    sizes = ranked.groupBy(F.col("_stratum").alias("_stratum_key")).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")
-    )
-    # One row per stratum; Spark broadcasts it when its measured size allows.
-    joined = ranked.join(sizes, F.col("_stratum").eqNullSafe(F.col("_stratum_key")))
-    split = F.when(
-        F.col("_pos") - F.col("_start") < _test_count(F.col("_n"), test_fraction), F.lit("test")
-    ).otherwise(F.lit("train"))
-    return joined.select(*df.columns, split.alias("split"))
+    digest = F.coalesce(seeded_md5(seed, key), F.lit(""))
+    # 13 hex digits are the most that a double holds exactly
+    start = F.coalesce(F.conv(F.substring("digest", 1, 13), 16, 10).cast("double"), F.lit(-1.0))
+    ranked = rows.select(group.alias("group"), digest.alias("digest")).withColumn("value", start)
+
+    def last_of_test(n: int) -> list[int]:
+        count = min(math.ceil(n * Decimal(str(test_fraction))), n)
+        return [count - 1] if count > 0 else []
+
+    found = smallest_values(ranked.select("group", "value"), last_of_test)
+    edges = [(g, rank, *last) for g, ranks in found.items() for rank, last in ranks.items()]
+    # digests that begin like the last one of the test rows: nearly always that one alone
+    near = reduce(or_, (F.col("group").eqNullSafe(F.lit(g)) & (F.col("value") == v) for g, _, v, _ in edges), F.lit(False))
+    alike = ranked.where(near).groupBy("group", "digest").count().orderBy("digest").collect() if edges else []
+    test = F.lit(False)
+    for g, rank, _, before in edges:
+        for row in (r for r in alike if r["group"] == g):
+            before += row["count"]
+            if before > rank:
+                test = test | (group.eqNullSafe(F.lit(g)) & (digest <= row["digest"]))
+                break
+    return rows.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 def stratified_split(

@@ -120,7 +120,9 @@ def customer_profile(
 
 
 def _stand_in_test(spark: SparkSession, location: str) -> DataFrame:
-    split = splits.seeded_split(complete_rows(spark, location), "churned_next_90d")
+    label = "churned_next_90d"
+    rows = complete_rows(spark, location).select("user_id", label, "recency_days")
+    split = splits.seeded_split(rows, label)
     return metrics.stand_in_churn_scores(split.where(F.col("split") == "test"))
 
 
@@ -146,7 +148,8 @@ def average_precision(spark: SparkSession, location: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, location: str) -> DataFrame:
     """MAE and R² of the stand-in spend prediction (mean order value) on the holdout test set."""
-    split = splits.seeded_split(complete_rows(spark, location))
+    rows = complete_rows(spark, location).select("user_id", "clv_next_90d", "avg_order_value")
+    split = splits.seeded_split(rows)
     test = split.where(F.col("split") == "test")
     scored = test.select(
         F.col("clv_next_90d").alias("y"), F.col("avg_order_value").alias("prediction")
