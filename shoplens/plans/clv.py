@@ -10,6 +10,7 @@ from shoplens.operators import clv
 from shoplens.operators.clv import BgNbdParams, GammaGammaParams
 from shoplens.plans.features import complete_rows
 from shoplens.session import shop_path
+from shoplens.sources.files import path_exists
 from shoplens.sources.marts import write_report
 from shoplens.functions.literals import literal_frame
 
@@ -75,6 +76,46 @@ def fit_gamma_gamma(spark: SparkSession, location: str, penalizer: float = 0.01)
     )
 
 
+def _valued(inputs: DataFrame, bg: dict[str, float], gg: dict[str, float | None]) -> DataFrame:
+    """Three-month values at fitted parameters; null where no spend model could be fitted."""
+    if gg["p"] is None:
+        return inputs.selectExpr(
+            "user_id", "CAST(NULL AS DOUBLE) AS clv_unclipped", "CAST(NULL AS DOUBLE) AS clv"
+        )
+    return clv.probabilistic_clv(
+        inputs,
+        BgNbdParams(bg["r"], bg["alpha"], bg["a"], bg["b"]),
+        GammaGammaParams(gg["p"], gg["q"], gg["gamma"]),
+    )
+
+
+def value_customers(
+    spark: SparkSession,
+    location: str,
+    reports: str | None = None,
+    user_ids: list[int] | None = None,
+) -> DataFrame:
+    """Three-month value of all or chosen users at the parameters that
+    :func:`fit_probabilistic_clv` saved in ``reports``; it runs first where none are saved.
+
+    Run that job again when the history has grown; until then new orders are valued at the
+    saved parameters.
+    """
+    reports = reports or shop_path(spark, location, "reports")
+    saved = f"{reports}/clv_parameters"
+    if not path_exists(spark, f"{saved}/_SUCCESS"):
+        log.info("no lifetime-value parameters at %s; fitting them", saved)
+        fit_probabilistic_clv(spark, location, reports)
+    fitted: dict[str, dict[str, float | None]] = {"bgnbd": {}, "gamma_gamma": {}}
+    for row in spark.read.parquet(saved).collect():
+        fitted[row["model"]][row["parameter"]] = row["value"]
+    rows = complete_rows(spark, location)
+    if user_ids is not None:
+        chosen = literal_frame(spark, [(int(u),) for u in user_ids], "user_id bigint")
+        rows = rows.join(chosen, "user_id", "left_semi")
+    return _valued(clv.clv_inputs(rows), fitted["bgnbd"], fitted["gamma_gamma"])
+
+
 def fit_probabilistic_clv(
     spark: SparkSession, location: str, output: str | None = None, penalizer: float = 0.01
 ) -> DataFrame:
@@ -90,16 +131,7 @@ def fit_probabilistic_clv(
         "model string, parameter string, value double",
     )
     write_report(params, f"{output}/clv_parameters")
-    if gg["p"] is None:
-        values = inputs.selectExpr(
-            "user_id", "CAST(NULL AS DOUBLE) AS clv_unclipped", "CAST(NULL AS DOUBLE) AS clv"
-        )
-    else:
-        values = clv.probabilistic_clv(
-            inputs,
-            BgNbdParams(bg["r"], bg["alpha"], bg["a"], bg["b"]),
-            GammaGammaParams(gg["p"], gg["q"], gg["gamma"]),
-        )
+    values = _valued(inputs, bg, gg)
     target = f"{output}/clv_values"
     write_report(values, target)
     values = spark.read.parquet(target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.literals import literal_frame
 from shoplens.operators import reports
-from shoplens.plans.clv import fit_probabilistic_clv
+from shoplens.plans.clv import value_customers
 from shoplens.plans.inputs import users
 from shoplens.plans.modeling import score_customers
 from shoplens.plans.rfm import rfm_mart
@@ -32,11 +32,13 @@ def customer_scorecards(
     models: str | None = None,
     mart: str | None = None,
     user_ids: list[int] | None = None,
+    clv_reports: str | None = None,
 ) -> DataFrame:
     """One line per buyer: country, RFM figures and segment, churn risk, spend, lifetime value.
 
-    With ``user_ids``, only those buyers are scored and returned; segments and lifetime values
-    still come from all buyers. What cannot be predicted for a buyer is null.
+    With ``user_ids``, only those buyers are scored and returned; segments still come from all
+    buyers. Models and lifetime-value parameters (in ``clv_reports``) are fitted only where none
+    are saved. What cannot be predicted for a buyer is null.
     """
     buyers = rfm_mart(spark, location, mart)
     if user_ids is not None:
@@ -44,7 +46,7 @@ def customer_scorecards(
         buyers = buyers.join(chosen, "user_id", "left_semi")
     detail = reports.rfm_user_detail(buyers, users(spark, location), None)
     scores = score_customers(spark, location, models, user_ids=user_ids)
-    values = fit_probabilistic_clv(spark, location)
+    values = value_customers(spark, location, clv_reports, user_ids)
     return (
         detail.select("user_id", "country", "frequency", "monetary", "recency_days", "user_segment")
         .join(scores.select("user_id", "churn_probability", "predicted_spend"), "user_id", "left")

@@ -68,7 +68,7 @@ def test_offers_equal_trying_every_rule_on_every_buyer(spark, location):
     assert expected and {tuple(r) for r in got.collect()} == expected
 
 
-def test_scorecards_hold_what_the_single_jobs_give(spark, location, models):
+def test_scorecards_hold_what_the_single_jobs_give(spark, location, models, monkeypatch):
     cards = customers.customer_scorecards(spark, location, models).toPandas().set_index("user_id")
     mart = rfm.rfm_mart(spark, location).toPandas().set_index("user_id")
     scores = modeling.score_customers(spark, location, models).toPandas().set_index("user_id")
@@ -80,11 +80,14 @@ def test_scorecards_hold_what_the_single_jobs_give(spark, location, models):
         assert expected.isna().any() and cards[column].sub(expected).abs().max() < 1e-6
         assert (cards[column].isna() == expected.isna()).all()
 
+    # from here on everything that is fitted is saved
+    monkeypatch.setattr(clv, "fit_probabilistic_clv", None)
     two = sorted(scores.index)[:2]
     some = customers.customer_scorecards(spark, location, models, user_ids=[*two, two[0], -5])
     some = some.toPandas().set_index("user_id").sort_index()
     assert list(some.index) == two
     assert some["churn_probability"].tolist() == pytest.approx(cards["churn_probability"][two].tolist())
+    assert some["clv"].tolist() == pytest.approx(cards["clv"][two].tolist())
 
     by_segment = customers.customer_scores_by_segment(spark, location, models).toPandas()
     assert by_segment["users"].sum() == len(scores)
