@@ -17,7 +17,7 @@ from shoplens.plans.features import complete_rows
 from shoplens.plans.inputs import cutoff_bounds, sales, users
 from shoplens.session import checkpoint_dir, shop_path
 from shoplens.sources.files import load_model, path_exists, save_model
-from shoplens.sources.marts import read_mart, write_report
+from shoplens.sources.marts import read_mart, write_mart, write_report
 
 log = logging.getLogger(__name__)
 
@@ -125,6 +125,21 @@ def _load_or_train(spark: SparkSession, location: str, models: str, name: str, t
     return load_model(path)
 
 
+def customer_scores(
+    spark: SparkSession, location: str, models: str | None = None, user_ids: list[int] | None = None
+) -> DataFrame:
+    """Scores of all complete users, or of those in ``user_ids``, by the saved churn and spend
+    pipelines, which are trained first when none is saved. Nothing else is written."""
+    models = _models_dir(spark, models, location)
+    churn = _load_or_train(spark, location, models, CHURN_MODEL, train_churn_classifier)
+    spend = _load_or_train(spark, location, models, SPEND_MODEL, train_spend_regressor)
+    rows = complete_rows(spark, location)
+    if user_ids is not None:
+        chosen = literal_frame(spark, [(int(u),) for u in user_ids], "user_id bigint").distinct()
+        rows = rows.join(chosen, "user_id", "left_semi")
+    return modeling.score_customers(rows, churn, spend)
+
+
 def score_customers(
     spark: SparkSession,
     location: str,
@@ -132,21 +147,16 @@ def score_customers(
     output: str | None = None,
     user_ids: list[int] | None = None,
 ) -> DataFrame:
-    """Score every complete user with the saved churn and spend pipelines (training them
-    first when none is saved) and write the scored table.
+    """Score every complete user as :func:`customer_scores` does and write the scored table,
+    as a new build: frames that read an earlier one keep their rows.
 
     With ``user_ids``, only those users are scored and nothing is written.
     """
-    models = _models_dir(spark, models, location)
-    churn = _load_or_train(spark, location, models, CHURN_MODEL, train_churn_classifier)
-    spend = _load_or_train(spark, location, models, SPEND_MODEL, train_spend_regressor)
-    rows = complete_rows(spark, location)
+    scored = customer_scores(spark, location, models, user_ids)
     if user_ids is not None:
-        chosen = literal_frame(spark, [(int(u),) for u in user_ids], "user_id bigint").distinct()
-        return modeling.score_customers(rows.join(chosen, "user_id", "left_semi"), churn, spend)
-    scored = modeling.score_customers(rows, churn, spend)
+        return scored
     target = output or shop_path(spark, location, "marts", "customer_scores")
-    write_report(scored, target)
+    write_mart(scored, target)
     return read_mart(spark, target)
 
 

@@ -95,6 +95,14 @@ def test_scorecards_hold_what_the_single_jobs_give(spark, location, models, monk
     assert by_segment.set_index("user_segment")["avg_churn_probability"].to_dict() == pytest.approx(joined.to_dict())
 
 
+def test_scores_stay_readable_when_customers_are_scored_again(spark, location, models):
+    cards = customers.customer_scorecards(spark, location, models)
+    scores = modeling.score_customers(spark, location, models)
+    again = modeling.score_customers(spark, location, models)
+    assert scores.count() == again.count() == cards.where("churn_probability IS NOT NULL").count() > 0
+    assert scores.exceptAll(again).isEmpty()
+
+
 def test_dashboard_tables_come_from_saved_marts(spark, scratch, location):
     saved, output = f"{scratch}/dashboard_marts", f"{scratch}/dashboard"
     marts.refresh_all_marts(spark, location, saved)
