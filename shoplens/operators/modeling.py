@@ -67,6 +67,15 @@ def encode_features(train: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _gathered(train: DataFrame) -> DataFrame:
+    """``train`` in no more partitions than the session has cores.
+
+    Boosting runs a task per partition for every level of every tree, and each task reports to
+    the driver, so more partitions only add reports.
+    """
+    return train.coalesce(train.sparkSession.sparkContext.defaultParallelism)
+
+
 def train_churn_model(
     train: DataFrame,
     label: str = "churned_next_90d",
@@ -85,7 +94,7 @@ def train_churn_model(
         minInstancesPerNode=settings.min_rows_per_leaf,
         maxBins=settings.max_bins,
     )
-    prepared = train.withColumn("_label", F.col(label).cast("double"))
+    prepared = _gathered(train).withColumn("_label", F.col(label).cast("double"))
     return Pipeline(stages=[*encoder_stages(), gbt]).fit(prepared)
 
 
@@ -105,7 +114,7 @@ def train_spend_model(
         minInstancesPerNode=settings.min_rows_per_leaf,
         maxBins=settings.max_bins,
     )
-    prepared = train.withColumn("_target", F.col(target).cast("double"))
+    prepared = _gathered(train).withColumn("_target", F.col(target).cast("double"))
     return Pipeline(stages=[*encoder_stages(), gbt]).fit(prepared)
 
 

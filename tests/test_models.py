@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import metrics, modeling, splits
+from shoplens.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from shoplens.sources.files import load_model, save_model
 from tests.conftest import data_dir
 
@@ -165,3 +166,19 @@ def test_training_and_scoring_jobs(spark, scratch):
     some = model_jobs.score_customers(spark, location, models, user_ids=[*chosen, chosen[0], -1])
     assert {r["user_id"]: r for r in some.collect()} == {u: everyone[u] for u in chosen}
     assert some.count() == 2
+
+
+def test_boosting_runs_no_more_tasks_a_stage_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = [F.lit("x").alias(c) for c in CATEGORICAL_FEATURES]
+    numbers = [(F.col("id") % 7).cast("double").alias(c) for c in NUMERIC_FEATURES]
+    rows = spark.range(0, 400, 1, 5 * cores).select(*texts, *numbers, (F.col("id") % 2).alias("y"), F.lit(1.0).alias("weight"))
+    tracker = spark.sparkContext.statusTracker()
+    for train in (modeling.train_churn_model, modeling.train_spend_model):
+        spark.sparkContext.setJobGroup(train.__name__, "boosting")
+        train(rows, "y", settings=modeling.BoostingSettings(rounds=1))
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(train.__name__)]
+        stages = [tracker.getStageInfo(i) for job in jobs for i in job.stageIds]
+        tasks = [stage.numTasks for stage in stages if stage and "RandomForest" in stage.name]
+        assert tasks and max(tasks) <= cores
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
