@@ -3,26 +3,30 @@
 A Bradley-Terry model gives each document a strength, a weighted sum of features of its text,
 such that a document judged good beats one judged bad with the probability
 ``1 / (1 + exp(strength(bad) - strength(good)))``. The weights come from logistic loss on the
-feature differences of such pairs. The strength that separates the classes is the quantile of
+feature differences of all such pairs. The strength that separates the classes is the quantile of
 the training strengths at the share of bad documents.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.frames import SLICE_BYTES, with_text_results
+from shoplens.functions.selection import smallest_values
+from shoplens.llm.frames import SLICE_BYTES, passing_storage, with_text_results
 
-#: labelled documents that the model is fitted on, chosen by a hash of their ids
-TRAINING_ROWS = 30_000
-#: preference pairs drawn from them
-TRAINING_PAIRS = 200_000
+#: weight of the squared weights beside the mean loss of a pair
+PENALTY = 1 / 200_000
+#: scaled features are cut off at this many standard deviations
+LARGEST = 8.0
+#: bins of strengths in which documents are summed up: so many for one unit, and at most so many
+BINS_PER_UNIT, BINS = 64, 16384
 #: the score at the separating strength; documents at or above it are predicted good
 GOOD_SCORE = 0.7
 
@@ -71,7 +75,7 @@ class QualityModel:
     threshold: float
 
     def strength(self, features: np.ndarray) -> np.ndarray:
-        scaled = np.clip((features - self.centre) / self.spread, -8, 8)
+        scaled = np.clip((features - self.centre) / self.spread, -LARGEST, LARGEST)
         return scaled @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -81,29 +85,88 @@ class QualityModel:
         return 1 / (1 + np.exp(-margin - shift))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, penalty: float = 1.0) -> QualityModel:
-    """Weights by Newton's method on penalised logistic loss over random (good, bad) pairs.
+def _strength(names: list[str], weights: np.ndarray) -> Column:
+    """Weighted sum of columns; as an array, new weights need no newly compiled code."""
+    parts = F.zip_with(F.array(*names), F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w)
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
 
-    Without documents of both kinds there is no pair and every document scores the same.
+
+def _pair_loss(scaled: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """Mean logistic loss over all (good, bad) pairs, and its slope.
+
+    Documents of one class whose strengths fall into the same narrow bin stand for each other
+    with their mean features, so the driver gets a row per bin and no pair is left out.
     """
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-6
-    model = QualityModel(centre, spread, np.zeros(features.shape[1]), 0.0)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return model
-    scaled = np.clip((features - centre) / spread, -8, 8)
-    draw = np.random.default_rng(0)
-    apart = scaled[draw.choice(better, TRAINING_PAIRS)] - scaled[draw.choice(worse, TRAINING_PAIRS)]
-    weights = model.weights
-    for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))
-        slope = penalty * weights - apart.T @ lost
-        curve = apart.T @ (apart * (lost * (1 - lost))[:, None]) + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights = weights - step
-        if np.abs(step).max() < 1e-6:
+    names = scaled.columns[1:]
+    width = max(1 / BINS_PER_UNIT, 2 * LARGEST * np.abs(weights).sum() / BINS)
+    bins = F.floor(_strength(names, weights / width))
+    found = scaled.groupBy("good", bins.alias("bin")).agg(F.count("*").alias("n"), *(F.sum(x).alias(x) for x in names))
+    rows = np.array([[*r] for r in found.orderBy("good", "bin").collect()], dtype=float)
+    share, means = rows[:, 2], rows[:, 3:] / rows[:, 2:3]
+    good = rows[:, 0] == 1
+    better, worse = share[good] / share[good].sum(), share[~good] / share[~good].sum()
+    loss, slope = 0.0, np.zeros(len(weights))
+    for some in np.array_split(np.arange(len(better)), len(better) // 256 + 1):
+        apart = (means[good][some] @ weights)[:, None] - means[~good] @ weights
+        loss += better[some] @ np.logaddexp(0, -apart) @ worse
+        lost = better[some][:, None] * worse / (1 + np.exp(np.clip(apart, -500, 500)))
+        slope += lost.sum(axis=0) @ means[~good] - lost.sum(axis=1) @ means[good][some]
+    return loss + PENALTY * weights @ weights / 2, slope + PENALTY * weights
+
+
+def _fitted_weights(scaled: DataFrame) -> np.ndarray:
+    """Weights of least loss, by the BFGS method; each step is one aggregation."""
+    names = scaled.columns[1:]
+    products = scaled.agg(*(F.avg(F.col(a) * F.col(b)) for a in names for b in names)).first()
+    size = len(names)
+    inverse = np.linalg.inv(np.array(products, dtype=float).reshape(size, size) / 2 + 1e-3 * np.eye(size))
+    weights = np.zeros(size)
+    loss, slope = _pair_loss(scaled, weights)
+    for _ in range(100):
+        step = -inverse @ slope
+        gain = -slope @ step
+        if gain < 1e-7:
             break
-    threshold = float(np.quantile(scaled @ weights, 1 - good.mean()))
+        for _ in range(8):
+            next_loss, next_slope = _pair_loss(scaled, weights + step)
+            if next_loss <= loss - 1e-4 * gain:
+                break
+            step, gain = step / 2, gain / 2
+        else:
+            break
+        change = next_slope - slope
+        if step @ change > 0:
+            turn = np.eye(size) - np.outer(step, change) / (step @ change)
+            inverse = turn @ inverse @ turn.T + np.outer(step, step) / (step @ change)
+        weights, loss, slope = weights + step, next_loss, next_slope
+    return weights
+
+
+def fit_preferences(documents: DataFrame) -> QualityModel:
+    """A model of the least penalised logistic loss over all (good, bad) pairs of ``documents``.
+
+    ``documents`` has the columns ``good`` (1 or 0) and ``features``; it is read many times.
+    Without documents of both kinds there is no pair and every document scores the same.
+    """
+    size = len(text_features(b""))
+    names = [f"x{i}" for i in range(size)]
+    rows = documents.select("good", *(F.get("features", F.lit(i)).alias(x) for i, x in enumerate(names)))
+    figures = (F.count("*"), F.coalesce(F.sum("good"), F.lit(0)))
+    n, good, *moments = rows.agg(*figures, *map(F.avg, names), *map(F.stddev_pop, names)).first()
+    if good in (0, n):
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
+    centre, spread = np.array(moments[:size]), np.array(moments[size:]) + 1e-6
+
+    def scaled(name: str, middle: float, unit: float) -> Column:
+        return F.greatest(F.least((F.col(name) - middle) / unit, F.lit(LARGEST)), F.lit(-LARGEST)).alias(name)
+
+    compared = rows.select("good", *map(scaled, names, centre.tolist(), spread.tolist()))
+    weights = _fitted_weights(compared)
+    strengths = compared.select(F.lit(0).alias("group"), _strength(names, weights).alias("value"))
+    place = (n - 1) * (1 - good / n)
+    below, above = math.floor(place), math.ceil(place)
+    found = smallest_values(strengths, lambda _: {below, above})[0]
+    threshold = found[below].value + (place - below) * (found[above].value - found[below].value)
     return QualityModel(centre, spread, weights, threshold)
 
 
@@ -113,32 +176,26 @@ def learn_quality(
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    rows: int = TRAINING_ROWS,
 ) -> QualityModel:
-    """A model fitted on at most ``rows`` labelled documents.
+    """A model fitted on all labelled documents.
 
     Labels other than 0 and 1, and ids that are null or unknown to ``documents``, are left out.
-    An id with several labels counts as good only if all of them are 1. Features are computed
-    by Spark; the driver gets one short row per training document.
+    An id with several labels counts as good only if all of them are 1.
     """
     judged = (
         labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
         .groupBy(F.col(key).alias("id"))
-        .agg(F.min(label).alias("good"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(rows)
+        .agg(F.min(label).cast("int").alias("good"))
     )
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    chosen = texts.join(F.broadcast(judged), "id").select("good", "text")
 
     def start():
         return lambda texts: [[text_features(t or b"") for t in texts]]
 
-    measured = with_text_results(chosen, "text", "of", _FEATURES, start, keep_text=False)
-    found = measured.select("good", "of.features").orderBy("good", "features").limit(rows).toPandas()
-    if found.empty:
-        found.loc[0] = [0, text_features(b"")]
-    return fit_preferences(np.array(found["features"].tolist()), found["good"].to_numpy() == 1)
+    # joined by their few figures, so that no text is shuffled
+    measured = with_text_results(texts, "text", "of", _FEATURES, start, keep_text=False)
+    with passing_storage(documents.sparkSession) as store:
+        return fit_preferences(store(measured.join(judged, "id").select("good", "of.features")))
 
 
 def score_quality(

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -95,6 +96,20 @@ def test_quality_of_held_out_texts(spark):
     assert quality.score_quality(frame, flat, into="of").select("of.score").distinct().count() == 1
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    # made-up texts; every fifth label is wrong, so that no weights are perfect
+    rows = [(i, f"Word{i % 7} " * (i % 11 + 1) + "1 2, " * (i % 5), int((i % 11 > 4) != (i % 5 == 2))) for i in range(90)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.learn_quality(frame, frame)
+    features = np.array([quality.text_features(text.encode()) for _, text, _ in rows])
+    scaled = np.clip((features - features.mean(axis=0)) / (features.std(axis=0) + 1e-6), -8, 8)
+    good = np.array([label for *_, label in rows]) == 1
+    apart = (scaled[good][:, None] - scaled[~good][None]).reshape(-1, features.shape[1])
+    slope = -(apart / (1 + np.exp(apart @ model.weights))[:, None]).mean(axis=0) + quality.PENALTY * model.weights
+    assert np.abs(slope).max() < 5e-4
+    assert model.threshold == pytest.approx(np.quantile(scaled @ model.weights, 1 - good.mean()))
+
+
 def test_toxic_texts_are_found_by_their_words(spark):
     rng = random.Random(8)
     rows = []
