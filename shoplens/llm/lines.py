@@ -1,16 +1,17 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 Equal lines are found by hash. Nearly equal ones differ by at most one word in five: added, left
-out or replaced. They are found by the variants of their two ends: each line sends out its first five
-and its last five words with one of them left out, as hashed keys. An end with at most one edit
-has a variant in common with the same end of the other line. Each line is compared word by word with the
-earliest line that has one of its variants. Only Spark expressions are used.
+out or replaced. They are found by deletion variants of their rarest words: a line that allows for k
+edits sends out its k + 2 rarest words with all but one of them left out, as hashed keys. Two lines within
+k edits always have two such variants in common. All lines that do are then compared word by word.
+Only Spark expressions are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +19,12 @@ from shoplens.llm.frames import passing_storage, small_side, stored
 
 #: one edit for so many words, a similarity of 0.8; shorter lines are only compared for equality
 WORDS_PER_EDIT = 5
-#: words at each end of a line that its variants are made of
-END_WORDS = 5
+#: lines that share a variant are compared with the earliest of them first if they are more than this
+MANY_LINES = 1000
+#: words are counted in so many slots, by hash
+_SLOTS = 1 << 18
+#: two columns of 64 bits each; each word of a line flips one of these bits
+_PARITIES = ["parity0", "parity1"]
 #: code points from here on have no gap
 _FIRST_GLYPH, _GLYPHS = 0xE000, 0x110000 - 0xE000
 
@@ -28,37 +33,63 @@ def _words(line: Column) -> Column:
     return F.split(line, " ")
 
 
-#: a variant meets any other, or as a whole line only lines with one more word, or the reverse
-_ANY, _WHOLE, _GAP = 0, 1, 2
+def _edits(words: Column) -> Column:
+    """Edits that a line of so many words allows for."""
+    return F.floor(words / WORDS_PER_EDIT).cast("int")
 
 
-def _variants(distinct: DataFrame) -> DataFrame:
-    """``line``, and ``key`` and ``kind`` of each of its variants, for all lines that are long enough."""
-    long = distinct.where("head IS NOT NULL")
-    words = _words(F.col("short"))
-    gaps = F.transform(
-        F.sequence(F.lit(1), F.size(words)),
-        lambda i: F.xxhash64(F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, F.size(words)))),
-    )
-    ends = [f"{end}{i}" for end in ("head", "tail") for i in range(END_WORDS)]
-    hashes = (F.xxhash64(F.get(_words(F.col(end[:-1])), F.lit(int(end[-1])))).alias(end) for end in ends)
-    hashed = long.select("line", *hashes, F.xxhash64(words).alias("whole"), gaps.alias("gaps"))
-
-    def key(hashed: Column, kind: int) -> Column:
-        return F.struct(hashed.alias("key"), F.lit(kind).cast("byte").alias("kind"))
-
-    # what is left of the first end when a word is missing, and the same of the second with a mark
-    left = [F.xxhash64(*(e for e in ends[:END_WORDS] if e != end)) for end in ends[:END_WORDS]]
-    left += [F.xxhash64(F.lit(1), *(e for e in ends[END_WORDS:] if e != end)) for end in ends[END_WORDS:]]
-    few = F.concat(
-        F.array(key(F.col("whole"), _WHOLE)),
-        F.transform("gaps", lambda g: key(g, _GAP)),
-        F.transform("gaps", lambda g, i: key(F.xxhash64(i, g), _ANY)),
+def _slot(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
+
+
+def _level(count: Column) -> Column:
+    """``count`` on a logarithmic scale up to 127."""
+    return F.least(F.lit(127), F.floor(4 * F.log2(count)))
+
+
+def _commonness(lines: DataFrame) -> bytes:
+    """The level of the number of words in each slot."""
+    words = lines.select(F.explode(_words(F.col("raw"))).alias("word"))
+    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
+    found = counts.select("slot", _level(F.col("count")).cast("byte").alias("level")).toArrow()
+    levels = np.zeros(_SLOTS, np.uint8)
+    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
+    return levels.tobytes()
+
+
+def _with_variants(lines: DataFrame, commonness: bytes) -> DataFrame:
+    """Adds ``size`` in words, ``variants`` and parities to ``lines``; they are null for short lines.
+
+    Any order of the words that is the same for all lines gives complete variants; common words come last
+    as many lines have them.
+    """
+    long = F.substring_index("raw", " ", WORDS_PER_EDIT - 1) != F.col("raw")
+    hashes = F.when(long, F.transform(_words(F.col("raw")), lambda w: F.xxhash64(w)))
+
+    def ranked(hashed: Column) -> Column:
+        """An even number that has the word's level in its upper byte."""
+        level = F.ascii(F.substring(F.lit(commonness), _slot(hashed) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(F.shiftleft(level.cast("long"), 55).bitwiseOR(F.shiftrightunsigned(hashed, 9)), 1)
+
+    def parity(part: int) -> Column:
+        def flipped(bits: Column, hashed: Column) -> Column:
+            bit = F.shiftrightunsigned(hashed, 57).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(part).cast("long"))
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit, F.shiftrightunsigned(hashed, 58).cast("int")))
+
+        return F.aggregate("hashes", F.lit(0).cast("long"), flipped)
+
+    def numbered(word: Column, i: Column) -> Column:
+        """A word that is there more than once gives a second variant."""
+        return F.when(word == F.get("rarest", i - 1), word + 1).otherwise(word)
+
+    size = F.size("hashes")
+    described = lines.withColumn("hashes", hashes).select(
+        *lines.columns,
+        F.when(F.col("hashes").isNotNull(), size).alias("size"),
+        F.slice(F.sort_array(F.transform("hashes", ranked)), F.lit(1), _edits(size) + 2).alias("rarest"),
+        *(parity(part).alias(name) for part, name in enumerate(_PARITIES)),
     )
-    keys = F.array(*(key(k, _ANY) for k in left))
-    # plain explode would compute the keys once more, to filter out empty lists; there are none
-    sent = F.explode_outer(F.when(F.col("gaps").isNull(), keys).otherwise(F.concat(keys, few)))
-    return hashed.select("line", sent.alias("sent")).select("line", "sent.*")
+    return described.withColumn("variants", F.array_distinct(F.transform("rarest", numbered))).drop("rarest")
 
 
 def _within_bound(a: Column, b: Column, n: Column) -> Column:
@@ -67,15 +98,18 @@ def _within_bound(a: Column, b: Column, n: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``line`` of ``pairs`` that is within the edit bound of its ``other``."""
-    other = texts.select(*(F.col(c).alias(f"{c}2") for c in ("line", "n", "sketch", "words")))
+    """The later ``line`` of each of the ``pairs`` that are within the edit bound."""
+    other = texts.select(*(F.col(c).alias(f"{c}2") for c in texts.columns))
     longer = F.greatest("n", "n2")
     # a sketch has one character for each word, so lines are at least as far apart as their sketches
     likely = (
-        pairs.join(texts.select("line", "n", "sketch"), "line")
+        pairs.join(texts.drop("words"), "line")
         .join(other.drop("words2"), F.col("other") == F.col("line2"))
         .where(_within_bound(F.col("sketch"), F.col("sketch2"), longer))
-        .select("line", "other")
+        .select(
+            F.when(F.col("first") > F.col("first2"), F.col("line")).otherwise(F.col("other")).alias("line"),
+            F.when(F.col("first") > F.col("first2"), F.col("other")).otherwise(F.col("line")).alias("other"),
+        )
     )
     both = likely.join(texts.select("line", "n", "words"), "line").join(other, F.col("other") == F.col("line2"))
     known = F.array_distinct(F.concat("words", "words2")).alias("known")
@@ -95,51 +129,65 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _near_lines(distinct: DataFrame, lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each ``line`` within the edit bound of the earliest line with one of its variants."""
-    sent = _variants(distinct)
-    shared = sent.groupBy("key").count().where("count > 1")
-    met = sent.join(shared, "key", "left_semi").join(distinct.select("line", "first"), "line")
-    met = store(met.select("key", "kind", "line", "first"))
-    holder = F.struct("first", "line")
-    earliest = met.groupBy("key").agg(
-        F.min(F.when(F.col("kind") != _WHOLE, holder)).alias("longer"), F.min(F.when(F.col("kind") != _GAP, holder)).alias("other")
-    )
-    by = F.when(F.col("kind") == _WHOLE, F.col("longer")).otherwise(F.col("other"))
-    pairs = met.join(earliest, "key").select("line", "first", by.alias("by")).where("by.first < first")
-    pairs = store(pairs.select("line", "first", F.col("by.line").alias("other"), F.col("by.first").alias("first2")).distinct())
-
-    wanted = pairs.select("line", "first").union(pairs.select("other", "first2")).distinct()
-    wanted = store(wanted.select("line", "first.*"))
-    place = ["doc", "version", "pos"]
-    found = lines.drop("line").join(small_side(wanted, wanted.count()), place)
-    texts = found.select("line", _words(F.col("raw")).alias("words"))
-    sketch = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(127)) + 1)), "")
-    texts = store(texts.select("*", F.size("words").alias("n"), sketch.alias("sketch")))
-    return _verified(pairs.select("line", "other"), texts)
+    """Each ``line`` that is within the edit bound of an earlier one."""
+    sent = distinct.where("size IS NOT NULL").select("line", "size", *_PARITIES, F.explode("variants").alias("key"))
+    common = sent.where(F.shiftrightunsigned("key", 56) >= _level(F.lit(MANY_LINES)))
+    crowded = store(common.groupBy("key").count().where(F.col("count") > MANY_LINES).select("key"))
+    crowds = crowded.count()
+    crowded = small_side(crowded, crowds)
+
+    def meeting(a: DataFrame, b: DataFrame, once: Column, shared: int = 1) -> DataFrame:
+        """Pairs with so many ``shared`` variants that may be within the bound, by their sizes and parities."""
+        edits = _edits(F.greatest("a.size", "b.size"))
+        # an edit flips two bits at most
+        flips = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES)
+        near = (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (flips <= 2 * edits)
+        # columns keep their names, so that a table that meets itself is shuffled once
+        found = a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & near & once)
+        counted = found.groupBy(F.col("a.line").alias("line"), F.col("b.line").alias("other")).count()
+        return counted.where(F.col("count") >= shared).select("line", "other")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = store(pairs)
+        wanted = pairs.select("line").union(pairs.select("other")).distinct()
+        wanted = store(wanted.join(distinct.select("line", "first"), "line").select("line", "first", "first.*"))
+        found = lines.join(small_side(wanted, wanted.count()), ["doc", "version", "pos"])
+        texts = found.select("line", "first", _words(F.col("raw")).alias("words"))
+        sketch = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(127)) + 1)), "")
+        texts = store(texts.select("*", F.size("words").alias("n"), sketch.alias("sketch")))
+        return store(_verified(pairs, texts))
+
+    few = sent.join(crowded, "key", "left_anti") if crowds else sent
+    # pairs that share a crowded variant are found by that one alone
+    near = compared(meeting(few, few, F.col("a.line") < F.col("b.line"), shared=2))
+    if not crowds:
+        return near
+    # most lines of a crowd are near its earliest one; only the others are compared with all of them
+    crowd = store(sent.join(crowded, "key", "left_semi").join(distinct.select("line", "first"), "line"))
+    earliest = crowd.groupBy("key").agg(F.min(F.struct("first", "line", "size", *_PARITIES)).alias("e")).select("key", "e.*")
+    later = F.col("a.first") > F.col("b.first")
+    near = near.union(compared(meeting(crowd, earliest, later))).distinct()
+    left = crowd.join(near, "line", "left_anti")
+    return near.union(compared(meeting(left, crowd, later))).distinct()
 
 
 def _removed_lines(documents: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Positions (``doc``, ``version``, ``pos``) of all lines with an earlier equal or near one."""
     lines = documents.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
     lines = lines.select("doc", "version", "pos", F.trim("raw").alias("raw")).where("raw != ''")
-    lines = lines.withColumn("line", F.xxhash64("raw"))
     place = F.struct("doc", "version", "pos")
-    long = F.substring_index("raw", " ", WORDS_PER_EDIT - 1) != F.col("raw")
-    one_edit = F.substring_index("raw", " ", 2 * WORDS_PER_EDIT - 1) == F.col("raw")
-    ends = {
-        "head": F.when(long, F.substring_index("raw", " ", END_WORDS)),
-        "tail": F.when(long, F.substring_index("raw", " ", -END_WORDS)),
-        "short": F.when(long & one_edit, F.col("raw")),
-    }
+    hashed = lines.withColumn("line", F.xxhash64("raw"))
+    described = ["size", "variants", *_PARITIES]
     distinct = store(
-        lines.select("line", place.alias("place"), *(column.alias(name) for name, column in ends.items()))
+        _with_variants(hashed, _commonness(lines))
+        .select("line", place.alias("place"), *described)
         .groupBy("line")
-        .agg(F.min("place").alias("first"), F.count("*").alias("n"), *(F.first(name).alias(name) for name in ends))
+        .agg(F.min("place").alias("first"), F.count("*").alias("n"), *(F.first(name).alias(name) for name in described))
     )
     near = _near_lines(distinct, lines, store).withColumn("near", F.lit(True))
     repeated = distinct.select("line", "first", "n").join(near, "line", "left").where("n > 1 OR near")
     return (
-        lines.select("doc", "version", "pos", "line")
+        hashed.select("doc", "version", "pos", "line")
         .join(repeated, "line")
         .where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
         .select("doc", "version", "pos")
@@ -154,8 +202,6 @@ def remove_repeated_lines(
     ``into`` has ``n_lines`` and ``n_removed``; a column of that name is replaced. A line goes if an
     earlier line of the corpus is equal to it, blanks at its ends aside. Among lines of at least five words,
     one also goes if it differs from an earlier one by at most one word for every five of the longer line.
-    If that line has ten words or more, both must share four of the five words at their start or end,
-    and the earlier line must be the first in the corpus that has those four.
 
     Earlier means a smaller ``key``, or a place further up in the same document, whether or not that line
     is removed itself. Blank lines stay. Null texts stay null, with no lines.

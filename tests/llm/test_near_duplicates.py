@@ -71,7 +71,8 @@ def _near(a: list[str], b: list[str]) -> bool:
 
 
 @pytest.mark.parametrize("seed", [4, 7])
-def test_lines_against_comparing_all_pairs(spark, seed):
+def test_lines_against_comparing_all_pairs(spark, monkeypatch, seed):
+    monkeypatch.setattr(lines, "MANY_LINES", 1000 if seed == 4 else 5)
     rng = random.Random(seed)
     base = [[rng.choice("abcd") for _ in range(rng.randint(1, 9))] for _ in range(30)]
     rows = []
@@ -101,14 +102,11 @@ def test_lines_against_comparing_all_pairs(spark, seed):
     assert lines.remove_repeated_lines(frame.limit(0), into="counts").count() == 0
 
 
-def _end_variants(words: list[str]) -> set[tuple]:
-    ends = {"start": words[:5], "end": words[-5:]}
-    return {(end, *w[:i], *w[i + 1 :]) for end, w in ends.items() for i in range(5)}
-
-
-def test_longer_lines_may_differ_by_more_words(spark):
+@pytest.mark.parametrize("many", [1000, 3])
+def test_longer_lines_may_differ_by_more_words(spark, monkeypatch, many):
+    monkeypatch.setattr(lines, "MANY_LINES", many)
     rng = random.Random(9)
-    holders, rows, want = {}, [], []
+    seen, rows, want = [], [], []
     for doc in range(160):
         if doc % 4 == 0:
             base = [f"w{rng.randrange(300)}" for _ in range(rng.randint(10, 70))]
@@ -118,8 +116,8 @@ def test_longer_lines_may_differ_by_more_words(spark):
             words[at : at + rng.randint(0, 1)] = [f"w{rng.randrange(300)}"] * rng.randint(0, 1)
         words[5:5] = ["all", "lines", "have", "this"] if doc % 3 else []
         rows.append((doc, " ".join(words)))
-        first = [holders.setdefault(v, words) for v in _end_variants(words)]
-        want.append(int(any(w is not words and _near(words, w) for w in first)))
+        want.append(int(any(words == w or _near(words, w) for w in seen)))
+        seen.append(words)
     sixty = [f"v{i}" for i in range(60)]
     rows += [(900, " ".join(sixty)), (901, " ".join(["x", *sixty[1:40], "y", *sixty[41:]]))]
     found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
