@@ -34,6 +34,14 @@ def test_repeated_lines_go_and_so_do_emptied_documents(spark):
     assert {r["doc_id"]: r["n_chars"] for r in found.collect()}[3] == 3
 
 
+def test_lines_near_an_earlier_one_go_wherever_they_differ(spark):
+    words = [f"word{i}" for i in range(20)]
+    changed = ["a", "b", *words[2:18], "c", "d"]
+    rows = [(1, " ".join(words)), (2, f"{' '.join(changed)}\nnew"), (3, " ".join(["e", *changed[1:3], "f", *changed[4:]]))]
+    found = pipeline.drop_repeated_lines(spark, _documents(spark, rows), "")
+    assert _left(found) == [rows[0], (2, "new")]
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_smallest_id_of_near_duplicates_stays(spark, parts):
     long = " ".join(f"word{i}" for i in range(300))
