@@ -49,8 +49,19 @@ def stored(frame: DataFrame) -> DataFrame:
     return _written(frame, f"{checkpoint_dir(frame.sparkSession)}/{uuid.uuid4().hex}")
 
 
+#: whether a query's shuffle files are deleted as soon as it has ended
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    """``frame`` written to ``path`` and read back; its shuffles are not needed after that."""
+    conf = frame.sparkSession.conf
+    before = conf.get(_CLEANUP_CONF, "false")
+    conf.set(_CLEANUP_CONF, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP_CONF, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

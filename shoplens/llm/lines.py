@@ -1,15 +1,16 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 Equal lines are found by hash. Nearly equal ones differ by at most one word in five: added, left
-out or replaced. They are found by deletion variants of their rarest words: a line that allows for k
-edits sends out its k + 2 rarest words with all but one of them left out, as hashed keys. Two lines within
-k edits always have two such variants in common. All lines that do are then compared word by word.
+out or replaced. They meet by their rarest words: a line that allows for k edits sends out its k + 1
+rarest words, as hashed keys. Two lines within k edits always have one of these in common. Each line
+is compared word by word with the likeliest one that it meets, and with all others if that one is not near.
 Only Spark expressions are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,18 @@ from shoplens.llm.frames import passing_storage, small_side, stored
 
 #: one edit for so many words, a similarity of 0.8; shorter lines are only compared for equality
 WORDS_PER_EDIT = 5
-#: lines that share a variant are compared with the earliest of them first if they are more than this
+#: lines that share a key are compared with the earliest of them first if they are more than this
 MANY_LINES = 1000
 #: words are counted in so many slots, by hash
 _SLOTS = 1 << 18
-#: two columns of 64 bits each; each word of a line flips one of these bits
-_PARITIES = ["parity0", "parity1"]
+#: a key has the level of its word above so many bits of the word's hash
+_KEY_BITS = 40
+#: columns of 64 bits each; each word of a line flips one of these bits. Two are enough to tell lines apart
+#: that have fewer words than _LONG_LINE
+_PARITIES = [f"parity{i}" for i in range(4)]
+_LONG_LINE = 100
+#: the fewest words of a line that is near a long one
+_NEARLY_LONG = _LONG_LINE - _LONG_LINE // WORDS_PER_EDIT
 #: code points from here on have no gap
 _FIRST_GLYPH, _GLYPHS = 0xE000, 0x110000 - 0xE000
 
@@ -57,39 +64,34 @@ def _commonness(lines: DataFrame) -> bytes:
     return levels.tobytes()
 
 
-def _with_variants(lines: DataFrame, commonness: bytes) -> DataFrame:
-    """Adds ``size`` in words, ``variants`` and parities to ``lines``; they are null for short lines.
+def _with_keys(lines: DataFrame, commonness: bytes) -> DataFrame:
+    """Adds ``size`` in words, ``keys`` and parities to ``lines``; they are null for short lines.
 
-    Any order of the words that is the same for all lines gives complete variants; common words come last
+    Any order of the words that is the same for all lines gives complete keys; common words come last
     as many lines have them.
     """
     long = F.substring_index("raw", " ", WORDS_PER_EDIT - 1) != F.col("raw")
     hashes = F.when(long, F.transform(_words(F.col("raw")), lambda w: F.xxhash64(w)))
 
     def ranked(hashed: Column) -> Column:
-        """An even number that has the word's level in its upper byte."""
         level = F.ascii(F.substring(F.lit(commonness), _slot(hashed) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(F.shiftleft(level.cast("long"), 55).bitwiseOR(F.shiftrightunsigned(hashed, 9)), 1)
+        return F.shiftleft(level.cast("long"), _KEY_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _KEY_BITS))
 
     def parity(part: int) -> Column:
         def flipped(bits: Column, hashed: Column) -> Column:
-            bit = F.shiftrightunsigned(hashed, 57).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(part).cast("long"))
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit, F.shiftrightunsigned(hashed, 58).cast("int")))
+            here = (F.shiftrightunsigned(hashed, 62) == part).cast("long")
+            return bits.bitwiseXOR(F.call_function("shiftleft", here, F.shiftrightunsigned(hashed, 56).cast("int")))
 
         return F.aggregate("hashes", F.lit(0).cast("long"), flipped)
 
-    def numbered(word: Column, i: Column) -> Column:
-        """A word that is there more than once gives a second variant."""
-        return F.when(word == F.get("rarest", i - 1), word + 1).otherwise(word)
-
     size = F.size("hashes")
-    described = lines.withColumn("hashes", hashes).select(
+    rarest = F.slice(F.sort_array(F.transform("hashes", ranked)), F.lit(1), _edits(size) + 1)
+    return lines.withColumn("hashes", hashes).select(
         *lines.columns,
         F.when(F.col("hashes").isNotNull(), size).alias("size"),
-        F.slice(F.sort_array(F.transform("hashes", ranked)), F.lit(1), _edits(size) + 2).alias("rarest"),
+        F.array_distinct(rarest).alias("keys"),
         *(parity(part).alias(name) for part, name in enumerate(_PARITIES)),
     )
-    return described.withColumn("variants", F.array_distinct(F.transform("rarest", numbered))).drop("rarest")
 
 
 def _within_bound(a: Column, b: Column, n: Column) -> Column:
@@ -97,24 +99,22 @@ def _within_bound(a: Column, b: Column, n: Column) -> Column:
     return F.call_function("levenshtein", a, b, F.floor(n / WORDS_PER_EDIT).cast("int")) >= 0
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The later ``line`` of each of the ``pairs`` that are within the edit bound."""
+def _verified(pairs: DataFrame, texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``id`` of each of the ``pairs`` that are within the edit bound."""
     other = texts.select(*(F.col(c).alias(f"{c}2") for c in texts.columns))
     longer = F.greatest("n", "n2")
     # a sketch has one character for each word, so lines are at least as far apart as their sketches
-    likely = (
-        pairs.join(texts.drop("words"), "line")
-        .join(other.drop("words2"), F.col("other") == F.col("line2"))
+    likely = store(
+        pairs.join(texts.drop("raw"), "id")
+        .join(other.drop("raw2"), F.col("other") == F.col("id2"))
         .where(_within_bound(F.col("sketch"), F.col("sketch2"), longer))
-        .select(
-            F.when(F.col("first") > F.col("first2"), F.col("line")).otherwise(F.col("other")).alias("line"),
-            F.when(F.col("first") > F.col("first2"), F.col("other")).otherwise(F.col("line")).alias("other"),
-        )
+        .select("id", "other")
     )
-    both = likely.join(texts.select("line", "n", "words"), "line").join(other, F.col("other") == F.col("line2"))
+    both = likely.join(texts.drop("sketch"), "id").join(other.drop("sketch2"), F.col("other") == F.col("id2"))
+    both = both.select("id", "n", "n2", _words(F.col("raw")).alias("words"), _words(F.col("raw2")).alias("words2"))
     known = F.array_distinct(F.concat("words", "words2")).alias("known")
     # a generated row, so that the list of known words is made once and not for every word
-    both = both.select(longer.alias("longer"), F.inline(F.array(F.struct("line", "words", "words2", known))))
+    both = both.select(longer.alias("longer"), F.inline(F.array(F.struct("id", "words", "words2", known))))
 
     def numbered(words: str) -> Column:
         """One character for each word, different for different words of the two lines."""
@@ -125,50 +125,65 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.decode(F.unhex(F.array_join(F.transform(words, glyph), "")), "UTF-32")
 
-    return both.where(_within_bound(numbered("words"), numbered("words2"), F.col("longer"))).select("line").distinct()
+    return both.where(_within_bound(numbered("words"), numbered("words2"), F.col("longer"))).select("id").distinct()
 
 
 def _near_lines(distinct: DataFrame, lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each ``line`` that is within the edit bound of an earlier one."""
-    sent = distinct.where("size IS NOT NULL").select("line", "size", *_PARITIES, F.explode("variants").alias("key"))
-    common = sent.where(F.shiftrightunsigned("key", 56) >= _level(F.lit(MANY_LINES)))
+    """The ``id`` of each of the ``distinct`` lines that is within the edit bound of one with a smaller id."""
+    # shorter lines meet by even keys and long ones by odd keys; those in between have both
+    folded = [reduce(Column.bitwiseXOR, map(F.col, _PARITIES[part::2])).alias(_PARITIES[part]) for part in (0, 1)]
+    folded += [F.lit(0).cast("long").alias(name) for name in _PARITIES[2:]]
+    short = distinct.where(F.col("size") < _LONG_LINE).select("id", "size", *folded, F.explode("keys").alias("key"))
+    long = distinct.where(F.col("size") >= _NEARLY_LONG).select("id", "size", *_PARITIES, F.explode("keys").alias("key"))
+    sent = short.withColumn("key", F.col("key") * 2).union(long.withColumn("key", F.col("key") * 2 + 1))
+    common = sent.where(F.shiftright("key", _KEY_BITS + 1) >= _level(F.lit(MANY_LINES)))
     crowded = store(common.groupBy("key").count().where(F.col("count") > MANY_LINES).select("key"))
     crowds = crowded.count()
     crowded = small_side(crowded, crowds)
 
-    def meeting(a: DataFrame, b: DataFrame, once: Column, shared: int = 1) -> DataFrame:
-        """Pairs with so many ``shared`` variants that may be within the bound, by their sizes and parities."""
+    def meeting(a: DataFrame, b: DataFrame) -> DataFrame:
+        """Lines of ``a`` and earlier ones of ``b`` that share a key and may be near, by their sizes and parities."""
         edits = _edits(F.greatest("a.size", "b.size"))
         # an edit flips two bits at most
         flips = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES)
         near = (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (flips <= 2 * edits)
         # columns keep their names, so that a table that meets itself is shuffled once
-        found = a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & near & once)
-        counted = found.groupBy(F.col("a.line").alias("line"), F.col("b.line").alias("other")).count()
-        return counted.where(F.col("count") >= shared).select("line", "other")
+        found = a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & near & (F.col("a.id") > F.col("b.id")))
+        return found.select(F.col("a.id").alias("id"), F.col("b.id").alias("other"), flips.alias("flips"))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        pairs = store(pairs)
-        wanted = pairs.select("line").union(pairs.select("other")).distinct()
-        wanted = store(wanted.join(distinct.select("line", "first"), "line").select("line", "first", "first.*"))
+        wanted = pairs.select("id").union(pairs.select("other")).distinct()
+        wanted = store(wanted.join(distinct.select("id", "first"), "id").select("id", "first.*"))
         found = lines.join(small_side(wanted, wanted.count()), ["doc", "version", "pos"])
-        texts = found.select("line", "first", _words(F.col("raw")).alias("words"))
-        sketch = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(127)) + 1)), "")
-        texts = store(texts.select("*", F.size("words").alias("n"), sketch.alias("sketch")))
-        return store(_verified(pairs, texts))
+        words = _words(F.col("raw"))
+        sketch = F.array_join(F.transform(words, lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(127)) + 1)), "")
+        texts = store(found.select("id", "raw", F.size(words).alias("n"), sketch.alias("sketch")))
+        return store(_verified(pairs, texts, store))
+
+    def near_ones(a: DataFrame, b: DataFrame) -> DataFrame:
+        """Lines of ``a`` that are near an earlier one of ``b``."""
+        # the likeliest one decides for most lines; only the others are compared with all that they meet
+        likeliest = F.min_by("other", "flips").alias("other")
+        several = (F.min("other") < F.max("other")).alias("several")
+        met = store(meeting(a, b).groupBy("id").agg(likeliest, several))
+        near = compared(met.select("id", "other"))
+        left = store(met.where("several").join(near, "id", "left_anti").select("id"))
+        number = left.count()
+        if not number:
+            return near
+        rest = meeting(a.join(small_side(left, number), "id", "left_semi"), b)
+        return near.union(compared(store(rest.select("id", "other").distinct())))
 
     few = sent.join(crowded, "key", "left_anti") if crowds else sent
-    # pairs that share a crowded variant are found by that one alone
-    near = compared(meeting(few, few, F.col("a.line") < F.col("b.line"), shared=2))
+    near = near_ones(few, few)
     if not crowds:
         return near
-    # most lines of a crowd are near its earliest one; only the others are compared with all of them
-    crowd = store(sent.join(crowded, "key", "left_semi").join(distinct.select("line", "first"), "line"))
-    earliest = crowd.groupBy("key").agg(F.min(F.struct("first", "line", "size", *_PARITIES)).alias("e")).select("key", "e.*")
-    later = F.col("a.first") > F.col("b.first")
-    near = near.union(compared(meeting(crowd, earliest, later))).distinct()
-    left = crowd.join(near, "line", "left_anti")
-    return near.union(compared(meeting(left, crowd, later))).distinct()
+    # lines of a crowd are compared with its earliest one before they all meet
+    everyone = store(sent.join(crowded, "key", "left_semi"))
+    crowd = everyone.join(near, "id", "left_anti")
+    earliest = everyone.groupBy("key").agg(F.min(F.struct("id", "size", *_PARITIES)).alias("e")).select("key", "e.*")
+    near = near.union(compared(store(meeting(crowd, earliest).select("id", "other").distinct())))
+    return near.union(near_ones(crowd.join(near, "id", "left_anti"), everyone)).distinct()
 
 
 def _removed_lines(documents: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -177,18 +192,21 @@ def _removed_lines(documents: DataFrame, store: Callable[[DataFrame], DataFrame]
     lines = lines.select("doc", "version", "pos", F.trim("raw").alias("raw")).where("raw != ''")
     place = F.struct("doc", "version", "pos")
     hashed = lines.withColumn("line", F.xxhash64("raw"))
-    described = ["size", "variants", *_PARITIES]
-    distinct = store(
-        _with_variants(hashed, _commonness(lines))
-        .select("line", place.alias("place"), *described)
-        .groupBy("line")
-        .agg(F.min("place").alias("first"), F.count("*").alias("n"), *(F.first(name).alias(name) for name in described))
-    )
+    described = ["size", "keys", *_PARITIES]
+    with passing_storage(documents.sparkSession) as unsorted:
+        distinct = unsorted(
+            _with_keys(hashed, _commonness(lines))
+            .select("line", place.alias("place"), *described)
+            .groupBy("line")
+            .agg(F.min("place").alias("first"), F.count("*").alias("n"), *(F.first(name).alias(name) for name in described))
+        )
+        # ids in the order of the lines' first places
+        distinct = store(distinct.orderBy("first").withColumn("id", F.monotonically_increasing_id()))
     near = _near_lines(distinct, lines, store).withColumn("near", F.lit(True))
-    repeated = distinct.select("line", "first", "n").join(near, "line", "left").where("n > 1 OR near")
+    repeated = distinct.select("id", "line", "first", "n").join(near, "id", "left").where("n > 1 OR near")
     return (
         hashed.select("doc", "version", "pos", "line")
-        .join(repeated, "line")
+        .join(repeated.drop("id"), "line")
         .where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
         .select("doc", "version", "pos")
     )

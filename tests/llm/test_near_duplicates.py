@@ -125,6 +125,19 @@ def test_longer_lines_may_differ_by_more_words(spark, monkeypatch, many):
     assert removed == want + [0, 1]
 
 
+def test_only_lines_that_may_be_near_are_compared(spark, monkeypatch):
+    compared = []
+    verified = lines._verified
+    monkeypatch.setattr(lines, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    rng = random.Random(3)
+    words = [[f"w{rng.randrange(400)}" for _ in range(180)] for _ in range(40)]
+    words += [["x", *words[0][1:]], ["y", *words[0][1:]]]
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "doc_id bigint, text string")
+    found = lines.remove_repeated_lines(frame).where("lines.n_removed > 0").select("doc_id").collect()
+    assert sorted(r[0] for r in found) == [40, 41]
+    assert sum(compared) < 20
+
+
 @pytest.mark.parametrize("size", [16 << 20, 3000])
 def test_passages_against_all_strings(spark, monkeypatch, size):
     monkeypatch.setattr(passages, "BUCKET_BYTES", size)
