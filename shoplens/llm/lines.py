@@ -2,8 +2,9 @@
 
 Equal lines are found by hash. Nearly equal ones differ by at most one word in five: added, left
 out or replaced. They meet by their rarest words: a line that allows for k edits sends out its k + 1
-rarest words, as hashed keys. Two lines within k edits always have one of these in common. Each line
-is compared word by word with the likeliest one that it meets, and with all others if that one is not near.
+rarest words, as hashed keys. Two lines within k edits always have one of these in common. Each line is
+compared word by word with the likeliest of the earliest lines that share its keys, and with all that it meets
+if that one is not near.
 Only Spark expressions are used.
 """
 
@@ -13,25 +14,22 @@ from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.frames import passing_storage, small_side, stored
 
 #: one edit for so many words, a similarity of 0.8; shorter lines are only compared for equality
 WORDS_PER_EDIT = 5
-#: lines that share a key are compared with the earliest of them first if they are more than this
-MANY_LINES = 1000
 #: words are counted in so many slots, by hash
 _SLOTS = 1 << 18
 #: a key has the level of its word above so many bits of the word's hash
 _KEY_BITS = 40
-#: columns of 64 bits each; each word of a line flips one of these bits. Two are enough to tell lines apart
-#: that have fewer words than _LONG_LINE
-_PARITIES = [f"parity{i}" for i in range(4)]
-_LONG_LINE = 100
-#: the fewest words of a line that is near a long one
-_NEARLY_LONG = _LONG_LINE - _LONG_LINE // WORDS_PER_EDIT
+#: columns of 64 bits each; each word of a line flips a bit in one of the first four. Words with one more bit in
+#: their hash flip it also in one of the last four, which only very long lines have
+_PARITIES = [f"parity{i}" for i in range(8)]
+#: lines meet in three groups: the longer they are, the more bits it takes to tell them apart
+_LONG_LINE, _VERY_LONG_LINE = 100, 250
 #: code points from here on have no gap
 _FIRST_GLYPH, _GLYPHS = 0xE000, 0x110000 - 0xE000
 
@@ -45,6 +43,11 @@ def _edits(words: Column) -> Column:
     return F.floor(words / WORDS_PER_EDIT).cast("int")
 
 
+def _least_near(words: int) -> int:
+    """The fewest words of a line that is near one of at least so many."""
+    return words - words // WORDS_PER_EDIT
+
+
 def _slot(hashed: Column) -> Column:
     return hashed.bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
 
@@ -77,14 +80,19 @@ def _with_keys(lines: DataFrame, commonness: bytes) -> DataFrame:
         level = F.ascii(F.substring(F.lit(commonness), _slot(hashed) + 1, F.lit(1)).cast("string"))
         return F.shiftleft(level.cast("long"), _KEY_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - _KEY_BITS))
 
+    size, none = F.size("hashes"), F.lit(0).cast("long")
+
     def parity(part: int) -> Column:
         def flipped(bits: Column, hashed: Column) -> Column:
-            here = (F.shiftrightunsigned(hashed, 62) == part).cast("long")
-            return bits.bitwiseXOR(F.call_function("shiftleft", here, F.shiftrightunsigned(hashed, 56).cast("int")))
+            here = F.shiftrightunsigned(hashed, 62) == part % 4
+            if part >= 4:
+                here &= F.shiftrightunsigned(hashed, 55).bitwiseAND(F.lit(1)) == 1
+            at = F.shiftrightunsigned(hashed, 56).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", here.cast("long"), at))
 
-        return F.aggregate("hashes", F.lit(0).cast("long"), flipped)
+        bits = F.aggregate("hashes", none, flipped)
+        return bits if part < 4 else F.when(size >= _least_near(_VERY_LONG_LINE), bits).otherwise(none)
 
-    size = F.size("hashes")
     rarest = F.slice(F.sort_array(F.transform("hashes", ranked)), F.lit(1), _edits(size) + 1)
     return lines.withColumn("hashes", hashes).select(
         *lines.columns,
@@ -129,27 +137,47 @@ def _verified(pairs: DataFrame, texts: DataFrame, store: Callable[[DataFrame], D
 
 
 def _near_lines(distinct: DataFrame, lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The ``id`` of each of the ``distinct`` lines that is within the edit bound of one with a smaller id."""
-    # shorter lines meet by even keys and long ones by odd keys; those in between have both
-    folded = [reduce(Column.bitwiseXOR, map(F.col, _PARITIES[part::2])).alias(_PARITIES[part]) for part in (0, 1)]
-    folded += [F.lit(0).cast("long").alias(name) for name in _PARITIES[2:]]
-    short = distinct.where(F.col("size") < _LONG_LINE).select("id", "size", *folded, F.explode("keys").alias("key"))
-    long = distinct.where(F.col("size") >= _NEARLY_LONG).select("id", "size", *_PARITIES, F.explode("keys").alias("key"))
-    sent = short.withColumn("key", F.col("key") * 2).union(long.withColumn("key", F.col("key") * 2 + 1))
-    common = sent.where(F.shiftright("key", _KEY_BITS + 1) >= _level(F.lit(MANY_LINES)))
-    crowded = store(common.groupBy("key").count().where(F.col("count") > MANY_LINES).select("key"))
-    crowds = crowded.count()
-    crowded = small_side(crowded, crowds)
-
-    def meeting(a: DataFrame, b: DataFrame) -> DataFrame:
-        """Lines of ``a`` and earlier ones of ``b`` that share a key and may be near, by their sizes and parities."""
+    """The ``id`` of each of the ``distinct`` lines that is within the edit bound of one with a smaller id.
+
+    Ids are positive. Each line is first compared with the earliest ones that it shares a key with. That settles
+    most lines of a large group of near copies, so that the group never meets as a whole.
+    """
+
+    def sent(known: DataFrame) -> list[DataFrame]:
+        """For each group of lengths, a row for each key of a line, with the bits that tell its lines apart."""
+        bits = [F.col(name) for name in _PARITIES]
+        split = [both.bitwiseXOR(one) for both, one in zip(bits, bits[4:])] + bits[4:]
+        size, line = F.col("size"), ("id", "size", F.explode("keys").alias("key"))
+        groups = [
+            (size < _LONG_LINE, [bits[0].bitwiseXOR(bits[2]), bits[1].bitwiseXOR(bits[3])]),
+            (size.between(_least_near(_LONG_LINE), _VERY_LONG_LINE - 1), bits[:4]),
+            (size >= _least_near(_VERY_LONG_LINE), split),
+        ]
+        return [known.where(own).select(*line, *(b.alias(n) for b, n in zip(told, _PARITIES))) for own, told in groups]
+
+    def may_be_near(told: list[str]) -> tuple[Column, Column]:
+        """Whether lines ``a`` and ``b`` may be near, by sizes and parities, and how many bits differ."""
         edits = _edits(F.greatest("a.size", "b.size"))
         # an edit flips two bits at most
-        flips = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES)
-        near = (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (flips <= 2 * edits)
-        # columns keep their names, so that a table that meets itself is shuffled once
-        found = a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & near & (F.col("a.id") > F.col("b.id")))
-        return found.select(F.col("a.id").alias("id"), F.col("b.id").alias("other"), flips.alias("flips"))
+        flips = reduce(Column.__add__, (F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in told))
+        return (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (flips <= 2 * edits), flips
+
+    def with_earliest(group: DataFrame) -> DataFrame:
+        """Lines and the earliest one for each of their keys, if they may be near."""
+        told = group.columns[3:]
+        line = F.struct("id", "size", *told)
+        earliest = F.first(line).over(Window.partitionBy("key").orderBy("id"))
+        near, flips = may_be_near(told)
+        led = group.select(line.alias("a"), earliest.alias("b")).where("a.id > b.id").where(near)
+        return led.select("a.id", F.col("b.id").alias("other"), flips.alias("flips"))
+
+    def with_all(group: DataFrame) -> DataFrame:
+        """Lines with a positive id and all earlier ones that share a key, if they may be near."""
+        near, _ = may_be_near(group.columns[3:])
+        # both sides use the same columns, so that they are shuffled once
+        other = F.abs("b.id")
+        near &= (F.col("a.key") == F.col("b.key")) & (F.col("a.id") > other)
+        return group.alias("a").join(group.alias("b"), near).select("a.id", other.alias("other"))
 
     def compared(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select("id").union(pairs.select("other")).distinct()
@@ -160,30 +188,13 @@ def _near_lines(distinct: DataFrame, lines: DataFrame, store: Callable[[DataFram
         texts = store(found.select("id", "raw", F.size(words).alias("n"), sketch.alias("sketch")))
         return store(_verified(pairs, texts, store))
 
-    def near_ones(a: DataFrame, b: DataFrame) -> DataFrame:
-        """Lines of ``a`` that are near an earlier one of ``b``."""
-        # the likeliest one decides for most lines; only the others are compared with all that they meet
-        likeliest = F.min_by("other", "flips").alias("other")
-        several = (F.min("other") < F.max("other")).alias("several")
-        met = store(meeting(a, b).groupBy("id").agg(likeliest, several))
-        near = compared(met.select("id", "other"))
-        left = store(met.where("several").join(near, "id", "left_anti").select("id"))
-        number = left.count()
-        if not number:
-            return near
-        rest = meeting(a.join(small_side(left, number), "id", "left_semi"), b)
-        return near.union(compared(store(rest.select("id", "other").distinct())))
-
-    few = sent.join(crowded, "key", "left_anti") if crowds else sent
-    near = near_ones(few, few)
-    if not crowds:
-        return near
-    # lines of a crowd are compared with its earliest one before they all meet
-    everyone = store(sent.join(crowded, "key", "left_semi"))
-    crowd = everyone.join(near, "id", "left_anti")
-    earliest = everyone.groupBy("key").agg(F.min(F.struct("id", "size", *_PARITIES)).alias("e")).select("key", "e.*")
-    near = near.union(compared(store(meeting(crowd, earliest).select("id", "other").distinct())))
-    return near.union(near_ones(crowd.join(near, "id", "left_anti"), everyone)).distinct()
+    led = reduce(DataFrame.union, map(with_earliest, sent(distinct)))
+    settled = compared(store(led.groupBy("id").agg(F.min_by("other", "flips").alias("other"))))
+    # settled lines only serve others: with a negative id they are never the later line of a pair
+    marked = distinct.join(small_side(settled.withColumn("near", F.lit(True)), settled.count()), "id", "left")
+    marked = marked.withColumn("id", F.when(F.col("near"), -F.col("id")).otherwise(F.col("id")))
+    met = reduce(DataFrame.union, map(with_all, sent(marked)))
+    return settled.union(compared(store(met.distinct())))
 
 
 def _removed_lines(documents: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -201,7 +212,7 @@ def _removed_lines(documents: DataFrame, store: Callable[[DataFrame], DataFrame]
             .agg(F.min("place").alias("first"), F.count("*").alias("n"), *(F.first(name).alias(name) for name in described))
         )
         # ids in the order of the lines' first places
-        distinct = store(distinct.orderBy("first").withColumn("id", F.monotonically_increasing_id()))
+        distinct = store(distinct.orderBy("first").withColumn("id", F.monotonically_increasing_id() + 1))
     near = _near_lines(distinct, lines, store).withColumn("near", F.lit(True))
     repeated = distinct.select("id", "line", "first", "n").join(near, "id", "left").where("n > 1 OR near")
     return (

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shoplens.llm import embeddings, lines, passages, simhash
+from shoplens.llm import embeddings, frames, lines, passages, simhash
 from shoplens.llm.components import component_roots, local_roots
 
 
@@ -72,7 +72,7 @@ def _near(a: list[str], b: list[str]) -> bool:
 
 @pytest.mark.parametrize("seed", [4, 7])
 def test_lines_against_comparing_all_pairs(spark, monkeypatch, seed):
-    monkeypatch.setattr(lines, "MANY_LINES", 1000 if seed == 4 else 5)
+    monkeypatch.setattr(lines, "_VERY_LONG_LINE", 1000 if seed == 4 else 5)
     rng = random.Random(seed)
     base = [[rng.choice("abcd") for _ in range(rng.randint(1, 9))] for _ in range(30)]
     rows = []
@@ -104,7 +104,7 @@ def test_lines_against_comparing_all_pairs(spark, monkeypatch, seed):
 
 @pytest.mark.parametrize("many", [1000, 3])
 def test_longer_lines_may_differ_by_more_words(spark, monkeypatch, many):
-    monkeypatch.setattr(lines, "MANY_LINES", many)
+    monkeypatch.setattr(lines, "_LONG_LINE", many)
     rng = random.Random(9)
     seen, rows, want = [], [], []
     for doc in range(160):
@@ -138,6 +138,31 @@ def test_only_lines_that_may_be_near_are_compared(spark, monkeypatch):
     assert sum(compared) < 20
 
 
+def _joined_rows(plan) -> int:
+    """The most rows that a join of an executed plan has made."""
+    name = plan.nodeName()
+    inner = [plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if name.endswith("QueryStage") else []
+    children = plan.children()
+    rows = [_joined_rows(p) for p in [*inner, *(children.apply(i) for i in range(children.size()))]]
+    return max([0, *rows, plan.metrics().apply("numOutputRows").value() if "Join" in name else 0])
+
+
+def test_near_copies_do_not_all_meet(spark, monkeypatch):
+    made, written = [], frames._written
+
+    def counted(frame, path):
+        frame.collect()
+        made.append(_joined_rows(frame._jdf.queryExecution().executedPlan()))
+        return written(frame, path)
+
+    monkeypatch.setattr(frames, "_written", counted)
+    words = [f"w{i}" for i in range(30)]
+    rows = [(i, " ".join([*words[: i % 30], f"x{i}", *words[i % 30 + 1 :]])) for i in range(200)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert found.where("lines.n_removed = 1").count() == 199
+    assert 0 < max(made) < 1000
+
+
 @pytest.mark.parametrize("size", [16 << 20, 3000])
 def test_passages_against_all_strings(spark, monkeypatch, size):
     monkeypatch.setattr(passages, "BUCKET_BYTES", size)
